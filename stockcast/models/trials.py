@@ -1,0 +1,118 @@
+"""What one task of a parameter search does: score settings on one block of rows and one fold.
+
+The trees follow MLlib's rules, so a winner carries over to ``trees.fit_model``. They are never
+stored; held-out rows simply travel down each tree with a weight of zero.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+
+
+class Block:
+    """Training rows, each input mapped to its own run of bins. The last input is the warehouse."""
+
+    def __init__(self, inputs: Sequence[np.ndarray], label: np.ndarray) -> None:
+        ranks = np.array([np.unique(values, return_inverse=True)[1] for values in inputs])
+        widths = ranks.max(axis=1) + 1
+        starts = np.cumsum(widths) - widths
+        self.label = label
+        self.bins = ranks + starts[:, None]
+        self.input_of_bin = np.repeat(np.arange(len(widths)), widths)
+        self.first_warehouse = starts[-1]
+        # Each warehouse is a feature of its own, its indicator.
+        self.feature_of_bin = self.input_of_bin + np.maximum(np.arange(widths.sum()) - self.first_warehouse, 0)
+
+    def left_totals(self, cells: np.ndarray, values: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, the sum of ``values`` left of a split at each bin, and the sum of them all."""
+        ordered = self.first_warehouse
+        sums = np.bincount(cells, values, nodes * len(self.input_of_bin)).reshape(nodes, -1)
+        overall = sums[:, ordered:].sum(axis=1, keepdims=True)
+        sums[:, :ordered] = sums[:, :ordered].cumsum(axis=1) - overall * self.input_of_bin[:ordered]
+        return sums, overall
+
+
+def _grow(
+    block: Block,
+    target: np.ndarray,
+    weight: np.ndarray,
+    random: np.random.Generator,
+    min_leaf: int = 1,
+    min_gain: float = 0.0,
+    feature_share: float = 1.0,
+) -> Iterator[np.ndarray]:
+    """Grow one tree level by level, yielding every row's node after each."""
+    used, rows = np.flatnonzero(weight), np.arange(len(target))
+    used_bins = block.bins[:, used]
+    weights, sums = (np.tile(values[used], len(used_bins)) for values in (weight, weight * target))
+    features = block.feature_of_bin[-1] + 1
+    node, is_open = np.zeros_like(rows), np.array([True])
+    while True:
+        if is_open.any():
+            cells = (used_bins + node[used] * len(block.input_of_bin)).ravel()
+            left_size, size = block.left_totals(cells, weights, len(is_open))
+            left_sum, overall = block.left_totals(cells, sums, len(is_open))
+            allowed = (left_size >= min_leaf) & (left_size <= size - min_leaf)
+            if feature_share < 1:
+                drawn = random.random((len(is_open), features)).argsort(axis=1) < math.ceil(feature_share * features)
+                allowed &= drawn[:, block.feature_of_bin]
+            # The fall in variance that each split brings.
+            excess = left_sum - left_size * (overall / size)
+            gain = allowed * excess**2 / np.maximum(left_size * (size - left_size), 1)
+            best = gain.argmax(axis=1)
+            splits = is_open & (gain.max(axis=1) >= max(min_gain, 1e-12))
+
+            lowest_left = np.where(splits & (best >= block.first_warehouse), best, 0)
+            highest_left = np.where(splits, best, len(block.input_of_bin))
+            row_bin = block.bins.take((block.input_of_bin[best] * len(rows))[node] + rows)
+            first_child = np.arange(len(splits)) + np.cumsum(splits) - splits
+            node = first_child[node] + ((row_bin < lowest_left[node]) | (row_bin > highest_left[node]))
+            is_open = np.repeat(splits, 1 + splits)
+        yield node
+
+
+def boosting_errors(block: Block, held_out: np.ndarray, settings: Sequence[dict], seed: int) -> Iterator[float]:
+    """Each boosting setting's sum of squared errors on the ``held_out`` rows, after fitting on the others."""
+    for setting in settings:
+        random = np.random.default_rng(seed)
+        fitted = np.zeros_like(block.label)
+        for number in range(setting["rounds"]):
+            drawn = ~held_out & (random.random(len(fitted)) < setting["row_share"])
+            weight = (drawn if drawn.any() else ~held_out).astype(float)
+            # The first tree fits the label at full weight; later ones fit the squared error's gradient.
+            target, step = (2 * (block.label - fitted), setting["learning_rate"]) if number else (block.label, 1.0)
+            levels = _grow(block, target, weight, random, 1, setting["min_gain"], setting["feature_share"])
+            for _ in range(setting["max_depth"]):
+                leaf = next(levels)
+            fitted += step * (np.bincount(leaf, weight * target) / np.bincount(leaf, weight))[leaf]
+        yield float(np.sum((fitted - block.label)[held_out] ** 2))
+
+
+def forest_errors(block: Block, held_out: np.ndarray, settings: Sequence[dict], seed: int) -> Iterator[float]:
+    """Like ``boosting_errors``, for forest settings that share their ``min_leaf``.
+
+    Only the largest forest is grown: fewer trees are its first ones, and a lower depth or a higher
+    ``min_split`` only stops a row earlier on its way down.
+    """
+    random = np.random.default_rng(seed)
+    actual, training = block.label[held_out], np.flatnonzero(~held_out)
+    min_splits = sorted({setting["min_split"] for setting in settings})
+    sizes = {setting["trees"] for setting in settings}
+    votes = np.zeros((max(setting["max_depth"] for setting in settings), len(min_splits), len(actual)))
+    errors = {}
+    for trees in range(1, max(sizes) + 1):
+        weight = np.bincount(random.choice(training, len(training)), minlength=len(held_out)).astype(float)
+        vote, parent_size = np.average(block.label, weights=weight), len(training)
+        for votes_at_depth, node in zip(votes, _grow(block, block.label, weight, random, settings[0]["min_leaf"])):
+            size, reached = np.bincount(node, weight), node[held_out]
+            mean = np.bincount(node, weight * block.label) / size
+            vote = np.where(parent_size >= np.array(min_splits)[:, None], mean[reached], vote)
+            votes_at_depth += vote
+            parent_size = size[reached]
+        if trees in sizes:
+            errors[trees] = np.sum((votes / trees - actual) ** 2, axis=2)
+    for setting in settings:
+        yield float(errors[setting["trees"]][setting["max_depth"] - 1, min_splits.index(setting["min_split"])])
