@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from stockcast.jobs import loading
 from stockcast.operators import cleaning, records
 from stockcast.operators.ordering import with_position
 from stockcast.runtime import cached
-from stockcast.sources.bucket import Bucket, find_object, list_objects, store_objects, text_lines
+from stockcast.sources.bucket import Bucket, find_object, list_folder, list_objects, store_objects, text_lines
 from stockcast.sources.csv_files import MALFORMED
 from stockcast.sources.table import Table
 
@@ -32,6 +31,10 @@ RAW_STOCK_SHEET = schemas.schema(schemas.schema(record_number=schemas.COUNT), sc
 ARCHIVED_SALES = schemas.schema(schemas.schema(object_key=schemas.TEXT, record_number=schemas.COUNT), schemas.SALES)
 
 
+def _csv_objects(objects: DataFrame) -> DataFrame:
+    return objects.where(F.col("object_key").endswith(".csv"))
+
+
 def land_bucket(spark: SparkSession, bucket: Bucket, landing: str) -> DataFrame:
     """Copy every object to ``landing/objects`` under its base name, and return the manifest.
 
@@ -57,7 +60,7 @@ def land_stock_sheet(spark: SparkSession, bucket: Bucket, key: str, landing: str
     """
     name = key.rpartition("/")[2]
     store_objects(find_object(spark, bucket, key).withColumn("path", F.lit(name)), f"{landing}/objects")
-    numbered = records.number_records(text_lines(spark, f"{landing}/objects", pattern=re.escape(name)))
+    numbered = records.number_records(text_lines(find_object(spark, f"{landing}/objects", name)))
     header = records.header_names(numbered.where(F.col("record_number") == records.HEADER)).first()
     bind_header(header.raw_names if header else [])
 
@@ -68,7 +71,7 @@ def land_stock_sheet(spark: SparkSession, bucket: Bucket, key: str, landing: str
     )
     table = Table.create(spark, f"{landing}/sheets/{name.removesuffix('.csv')}", RAW_STOCK_SHEET)
     table.replace(
-        cleaning.drop_blank_rows(cells.where(F.isnull(MALFORMED)), columns),
+        cells.where(F.isnull(MALFORMED) & F.col("has_text")),
         attach={loading.REJECTED: malformed.toDF(*schemas.QUARANTINE.names).write.parquet},
     )
     return table
@@ -77,9 +80,9 @@ def land_stock_sheet(spark: SparkSession, bucket: Bucket, key: str, landing: str
 def audit_headers(spark: SparkSession, bucket: Bucket) -> DataFrame:
     """Every header field of the bucket's CSV objects, checked against the sales and inventory columns."""
     if isinstance(bucket, DataFrame):
-        headers = records.first_records(bucket.where(F.col("object_key").endswith(".csv")))
+        headers = records.first_records(_csv_objects(bucket))
     else:
-        numbered = records.number_records(text_lines(spark, bucket, pattern="*.csv"))
+        numbered = records.number_records(text_lines(_csv_objects(list_folder(spark, bucket))))
         headers = numbered.where(F.col("record_number") == records.HEADER)
     return records.audit_headers(headers, known=[*schemas.SALES.names, *schemas.INVENTORY.names])
 
@@ -91,7 +94,8 @@ def backfill_sales(spark: SparkSession, bucket: str, target: str, under: str = "
     """
     table = Table.create(spark, target, ARCHIVED_SALES)
     seen = loading.ledger(table).select(F.col("file_name").alias("object_key"))
-    numbered = records.number_records(text_lines(spark, bucket, under, "*.csv").join(seen, "object_key", "left_anti"))
+    unseen = _csv_objects(list_folder(spark, bucket, under)).join(seen, "object_key", "left_anti")
+    numbered = records.number_records(text_lines(unseen))
     layouts = records.object_layouts(numbered, schemas.SALES.names)
     cells = records.bind_columns(numbered, layouts, schemas.SALES.names)
     refused = layouts.where(F.isnotnull("colliding")).select(

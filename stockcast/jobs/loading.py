@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockcast import schemas
 from stockcast.operators import changes, cleaning
 from stockcast.operators.cleaning import PLANNING_SHEET, SALES_SHEET, STOCK_SHEET, Sheet
-from stockcast.runtime import cached
+from stockcast.runtime import cached, materialize
 from stockcast.sources import filesystem
 from stockcast.sources.csv_files import read_export, write_csv
 from stockcast.sources.table import Table
@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 # What a load attaches to its commit.
 REJECTED = "rejected"
 FILES = "files"
+MERGED = "merged"
 CLEANED_CSV = "cleaned.csv"
 
 FILE_LEDGER = schemas.schema(file_name=schemas.TEXT, accepted_rows=schemas.COUNT, rejected_rows=schemas.COUNT)
@@ -82,22 +83,23 @@ def append_export(export: DataFrame, sheet: Sheet, table: Table, cleaned_csv: bo
 
 
 def merge_export(export: DataFrame, sheet: Sheet, table: Table) -> None:
-    """Let the export's last row for each of the sheet's merge keys replace the stored rows of that key.
+    """Let the last row to arrive for each of the sheet's merge keys replace the stored rows of that key.
 
-    Nothing happens unless the export has a new file. Winners are chosen among all its files, so one
-    that turns up late cannot undo a newer one. A table that declares an ``action`` column learns
-    whether each row was ``inserted`` or ``updated``.
+    Only new files are read. The table remembers when each merged row arrived, so a file that turns up
+    late cannot undo a newer one. A table that declares an ``action`` column learns whether each row
+    was ``inserted`` or ``updated``.
     """
     keys = list(sheet.merge_key)
-    with cached(cleaning.require_columns(cleaning.check_rows(export, sheet), keys)) as checked:
-        new = checked.join(ledger(table), "file_name", "left_anti")
-        if new.isEmpty():
+    stamp = schemas.schema(schemas.ARRIVAL, **{key: sheet.schema[key].dataType for key in keys})
+    with cached(cleaning.require_columns(check_new_files(export, sheet, table), keys)) as checked:
+        if checked.isEmpty():
             log.info("%s: no new files", table.path)
             return
-        winners = changes.latest(cleaning.accepted(checked), keys).join(ledger(table), "file_name", "left_anti")
-        if "action" in table.schema.names:
-            winners = changes.with_merge_action(winners, table.read(), keys)
-        table.upsert(winners, attach=load_records(new))
+        earlier = table.attachment(MERGED, stamp).withColumn("applied", F.lit(True))
+        contenders = cleaning.accepted(checked).unionByName(earlier, allowMissingColumns=True)
+        winners = materialize(changes.latest(contenders, keys).where(F.isnull("applied")))
+        rows = changes.with_merge_action(winners, table.read(), keys) if "action" in table.schema.names else winners
+        table.upsert(rows, attach={**load_records(checked), MERGED: winners.select(*stamp.names).write.parquet})
 
 
 def _load_files(spark: SparkSession, source: str, target: str, sheet: Sheet, cleaned_csv: bool) -> Table:

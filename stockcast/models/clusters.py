@@ -42,8 +42,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> Clustering:
     if points.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        starts = [KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_id") for seed in SEEDS]
-        models = run_concurrently(points.sparkSession, [partial(start.fit, points) for start in starts])
+        # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
+        start = partial(KMeans, k=clusters, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster_id")
+        models = run_concurrently(points.sparkSession, [partial(start(seed=seed).fit, points) for seed in SEEDS])
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     profile = F.col("profile")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.errors import ConvergenceError, NotEnoughDataError
+from stockcast.errors import ConvergenceError
 from stockcast.models.encoding import MAX_WAREHOUSES
 from stockcast.runtime import collect_bounded, materialize
 
@@ -69,14 +69,13 @@ def fit_factors(demand: DataFrame, tolerance: float = 1e-6, max_passes: int = 20
     spark = demand.sparkSession
     totals = demand.groupBy("warehouse_id", "month").agg(F.sum("order_quantity"))
     totals = collect_bounded(totals, MAX_WAREHOUSES * MONTHS, "combinations of warehouse and month")
-    if not totals:
-        raise NotEnoughDataError("there is no month of positive demand to explain")
     warehouses = sorted({code for code, _, _ in totals})
     actual = np.zeros((len(warehouses), MONTHS))
     for code, month, quantity in totals:
         actual[warehouses.index(code), month - 1] = quantity
 
-    cell = (F.array_position(F.lit(warehouses), F.col("warehouse_id")) - 1) * MONTHS + F.col("month") - 1
+    site = F.array_position(F.lit(warehouses).cast("array<string>"), F.col("warehouse_id")) - 1
+    cell = site * MONTHS + F.col("month") - 1
     cells = demand.groupBy("sku_id", cell.cast("int").alias("cell")).agg(
         F.count("*").alias("rows"), F.sum("order_quantity").alias("quantity")
     )
@@ -108,9 +107,9 @@ def fit_factors(demand: DataFrame, tolerance: float = 1e-6, max_passes: int = 20
         raise ConvergenceError(f"the sums still differ by more than {tolerance:g} after {max_passes} passes")
 
     factors = np.exp(logs)
-    months = np.arange(1, MONTHS + 1, dtype=np.int32)
+    codes, months = pa.array(warehouses, pa.string()), np.arange(1, MONTHS + 1, dtype=np.int32)
     return Factors(
         skus.select("sku_id", _sku_factor(logs).alias("sku_factor")),
-        spark.createDataFrame(pa.table({"warehouse_id": warehouses, "warehouse_factor": factors[:-MONTHS]})),
+        spark.createDataFrame(pa.table({"warehouse_id": codes, "warehouse_factor": factors[:-MONTHS]})),
         spark.createDataFrame(pa.table({"month": months, "month_factor": factors[-MONTHS:]})),
     )

@@ -13,26 +13,34 @@ import numpy as np
 
 
 class Block:
-    """Training rows, each input mapped to its own run of bins. The last input is the warehouse."""
-
-    def __init__(self, inputs: Sequence[np.ndarray], label: np.ndarray) -> None:
-        ranks = np.array([np.unique(values, return_inverse=True)[1] for values in inputs])
-        widths = ranks.max(axis=1) + 1
-        starts = np.cumsum(widths) - widths
-        self.label = label
-        self.bins = ranks + starts[:, None]
+    """Rows to fit on and ``held_out`` rows, each input mapped to its own run of bins. The last is the warehouse."""
+
+    def __init__(self, inputs: Sequence[np.ndarray], label: np.ndarray, held_out: np.ndarray) -> None:
+        self.label, self.held_out = label, held_out
+        *ordered, warehouse = inputs
+        seen = [np.unique(values[~held_out]) for values in ordered]
+        ranks = [np.searchsorted((levels[1:] + levels[:-1]) / 2, values) for levels, values in zip(seen, ordered)]
+        ranks = np.column_stack([*ranks, np.unique(warehouse, return_inverse=True)[1]])
+        widths = ranks.max(axis=0) + 1
+        self.starts = np.cumsum(widths) - widths
+        self.bins = ranks + self.starts
         self.input_of_bin = np.repeat(np.arange(len(widths)), widths)
-        self.first_warehouse = starts[-1]
-        # Each warehouse is a feature of its own, its indicator.
-        self.feature_of_bin = self.input_of_bin + np.maximum(np.arange(widths.sum()) - self.first_warehouse, 0)
 
-    def left_totals(self, cells: np.ndarray, values: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per node, the sum of ``values`` left of a split at each bin, and the sum of them all."""
-        ordered = self.first_warehouse
-        sums = np.bincount(cells, values, nodes * len(self.input_of_bin)).reshape(nodes, -1)
-        overall = sums[:, ordered:].sum(axis=1, keepdims=True)
-        sums[:, :ordered] = sums[:, :ordered].cumsum(axis=1) - overall * self.input_of_bin[:ordered]
-        return sums, overall
+        # A split sends left the bins up to its own, except that each warehouse is a feature by itself.
+        numbers = np.arange(widths.sum())
+        self.feature_of_bin = self.input_of_bin + np.maximum(numbers - self.starts[-1], 0)
+        self.goes_left = (numbers <= numbers[:, None]) & (self.feature_of_bin == self.feature_of_bin[:, None])
+
+    def left_totals(self, rows: np.ndarray, node: np.ndarray, nodes: int, values: Sequence[np.ndarray]) -> np.ndarray:
+        """For each of ``values``, node and bin: the sum over the ``rows`` that a split at the bin sends left."""
+        width, ordered = len(self.input_of_bin), self.starts[-1]
+        cells = (self.bins.take(rows, axis=0) + (node * width)[:, None]).ravel()
+        sums = np.array([np.bincount(cells, value[rows].repeat(len(self.starts)), nodes * width) for value in values])
+        sums = sums.reshape(len(values), nodes, width)
+        # Every input's bins add up to the node's total, so taking that off restarts the running sum.
+        sums[..., self.starts[1:-1]] -= sums[..., ordered:].sum(axis=2, keepdims=True)
+        np.cumsum(sums[..., :ordered], axis=2, out=sums[..., :ordered])
+        return sums
 
 
 def _grow(
@@ -44,75 +52,85 @@ def _grow(
     min_gain: float = 0.0,
     feature_share: float = 1.0,
 ) -> Iterator[np.ndarray]:
-    """Grow one tree level by level, yielding every row's node after each."""
-    used, rows = np.flatnonzero(weight), np.arange(len(target))
-    used_bins = block.bins[:, used]
-    weights, sums = (np.tile(values[used], len(used_bins)) for values in (weight, weight * target))
-    features = block.feature_of_bin[-1] + 1
-    node, is_open = np.zeros_like(rows), np.array([True])
+    """Grow one tree level by level, yielding every row's node after each.
+
+    The smaller side of a split moves to a new node and is summed afresh; the rest is the difference.
+    """
+    width, features = len(block.input_of_bin), block.feature_of_bin[-1] + 1
+    row_starts = np.arange(0, block.bins.size, len(block.starts))
+    node, nodes, growing = np.zeros_like(row_starts), 1, np.array([0])
+    used = np.flatnonzero(weight > 0)
+    values = (weight, weight * target)
+    totals = block.left_totals(used, node[used], 1, values)
+    while True:
+        (left_size, left_sum), (size, overall) = totals, totals[..., block.starts[1] - 1, None]
+        # The fall in variance that each split brings.
+        balance = left_size * (size - left_size)
+        gain = np.square(left_sum - left_size * (overall / size)) / np.maximum(balance, 1)
+        gain *= balance >= min_leaf * np.maximum(size - min_leaf, min_leaf)
+        if feature_share < 1:
+            drawn = random.random((len(growing), features)).argsort(axis=1) < math.ceil(feature_share * features)
+            gain *= drawn.take(block.feature_of_bin, axis=1)
+        splits = np.flatnonzero(gain.max(axis=1) >= max(min_gain, 1e-12))
+        if not len(splits):
+            break
+
+        parents, best = growing[splits], gain.argmax(axis=1)[splits]
+        tested, child, moves = np.zeros(nodes, int), np.zeros(nodes, int), np.zeros((nodes, width), bool)
+        tested[parents], child[parents] = block.input_of_bin[best], nodes + np.arange(len(parents))
+        moves[parents] = block.goes_left[best] == (2 * left_size[splits, best, None] <= size[splits])
+        moved = np.flatnonzero(moves.take(node * width + block.bins.take(row_starts + tested.take(node))))
+        node[moved] = child[node[moved]]
+        yield node
+
+        moved = moved[weight[moved] > 0]
+        smaller = block.left_totals(moved, node[moved] - nodes, len(parents), values)
+        totals = np.concatenate([totals.take(splits, axis=1) - smaller, smaller], axis=1)
+        nodes, growing = nodes + len(parents), np.concatenate([parents, child[parents]])
     while True:
-        if is_open.any():
-            cells = (used_bins + node[used] * len(block.input_of_bin)).ravel()
-            left_size, size = block.left_totals(cells, weights, len(is_open))
-            left_sum, overall = block.left_totals(cells, sums, len(is_open))
-            allowed = (left_size >= min_leaf) & (left_size <= size - min_leaf)
-            if feature_share < 1:
-                drawn = random.random((len(is_open), features)).argsort(axis=1) < math.ceil(feature_share * features)
-                allowed &= drawn[:, block.feature_of_bin]
-            # The fall in variance that each split brings.
-            excess = left_sum - left_size * (overall / size)
-            gain = allowed * excess**2 / np.maximum(left_size * (size - left_size), 1)
-            best = gain.argmax(axis=1)
-            splits = is_open & (gain.max(axis=1) >= max(min_gain, 1e-12))
-
-            lowest_left = np.where(splits & (best >= block.first_warehouse), best, 0)
-            highest_left = np.where(splits, best, len(block.input_of_bin))
-            row_bin = block.bins.take((block.input_of_bin[best] * len(rows))[node] + rows)
-            first_child = np.arange(len(splits)) + np.cumsum(splits) - splits
-            node = first_child[node] + ((row_bin < lowest_left[node]) | (row_bin > highest_left[node]))
-            is_open = np.repeat(splits, 1 + splits)
         yield node
 
 
-def boosting_errors(block: Block, held_out: np.ndarray, settings: Sequence[dict], seed: int) -> Iterator[float]:
-    """Each boosting setting's sum of squared errors on the ``held_out`` rows, after fitting on the others."""
+def boosting_errors(block: Block, settings: Sequence[dict], seed: int) -> Iterator[float]:
+    """Each boosting setting's sum of squared errors on the block's held-out rows."""
     for setting in settings:
         random = np.random.default_rng(seed)
         fitted = np.zeros_like(block.label)
         for number in range(setting["rounds"]):
-            drawn = ~held_out & (random.random(len(fitted)) < setting["row_share"])
-            weight = (drawn if drawn.any() else ~held_out).astype(float)
+            drawn = ~block.held_out & (random.random(len(fitted)) < setting["row_share"])
+            weight = (drawn if drawn.any() else ~block.held_out).astype(float)
             # The first tree fits the label at full weight; later ones fit the squared error's gradient.
             target, step = (2 * (block.label - fitted), setting["learning_rate"]) if number else (block.label, 1.0)
             levels = _grow(block, target, weight, random, 1, setting["min_gain"], setting["feature_share"])
             for _ in range(setting["max_depth"]):
                 leaf = next(levels)
-            fitted += step * (np.bincount(leaf, weight * target) / np.bincount(leaf, weight))[leaf]
-        yield float(np.sum((fitted - block.label)[held_out] ** 2))
+            fitted += (step * np.bincount(leaf, weight * target) / np.bincount(leaf, weight))[leaf]
+        yield float(np.sum((fitted - block.label)[block.held_out] ** 2))
 
 
-def forest_errors(block: Block, held_out: np.ndarray, settings: Sequence[dict], seed: int) -> Iterator[float]:
+def forest_errors(block: Block, settings: Sequence[dict], seed: int) -> Iterator[float]:
     """Like ``boosting_errors``, for forest settings that share their ``min_leaf``.
 
     Only the largest forest is grown: fewer trees are its first ones, and a lower depth or a higher
     ``min_split`` only stops a row earlier on its way down.
     """
     random = np.random.default_rng(seed)
-    actual, training = block.label[held_out], np.flatnonzero(~held_out)
+    held_out, training = np.flatnonzero(block.held_out), np.flatnonzero(~block.held_out)
     min_splits = sorted({setting["min_split"] for setting in settings})
     sizes = {setting["trees"] for setting in settings}
-    votes = np.zeros((max(setting["max_depth"] for setting in settings), len(min_splits), len(actual)))
+    votes = np.zeros((max(setting["max_depth"] for setting in settings), len(min_splits), len(held_out)))
     errors = {}
     for trees in range(1, max(sizes) + 1):
-        weight = np.bincount(random.choice(training, len(training)), minlength=len(held_out)).astype(float)
-        vote, parent_size = np.average(block.label, weights=weight), len(training)
+        weight = np.bincount(random.choice(training, len(training)), minlength=len(block.label)).astype(float)
+        weighted = weight * block.label
+        vote, parent_size = weighted.sum() / len(training), len(training)
         for votes_at_depth, node in zip(votes, _grow(block, block.label, weight, random, settings[0]["min_leaf"])):
             size, reached = np.bincount(node, weight), node[held_out]
-            mean = np.bincount(node, weight * block.label) / size
+            mean = np.bincount(node, weighted) / size
             vote = np.where(parent_size >= np.array(min_splits)[:, None], mean[reached], vote)
             votes_at_depth += vote
             parent_size = size[reached]
         if trees in sizes:
-            errors[trees] = np.sum((votes / trees - actual) ** 2, axis=2)
+            errors[trees] = np.sum((votes / trees - block.label[held_out]) ** 2, axis=2)
     for setting in settings:
         yield float(errors[setting["trees"]][setting["max_depth"] - 1, min_splits.index(setting["min_split"])])

@@ -24,6 +24,8 @@ from stockcast.sources import filesystem
 # A folder, or a frame with ``object_key`` and ``body``.
 Bucket = str | DataFrame
 
+BLOCK_BYTES = 16 << 20
+
 # Base names that no file can have, and what they land as.
 _RESERVED_NAMES = {".": "%2E", "..": "%2E%2E"}
 
@@ -49,18 +51,24 @@ def _sha256(found: dict) -> str:
 
 def _spread(rows: DataFrame) -> DataFrame:
     """A row that names a file is tiny and its work is not, so size-based partitioning is too coarse."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "object_key")
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+
 
+def list_folder(spark: SparkSession, folder: str, under: str = "") -> DataFrame:
+    """The ``object_key``, ``size_bytes`` and ``location`` of each file below ``folder``, or a subfolder of it.
 
-def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Walk the folder one level per job. Spark's file sources would leave out empty and hidden objects."""
+    The executors walk the tree, one level per job. Spark's file sources would gather the whole list
+    in one place, and leave out empty files and those whose names begin with a dot or an underscore.
+    """
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"no bucket at {folder}")
     root = filesystem.qualified(spark, folder).rstrip("/")
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _open_system(root)
         for batch in batches:
             for prefix in batch["object_key"].to_pylist():
-                entries = system.get_file_info(fs.FileSelector(f"{path}/{prefix}"))
+                entries = system.get_file_info(fs.FileSelector(f"{path}/{prefix}", allow_not_found=True))
                 keys = [f"{prefix}{entry.base_name}{'' if entry.is_file else '/'}" for entry in entries]
                 sizes = [entry.size for entry in entries]
                 yield pa.record_batch(
@@ -68,12 +76,12 @@ def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
                 )
 
     is_folder = F.col("object_key").endswith("/")
-    folders, objects = spark.range(1).select(F.lit("").alias("object_key")), None
+    folders, objects = spark.range(1).select(F.lit(under and f"{under.strip('/')}/").alias("object_key")), None
     while not folders.isEmpty():
         level = materialize(_spread(folders).mapInArrow(children, "object_key string, size_bytes long"))
         objects = level.where(~is_folder) if objects is None else objects.union(level.where(~is_folder))
         folders = level.where(is_folder)
-    return _spread(objects).withColumn("location", F.concat(F.lit(f"{root}/"), "object_key"))
+    return objects.withColumn("location", F.concat(F.lit(f"{root}/"), "object_key"))
 
 
 def list_objects(spark: SparkSession, bucket: Bucket) -> DataFrame:
@@ -81,25 +89,24 @@ def list_objects(spark: SparkSession, bucket: Bucket) -> DataFrame:
     if isinstance(bucket, DataFrame):
         size = F.octet_length("body").cast("long").alias("size_bytes")
         return bucket.select("object_key", size, F.sha2("body", 256).alias("sha256"), "body")
-    if not filesystem.exists(spark, bucket):
-        raise FileNotFoundError(f"no bucket at {bucket}")
 
     @F.arrow_udf("string")
     def digest(locations: pa.Array) -> pa.Array:
         return pa.array([_sha256({"location": location}) for location in locations.to_pylist()], pa.string())
 
-    return materialize(_list_folder(spark, bucket).withColumn("sha256", digest("location")))
+    return materialize(_spread(list_folder(spark, bucket)).withColumn("sha256", digest("location")))
 
 
 def find_object(spark: SparkSession, bucket: Bucket, key: str) -> DataFrame:
-    """The one object with exactly this key, with its ``body`` or its ``location``."""
+    """The one object with exactly this key, with its ``body``, or its ``size_bytes`` and ``location``."""
     if isinstance(bucket, DataFrame):
         found = bucket.where(F.col("object_key") == key).select("object_key", "body")
         if not found.isEmpty():
             return found
     elif filesystem.exists(spark, f"{bucket}/{key}"):
         location = filesystem.qualified(spark, f"{bucket}/{key}")
-        return spark.range(1).select(F.lit(key).alias("object_key"), F.lit(location).alias("location"))
+        found = {"object_key": key, "size_bytes": filesystem.size(spark, location), "location": location}
+        return spark.createDataFrame(pa.Table.from_pylist([found]))
     raise FileNotFoundError(f"the bucket has no object {key!r}")
 
 
@@ -110,6 +117,7 @@ def store_objects(objects: DataFrame, folder: str) -> None:
     or run finishes the same folder. A file of that name with other content is an error.
     """
     root = filesystem.qualified(objects.sparkSession, folder).rstrip("/")
+    filesystem.make_folder(objects.sparkSession, root)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root_path = _open_system(root)
@@ -132,19 +140,29 @@ def store_objects(objects: DataFrame, folder: str) -> None:
     objects.select("path", content).mapInArrow(store, "path string").write.format("noop").mode("append").save()
 
 
-def text_lines(spark: SparkSession, folder: str, under: str = "", pattern: str = "*") -> DataFrame:
-    """The lines of the files below ``folder/under`` whose names match ``pattern``.
+def text_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The lines of the UTF-8 ``files`` of ``list_folder``, without byte order marks and line feeds.
 
-    ``object_key`` is relative to ``folder``. A long file is read as several blocks in parallel; within an
-    object, lines are in order of ``block`` and ``line_number``. A carriage return stays on its line.
+    A long file is read as several blocks in parallel, each line by the block in which it begins.
+    Within an object, lines are in order of ``block`` and ``line_number``.
     """
-    root = filesystem.qualified(spark, folder).rstrip("/")
-    paths = [f"{root}/{under}"] if filesystem.exists(spark, f"{root}/{under}") else []
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return lines.select(
-        F.substr(path, F.lit(len(root) + 2)).alias("object_key"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_number"),
-        F.col("value").alias("line"),
-    )
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, location, block in zip(*(column.to_pylist() for column in batch.columns)):
+                system, path = _open_system(location)
+                with io.BufferedReader(system.open_input_file(path), 1 << 16) as stream:
+                    if block:
+                        stream.seek(block * block_bytes - 1)
+                        stream.readline()
+                    content = stream.read(max((block + 1) * block_bytes - stream.tell(), 0))
+                    if content and not content.endswith(b"\n"):
+                        content += stream.readline()
+                if content:
+                    text = content.removesuffix(b"\n").decode("utf-8" if block else "utf-8-sig", errors="replace")
+                    yield pa.record_batch({"object_key": [key], "block": [block], "text": [text]})
+
+    last_block = F.floor(F.col("size_bytes") / block_bytes)
+    blocks = files.select("object_key", "location", F.explode(F.sequence(F.lit(0), last_block)).alias("block"))
+    texts = _spread(blocks).mapInArrow(read, "object_key string, block long, text string")
+    return texts.select("object_key", "block", F.posexplode(F.split("text", "\n", -1)).alias("line_number", "line"))

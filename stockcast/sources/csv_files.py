@@ -39,8 +39,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"no CSV input at {path}")
-    reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST", recursiveFileLookup=True)
-    return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False)
+    # With any other null marker than the default, an empty field is still null but "" stays empty text.
+    reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST", recursiveFileLookup=True, nullValue="\0")
+    return reader.csv(filesystem.literal(path), schema=schema, inferSchema=schema is None, enforceSchema=False)
 
 
 def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -52,7 +53,7 @@ def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"no export at {path}")
-    reader = spark.read.options(**DIALECT, recursiveFileLookup=True)
+    reader, path = spark.read.options(**DIALECT, recursiveFileLookup=True), filesystem.literal(path)
     if spark.read.text(path, recursiveFileLookup=True).isEmpty():
         empty = schemas.schema(schemas.ARRIVAL, **dict.fromkeys([*columns, MALFORMED], schemas.TEXT))
         return spark.createDataFrame([], empty)

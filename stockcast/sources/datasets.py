@@ -18,6 +18,11 @@ def only_finite_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, found by name and cast to its types."""
+    return only_finite_numbers(rows.select(*[F.col(field.name).cast(field.dataType) for field in schema]))
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the Parquet tables of a data folder; see ``schemas.INPUT_TABLES``."""
     rows = spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -33,8 +38,8 @@ def read_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     elif Table.exists(spark, path):
         rows = Table.open(spark, path).read()
     else:
-        rows = spark.read.parquet(path)
-    return only_finite_numbers(rows.select(*[F.col(field.name).cast(field.dataType) for field in schema]))
+        rows = spark.read.parquet(filesystem.literal(path))
+    return conform(rows, schema)
 
 
 def sales_and_inventory(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

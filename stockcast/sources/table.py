@@ -60,6 +60,9 @@ class Table:
     def create(cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()) -> Table:
         """Create the table if it is absent; refuse an existing one that was declared otherwise."""
         if not cls.exists(spark, path):
+            filesystem.make_folder(spark, path)
+            if any(not name.startswith(("_", ".")) for name in filesystem.list_names(spark, path)):
+                raise SchemaMismatchError(f"{path} holds other data and is not a table")
             declaration = {"schema": schema.jsonValue(), "keys": list(keys)}
             filesystem.write_text(spark, f"{path}/{SCHEMA_FILE}", json.dumps(declaration))
             return cls(spark, path, schema, tuple(keys))
@@ -167,6 +170,6 @@ class Table:
         return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(*map(filesystem.literal, paths))
         # Marking an empty scan as empty lets Spark drop the joins and unions built on it.
         return rows if paths else rows.where(F.lit(False))
