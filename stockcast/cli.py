@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from stockcast import schemas
 from stockcast.errors import StockcastError
+from stockcast.functions.numbers import total
 from stockcast.jobs import archive, backtesting, database, forecasting, loading, refresh, reports
 from stockcast.models.trees import FORECAST_FOREST, ForestSettings
 from stockcast.operators.demand import GRAINS
@@ -29,6 +30,7 @@ from stockcast.sources.csv_files import read_export
 from stockcast.sources.database import Database
 from stockcast.sources.datasets import conform, read_source
 from stockcast.sources.filesystem import publishing
+from stockcast.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -55,19 +57,26 @@ def _inventory(spark: SparkSession, args: Arguments) -> DataFrame:
     return _read(spark, args, args.inventory, schemas.INVENTORY, split_on="average_lead_time")
 
 
+def _report_load(table: Table) -> None:
+    accepted, rejected = loading.ledger(table).agg(total("accepted_rows"), total("rejected_rows")).first()
+    log.info("%s has accepted %d rows and set %d aside so far", table.path, accepted, rejected)
+
+
 def load_sales(spark: SparkSession, args: Arguments) -> None:
     """Clean raw sales exports and append them to a typed table."""
-    loading.load_sales(spark, args.source, args.target)
+    _report_load(loading.load_sales(spark, args.source, args.target))
 
 
 def load_inventory(spark: SparkSession, args: Arguments) -> None:
     """Clean raw stock sheets and append them to a typed table."""
-    loading.load_inventory(spark, args.source, args.target)
+    _report_load(loading.load_inventory(spark, args.source, args.target))
 
 
 def load_plans(spark: SparkSession, args: Arguments) -> None:
     """Load the planners' feature files, each wholly or not at all."""
-    loading.load_prediction_data(spark, args.source, args.target)
+    table = loading.load_prediction_data(spark, args.source, args.target)
+    _report_load(table)
+    loading.refused_files(table).show(truncate=False)
 
 
 def land(spark: SparkSession, args: Arguments) -> None:
@@ -80,7 +89,7 @@ def land(spark: SparkSession, args: Arguments) -> None:
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Load the archived files below a bucket's sales folder, whatever their layout."""
-    archive.backfill_sales(spark, args.bucket, args.target)
+    _report_load(archive.backfill_sales(spark, args.bucket, args.target))
 
 
 def build_database(spark: SparkSession, args: Arguments) -> None:

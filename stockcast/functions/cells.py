@@ -76,9 +76,10 @@ class CellRule:
         """The typed value; null if the cell is blank or fails."""
         return self.parse(self.strip(cell))
 
-    def fails(self, cell: Column) -> Column:
-        """Whether something is written in the cell that is not a value. Never null."""
-        return cell.isNotNull() & self.value(cell).isNull() & (self.strip(cell) != "")
+    def fails(self, cell: Column, value: Column | None = None) -> Column:
+        """Whether something is written in the cell that is not a value. Pass ``value`` if it is at hand."""
+        value = self.value(cell) if value is None else value
+        return cell.isNotNull() & value.isNull() & (self.strip(cell) != "")
 
 
 NUMBER = CellRule(_unpadded, _number, "bad_number")

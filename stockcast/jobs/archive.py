@@ -12,7 +12,7 @@ from stockcast.functions.headers import bind_header
 from stockcast.jobs import loading
 from stockcast.operators import cleaning, records
 from stockcast.operators.ordering import with_position
-from stockcast.runtime import cached
+from stockcast.runtime import materialize
 from stockcast.sources.bucket import Bucket, find_object, list_folder, list_objects, store_objects, text_lines
 from stockcast.sources.csv_files import MALFORMED
 from stockcast.sources.table import Table
@@ -61,15 +61,15 @@ def land_stock_sheet(spark: SparkSession, bucket: Bucket, key: str, landing: str
     name = key.rpartition("/")[2]
     store_objects(find_object(spark, bucket, key).withColumn("path", F.lit(name)), f"{landing}/objects")
     numbered = records.number_records(text_lines(find_object(spark, f"{landing}/objects", name)))
-    header = records.header_names(numbered.where(F.col("record_number") == records.HEADER)).first()
-    bind_header(header.raw_names if header else [])
+    layouts = records.object_layouts(numbered, schemas.INVENTORY.names)
+    layout = layouts.first()
+    bind_header(layout.raw_names if layout else [])
 
-    columns = schemas.INVENTORY.names
-    cells = records.bind_columns(numbered, records.object_layouts(numbered, columns), columns)
+    table = Table.create(spark, f"{landing}/sheets/{name.removesuffix('.csv')}", RAW_STOCK_SHEET)
+    cells = materialize(records.bind_columns(numbered, layouts, schemas.INVENTORY.names))
     malformed = cells.where(F.isnotnull(MALFORMED)).select(
         F.lit(key), "record_number", F.lit(cleaning.WRONG_WIDTH), MALFORMED
     )
-    table = Table.create(spark, f"{landing}/sheets/{name.removesuffix('.csv')}", RAW_STOCK_SHEET)
     table.replace(
         cells.where(F.isnull(MALFORMED) & F.col("has_text")),
         attach={loading.REJECTED: malformed.toDF(*schemas.QUARANTINE.names).write.parquet},
@@ -105,7 +105,7 @@ def backfill_sales(spark: SparkSession, bucket: str, target: str, under: str = "
         F.col("header").alias("content"),
     )
     verdicts = cleaning.check_rows(cells, cleaning.ARCHIVED_SALES_SHEET).unionByName(refused, allowMissingColumns=True)
-    with cached(verdicts.withColumns({"file_name": F.col("object_key"), "row_id": F.col("record_number")})) as checked:
-        if not checked.isEmpty():
-            table.append(cleaning.accepted(checked), attach=loading.load_records(checked))
+    checked = materialize(verdicts.withColumns({"file_name": F.col("object_key"), "row_id": F.col("record_number")}))
+    if not checked.isEmpty():
+        table.append(cleaning.accepted(checked), attach=loading.load_records(checked))
     return table

@@ -7,7 +7,7 @@ run again, after a stop or when more files have come, without taking a file twic
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockcast import schemas
 from stockcast.operators import changes, cleaning
 from stockcast.operators.cleaning import PLANNING_SHEET, SALES_SHEET, STOCK_SHEET, Sheet
-from stockcast.runtime import cached, materialize
+from stockcast.runtime import materialize
 from stockcast.sources import filesystem
 from stockcast.sources.csv_files import read_export, write_csv
 from stockcast.sources.table import Table
@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 # What a load attaches to its commit.
 REJECTED = "rejected"
+REFUSALS = "refusals"
 FILES = "files"
 MERGED = "merged"
 CLEANED_CSV = "cleaned.csv"
@@ -43,23 +44,26 @@ def ledger(table: Table) -> DataFrame:
 
 
 def refused_files(table: Table) -> DataFrame:
-    """The files of which the table has taken nothing, with the first row that failed by itself."""
-    culprits = quarantine(table).where(F.col("reason") != cleaning.REFUSED_FILE)
-    first = culprits.groupBy("file_name").agg(F.min(F.struct("row_id", "reason", "content")).alias("first"))
-    return first.join(ledger(table).where("accepted_rows > 0"), "file_name", "left_anti").select("file_name", "first.*")
+    """The files that were refused whole and have not been mended since, each with its first failing row."""
+    loaded = ledger(table).where("accepted_rows > 0")
+    return table.attachment(REFUSALS, schemas.QUARANTINE).join(loaded, "file_name", "left_anti")
 
 
-def check_new_files(export: DataFrame, sheet: Sheet, table: Table) -> DataFrame:
-    """``cleaning.check_rows`` for the files that are new to the table. A refused file is new again once mended."""
+def check_new_files(export: DataFrame, sheet: Sheet, table: Table, required: Sequence[str] = ()) -> DataFrame:
+    """``cleaning.check_rows`` for the files that are new to the table, stored for the several writes to come.
+
+    Rows without a value in a ``required`` column are rejected too. A refused file is new again once mended.
+    """
     seen = ledger(table)
-    if not sheet.whole_files:
-        return cleaning.check_rows(export.join(seen, "file_name", "left_anti"), sheet)
-    checked = cleaning.check_rows(export.join(seen.where("accepted_rows > 0"), "file_name", "left_anti"), sheet)
-    refused_again = (F.col("file_name") == F.col("seen_file")) & F.isnotnull("reason")
-    return checked.join(seen.select(F.col("file_name").alias("seen_file")), refused_again, "left_anti")
+    done = seen.where("accepted_rows > 0") if sheet.whole_files else seen
+    checked = cleaning.check_rows(export.join(done, "file_name", "left_anti"), sheet)
+    if sheet.whole_files:
+        refused_again = (F.col("file_name") == F.col("seen_file")) & F.isnotnull("reason")
+        checked = checked.join(seen.select(F.col("file_name").alias("seen_file")), refused_again, "left_anti")
+    return materialize(cleaning.require_columns(checked, required) if required else checked)
 
 
-def load_records(checked: DataFrame) -> filesystem.Writers:
+def load_records(checked: DataFrame) -> dict[str, Callable[[str], None]]:
     """The quarantine and the ledger entries that belong to a load of checked rows."""
     files = checked.groupBy("file_name").agg(
         F.count_if(F.isnull("reason")).alias("accepted_rows"), F.count("reason").alias("rejected_rows")
@@ -72,59 +76,61 @@ def append_export(export: DataFrame, sheet: Sheet, table: Table, cleaned_csv: bo
 
     With ``cleaned_csv`` the commit also holds the accepted rows as CSV.
     """
-    with cached(check_new_files(export, sheet, table)) as checked:
-        if checked.isEmpty():
-            log.info("%s: no new files", table.path)
-            return
-        rows, attach = cleaning.accepted(checked), load_records(checked)
-        if cleaned_csv:
-            attach = {**attach, CLEANED_CSV: partial(write_csv, rows.select(*sheet.schema.names))}
-        table.append(rows, attach=attach)
+    checked = check_new_files(export, sheet, table)
+    if checked.isEmpty():
+        log.info("%s: no new files", table.path)
+        return
+    rows, attach = cleaning.accepted(checked), load_records(checked)
+    if cleaned_csv:
+        attach[CLEANED_CSV] = partial(write_csv, rows.select(*sheet.schema.names))
+    if sheet.whole_files:
+        attach[REFUSALS] = cleaning.first_failures(checked).write.parquet
+    table.append(rows, attach=attach)
 
 
 def merge_export(export: DataFrame, sheet: Sheet, table: Table) -> None:
     """Let the last row to arrive for each of the sheet's merge keys replace the stored rows of that key.
 
-    Only new files are read. The table remembers when each merged row arrived, so a file that turns up
+    Only new files count. The table remembers when each merged row arrived, so a file that turns up
     late cannot undo a newer one. A table that declares an ``action`` column learns whether each row
     was ``inserted`` or ``updated``.
     """
     keys = list(sheet.merge_key)
+    checked = check_new_files(export, sheet, table, required=keys)
+    if checked.isEmpty():
+        log.info("%s: no new files", table.path)
+        return
     stamp = schemas.schema(schemas.ARRIVAL, **{key: sheet.schema[key].dataType for key in keys})
-    with cached(cleaning.require_columns(check_new_files(export, sheet, table), keys)) as checked:
-        if checked.isEmpty():
-            log.info("%s: no new files", table.path)
-            return
-        earlier = table.attachment(MERGED, stamp).withColumn("applied", F.lit(True))
-        contenders = cleaning.accepted(checked).unionByName(earlier, allowMissingColumns=True)
-        winners = materialize(changes.latest(contenders, keys).where(F.isnull("applied")))
-        rows = changes.with_merge_action(winners, table.read(), keys) if "action" in table.schema.names else winners
-        table.upsert(rows, attach={**load_records(checked), MERGED: winners.select(*stamp.names).write.parquet})
+    earlier = table.attachment(MERGED, stamp).withColumn("applied", F.lit(True))
+    contenders = cleaning.accepted(checked).unionByName(earlier, allowMissingColumns=True)
+    winners = materialize(changes.latest(contenders, keys).where(F.isnull("applied")))
+    rows = changes.with_merge_action(winners, table.read(), keys) if "action" in table.schema.names else winners
+    table.upsert(rows, attach={**load_records(checked), MERGED: winners.select(*stamp.names).write.parquet})
 
 
 def _load_files(spark: SparkSession, source: str, target: str, sheet: Sheet, cleaned_csv: bool) -> Table:
+    """A table created here keeps each row's arrival. An existing one of just the sheet's columns will do too."""
     export = read_export(spark, source, sheet.schema.names)
-    table = Table.create(spark, target, schemas.schema(schemas.ARRIVAL, sheet.schema))
+    table = Table.open(spark, target) if Table.exists(spark, target) else None
+    if table is None or table.schema != sheet.schema:
+        table = Table.create(spark, target, schemas.schema(schemas.ARRIVAL, sheet.schema))
     append_export(export, sheet, table, cleaned_csv)
     return table
 
 
 def load_inventory(spark: SparkSession, source: str, target: str) -> Table:
-    """Clean the stock sheets at ``source`` into the table at ``target``, which keeps each row's arrival."""
+    """Clean the stock sheets at ``source`` into the table at ``target``, and into CSV beside its rows."""
     return _load_files(spark, source, target, STOCK_SHEET, cleaned_csv=True)
 
 
 def load_sales(spark: SparkSession, source: str, target: str) -> Table:
-    """Clean the sales exports at ``source`` into the table at ``target``, which keeps each row's arrival."""
+    """Clean the sales exports at ``source`` into the table at ``target``, and into CSV beside its rows."""
     return _load_files(spark, source, target, SALES_SHEET, cleaned_csv=True)
 
 
 def load_prediction_data(spark: SparkSession, source: str, target: str) -> Table:
     """Load the planners' feature files, each wholly or not at all. ``refused_files`` lists the others."""
-    table = _load_files(spark, source, target, PLANNING_SHEET, cleaned_csv=False)
-    for refusal in refused_files(table).toLocalIterator():
-        log.warning("refused %s: %s in row %d", refusal.file_name, refusal.reason, refusal.row_id)
-    return table
+    return _load_files(spark, source, target, PLANNING_SHEET, cleaned_csv=False)
 
 
 def report_failing_cells(exports: Mapping[str, tuple[DataFrame, Sheet]], output: str) -> DataFrame:

@@ -11,7 +11,7 @@ from stockcast.jobs.loading import check_new_files, load_records
 from stockcast.operators import changes, cleaning
 from stockcast.operators.classification import DEFAULT_THRESHOLDS, Thresholds, abc_xyz, class_changes, sku_classes
 from stockcast.operators.demand import WEEKLY, period_demand
-from stockcast.runtime import cached, materialize
+from stockcast.runtime import materialize
 from stockcast.sources.table import Table
 
 WEEKLY_DEMAND = schemas.schema(
@@ -72,17 +72,17 @@ def add_to_weekly_demand(export: DataFrame, table: Table) -> None:
 
     Only those weeks are rewritten. ``change`` says whether a week is ``new`` or ``changed`` since the opening.
     """
-    with cached(check_new_files(export, cleaning.SALES_SHEET, table)) as checked:
-        if checked.isEmpty():
-            return
-        added = period_demand(cleaning.accepted(checked), WEEKLY).withColumn("change", F.lit("new"))
-        weeks = table.read(matching=added.select(*table.keys)).unionByName(added).groupBy(*table.keys)
-        merged = weeks.agg(
-            F.sum("order_quantity").alias("order_quantity"),
-            F.sum("line_count").alias("line_count"),
-            F.when(F.bool_and(F.col("change") == "new"), "new").otherwise("changed").alias("change"),
-        )
-        table.upsert(merged, attach=load_records(checked))
+    checked = check_new_files(export, cleaning.SALES_SHEET, table)
+    if checked.isEmpty():
+        return
+    added = materialize(period_demand(cleaning.accepted(checked), WEEKLY).withColumn("change", F.lit("new")))
+    weeks = table.read(matching=added.select(*table.keys)).unionByName(added).groupBy(*table.keys)
+    merged = weeks.agg(
+        F.sum("order_quantity").alias("order_quantity"),
+        F.sum("line_count").alias("line_count"),
+        F.when(F.bool_and(F.col("change") == "new"), "new").otherwise("changed").alias("change"),
+    )
+    table.upsert(merged, attach=load_records(checked))
 
 
 def add_to_stock_history(export: DataFrame, target: str) -> Table:
@@ -92,10 +92,10 @@ def add_to_stock_history(export: DataFrame, target: str) -> Table:
     Only the pairs that were counted are rewritten.
     """
     table = Table.create(export.sparkSession, target, STOCK_HISTORY, schemas.PAIR)
-    with cached(check_new_files(export, cleaning.STOCK_SHEET, table)) as checked:
-        if not checked.isEmpty():
-            new = changes.stock_counts(cleaning.accepted(checked))
-            earlier = table.attachment("counts", STOCK_COUNTS).join(new, list(schemas.PAIR), "left_semi")
-            versions = changes.stock_history(changes.stock_counts(earlier.unionByName(new)))
-            table.upsert(versions, attach={**load_records(checked), "counts": new.write.parquet})
+    checked = check_new_files(export, cleaning.STOCK_SHEET, table)
+    if not checked.isEmpty():
+        new = changes.stock_counts(cleaning.accepted(checked))
+        earlier = table.attachment("counts", STOCK_COUNTS).join(new, list(schemas.PAIR), "left_semi")
+        versions = changes.stock_history(changes.stock_counts(earlier.unionByName(new)))
+        table.upsert(versions, attach={**load_records(checked), "counts": new.write.parquet})
     return table

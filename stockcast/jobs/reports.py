@@ -47,7 +47,7 @@ def explore_sales(sales: DataFrame, split_date: dt.date, output: str) -> DataFra
         **sections,
         "month_by_year": exploration.month_by_year(sections["month"]),
         "chart_bounds": exploration.chart_bounds(cells, dimensions),
-        "preview": exploration.preview(sales),
+        "preview": sales.limit(exploration.PREVIEW_ROWS),
     }
     writers = {f"{name}.csv": partial(_write_chart_table, table) for name, table in tables.items()}
     publish_folder(sales.sparkSession, output, writers)

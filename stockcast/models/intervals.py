@@ -18,6 +18,12 @@ def _step(feature: str) -> Column:
     return F.ceil(F.log2(1 + F.greatest(feature, F.lit(0.0))) * STEPS_PER_DOUBLING[feature])
 
 
+def _coarse(quantity: Column) -> Column:
+    """``quantity`` to within half a percent, which bounds the distinct outcomes of any group."""
+    unit = F.pow(2, F.floor(F.log2(F.greatest(F.abs(quantity), F.lit(1e-6)))) - 7)
+    return F.rint(quantity / unit) * unit
+
+
 def with_intervals(train: DataFrame, rows: DataFrame, coverage: float = 0.8) -> DataFrame:
     """Add ``lower_quantity`` and ``upper_quantity``, meant to hold ``coverage`` of the outcomes.
 
@@ -27,12 +33,12 @@ def with_intervals(train: DataFrame, rows: DataFrame, coverage: float = 0.8) ->
     """
     steps = {f"{feature}_step": _step(feature) for feature in STEPS_PER_DOUBLING}
     tail = round((1 - coverage) / 2, 12)
-    groups = train.withColumns(steps).rollup(*steps)
+    histogram = train.withColumns(steps).groupBy(*steps, _coarse(F.col("quantity")).alias("quantity")).count()
     groups = materialize(
-        groups.agg(
+        histogram.rollup(*steps).agg(
             (len(steps) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("weeks"),
-            F.percentile_approx("quantity", [tail, 1 - tail]).alias("bounds"),
+            F.sum("count").alias("weeks"),
+            F.percentile("quantity", [tail, 1 - tail], F.col("count")).alias("bounds"),
         )
     )
     overall = groups.where("depth = 0").first()

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ from stockcast.sources import filesystem
 
 SEED = 42
 PREDICTION = "predicted_quantity"
+LAYOUT_FILE = "layout.json"
 
 # A forest is grown as several groves of this many trees. Their trees are independent either way, but
 # MLlib ships every unfinished tree to every task at every level, which makes one big fit several times slower.
@@ -102,33 +103,44 @@ class DemandModel:
     """A fitted forest or booster, with the layout of its inputs."""
 
     layout: FeatureLayout
-    ensembles: PipelineModel
+    # A forest's groves, or the one booster.
+    ensembles: Sequence[RandomForestRegressionModel | GBTRegressionModel]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DemandModel:
-        if not filesystem.exists(spark, path):
+        """The model that ``save`` wrote to ``path``."""
+        if not filesystem.exists(spark, f"{path}/{LAYOUT_FILE}"):
             raise FileNotFoundError(f"no model at {path}")
-        layout = FeatureLayout.from_json(filesystem.read_text(spark, f"{path}/layout.json"))
-        return cls(layout, PipelineModel.load(f"{path}/ensembles"))
+        loads = [
+            partial(kind.load, filesystem.literal(f"{path}/{name}"))
+            for name in filesystem.list_names(spark, path)
+            for kind in (RandomForestRegressionModel, GBTRegressionModel)
+            if name.startswith(kind.__name__)
+        ]
+        layout = FeatureLayout.from_json(filesystem.read_text(spark, f"{path}/{LAYOUT_FILE}"))
+        return cls(layout, run_concurrently(spark, loads))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        with filesystem.publishing(spark, path) as draft:
-            self.ensembles.save(f"{draft}/ensembles")
-            filesystem.write_text(spark, f"{draft}/layout.json", self.layout.to_json())
+        """Write the trees, the feature order and the warehouse list to a new folder."""
+        writers = {f"{type(trees).__name__}-{index:04d}": trees.save for index, trees in enumerate(self.ensembles)}
+        writers[LAYOUT_FILE] = partial(filesystem.write_text, spark, text=self.layout.to_json())
+        filesystem.publish_folder(spark, path, writers)
 
     def predict(self, rows: DataFrame, output: str = PREDICTION) -> DataFrame:
         """Add the column ``output`` to rows that have the model's features."""
-        scored = self.ensembles.transform(rows.withColumn("features", array_to_vector(self.layout.tree_inputs())))
-        votes = [F.col(stage.getPredictionCol()) * stage.getNumTrees for stage in self.ensembles.stages]
+        scored = rows.withColumn("features", array_to_vector(self.layout.tree_inputs()))
+        for ensemble in self.ensembles:
+            scored = ensemble.transform(scored)
+        votes = [F.col(ensemble.getPredictionCol()) * ensemble.getNumTrees for ensemble in self.ensembles]
         return scored.select(*rows.columns, (sum(votes) / self.trees).alias(output))
 
     @property
     def trees(self) -> int:
-        return sum(stage.getNumTrees for stage in self.ensembles.stages)
+        return sum(ensemble.getNumTrees for ensemble in self.ensembles)
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the error reduction, with all indicators together as ``warehouse_id``."""
-        shares = sum(stage.featureImportances.toArray() * stage.getNumTrees for stage in self.ensembles.stages)
+        shares = sum(ensemble.featureImportances.toArray() * ensemble.getNumTrees for ensemble in self.ensembles)
         shares = shares / (np.sum(shares) or 1.0)
         numeric = [*self.layout.period, *self.layout.history]
         return {**dict(zip(numeric, shares.tolist())), "warehouse_id": float(np.sum(shares[len(numeric) :]))}
@@ -159,4 +171,4 @@ def fit_model(rows: DataFrame, grain: Grain, settings: Settings, label: str = LA
         for index, estimator in enumerate(settings.estimators(size, seed))
     ]
     side_by_side = math.ceil(2.5 * cores / partitions)
-    return DemandModel(layout, PipelineModel(run_concurrently(rows.sparkSession, fits, side_by_side)))
+    return DemandModel(layout, run_concurrently(rows.sparkSession, fits, side_by_side))

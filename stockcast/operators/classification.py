@@ -212,10 +212,13 @@ def quarterly_migration(sales: DataFrame, thresholds: Thresholds = DEFAULT_THRES
 
     # A class is where a SKU arrives in its own quarter, and where it starts from in the next.
     ends = classed.withColumn("months_on", F.explode(F.array(F.lit(0), F.lit(3))))
-    moves = ends.groupBy("sku_id", F.add_months("quarter_start", "months_on").alias("quarter_start")).agg(
-        F.max(F.when(F.col("months_on") == 3, F.col("abc_category"))).alias("from_class"),
-        F.max(F.when(F.col("months_on") == 0, F.col("abc_category"))).alias("to_class"),
-    )
+
+    def class_at(months_on: int) -> Column:
+        # As a character code, because a maximum of text would turn the hash aggregate into a sort.
+        return F.char(F.max(F.when(F.col("months_on") == months_on, F.ascii("abc_category"))))
+
+    moves = ends.groupBy("sku_id", F.add_months("quarter_start", "months_on").alias("quarter_start"))
+    moves = moves.agg(class_at(3).alias("from_class"), class_at(0).alias("to_class"))
     counts = moves.fillna(NO_CLASS).groupBy("quarter_start", "from_class", "to_class")
     quarters = entries.select("quarter_start").distinct()
     comparable = quarters.intersect(quarters.select(F.add_months("quarter_start", 3)))

@@ -116,15 +116,19 @@ def check_rows(export: DataFrame, sheet: Sheet) -> DataFrame:
         export = export.withColumn(MALFORMED, F.lit(None).cast(schemas.TEXT))
     if sheet.drops_blank_rows:
         export = drop_blank_rows(export, names)
-    failures = [F.when(rule.fails(F.col(name)), f"{rule.reason}: {name}") for name, rule in sheet.rules.items()]
+    parsed = {name: f"parsed_{name}" for name in sheet.rules}
+    export = export.withColumns({parsed[name]: rule.value(F.col(name)) for name, rule in sheet.rules.items()})
+    failures = [
+        F.when(rule.fails(F.col(name), F.col(parsed[name])), f"{rule.reason}: {name}")
+        for name, rule in sheet.rules.items()
+    ]
     export = export.withColumn("reason", F.coalesce(F.when(F.isnotnull(MALFORMED), WRONG_WIDTH), *failures))
     if sheet.whole_files:
         export = _refuse_whole_files(export)
 
-    values = {name: cells.blank_to_null(F.col(name)) for name in names}
-    values.update({name: rule.value(F.col(name)) for name, rule in sheet.rules.items()})
+    values = {name: F.col(parsed[name]) if name in parsed else cells.blank_to_null(F.col(name)) for name in names}
     content = F.when(F.isnotnull("reason"), F.coalesce(MALFORMED, F.to_json(F.struct(*names))))
-    typed = export.withColumns({**values, "content": content}).drop(MALFORMED)
+    typed = export.withColumns({**values, "content": content}).drop(MALFORMED, *parsed.values())
     for correct in sheet.corrections:
         typed = correct(typed)
     return typed
@@ -146,6 +150,12 @@ def quarantined(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).select(*schemas.QUARANTINE.names)
 
 
+def first_failures(checked: DataFrame) -> DataFrame:
+    """Of ``quarantined``, each file's first row that failed by itself."""
+    culprits = quarantined(checked).where(F.col("reason") != REFUSED_FILE).groupBy("file_name")
+    return culprits.agg(F.min(F.struct("row_id", "reason", "content")).alias("first")).select("file_name", "first.*")
+
+
 def clean(export: DataFrame, sheet: Sheet) -> DataFrame:
     """The typed rows of an export that can be loaded."""
     return accepted(check_rows(export, sheet))

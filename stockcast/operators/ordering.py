@@ -6,9 +6,9 @@ operators here cut the order into slices, work inside each slice, and add what t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +20,35 @@ BANDS_PER_E_FOLD = 48
 # ``monotonically_increasing_id`` keeps the partition above this many bits, and the row's index below.
 _ROW_BITS = 33
 
+# ``F.asc`` or ``F.desc``.
+Direction = Callable[[str], Column]
+
 
 def magnitude_band(value: Column) -> Column:
     """A band number that never decreases as ``value`` grows."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_E_FOLD)
 
 
+def _band_totals(rows: DataFrame, value: str, within: Sequence[str], direction: Direction) -> DataFrame:
+    """Per group and band: the weight ``earlier`` than the band and ``through`` it, and the group's ``total``."""
+    # These windows see one row per band, however many rows the group has.
+    in_order = Window.partitionBy(*within).orderBy(direction("band"))
+    all_bands = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = rows.groupBy(*within, magnitude_band(F.col(value)).alias("band")).agg(F.sum("weight").alias("weight"))
+    bands = bands.withColumns({"through": F.sum("weight").over(in_order), "total": F.sum("weight").over(all_bands)})
+    return bands.withColumn("earlier", F.col("through") - F.col("weight")).drop("weight")
+
+
+def _accumulate(
+    levels: DataFrame, bands: DataFrame, value: str, within: Sequence[str], direction: Direction
+) -> DataFrame:
+    """Run the ``weight`` of ``levels`` up inside each of ``bands``, starting from what is earlier."""
+    inside_band = Window.partitionBy(*within, "band").orderBy(direction(value))
+    running = F.col("earlier") + F.sum("weight").over(inside_band.rowsBetween(Window.unboundedPreceding, 0))
+    placed = levels.withColumn("band", magnitude_band(F.col(value))).join(bands, [*within, "band"])
+    return placed.select(*within, value, "weight", running.alias("running"), "total")
+
+
 def running_totals(
     rows: DataFrame, value: str, weight: Column, within: Sequence[str] = (), descending: bool = False
 ) -> DataFrame:
@@ -33,26 +56,12 @@ def running_totals(
 
     Returns one row per group and distinct value, with ``weight`` (of the rows holding the value),
     ``running`` (of the rows up to and including it) and ``total`` (of the group). Ties are merged
-    before any shuffle. Values and group keys must not be null.
+    before any shuffle. Values and group keys must not be null. ``rows`` is read twice.
     """
     direction = F.desc if descending else F.asc
-    levels = rows.groupBy(*within, value).agg(F.sum(weight).alias("weight"))
-    levels = levels.withColumn("band", magnitude_band(F.col(value))).repartition(*within, "band")
-
-    # This window sees one row per band, however many rows the group has.
-    across_bands = Window.partitionBy(*within).orderBy(direction("band"))
-    all_bands = across_bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = levels.groupBy(*within, "band").agg(F.sum("weight").alias("weight"))
-    bands = bands.select(
-        *within,
-        "band",
-        (F.sum("weight").over(across_bands) - F.col("weight")).alias("earlier"),
-        F.sum("weight").over(all_bands).alias("total"),
-    )
-
-    inside_band = Window.partitionBy(*within, "band").orderBy(direction(value))
-    running = F.col("earlier") + F.sum("weight").over(inside_band)
-    return levels.join(bands, [*within, "band"]).select(*within, value, "weight", running.alias("running"), "total")
+    weighted = rows.withColumn("weight", weight)
+    levels = weighted.groupBy(*within, value).agg(F.sum("weight").alias("weight"))
+    return _accumulate(levels, _band_totals(weighted, value, within, direction), value, within, direction)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> tuple[DataFrame, int]:
@@ -65,16 +74,19 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
     stored = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
-    start = F.array(*[F.lit(first).cast("long") for first in starts])[partition]
-    numbered = stored.withColumn(name, start + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1))
+    starts = np.cumsum([1, *(sizes.get(index, 0) for index in range(max(sizes, default=0)))])
+    numbered = stored.withColumn(name, F.lit(starts)[partition] + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1))
     return numbered.drop("_id"), sum(sizes.values())
 
 
-def weighted_median(rows: DataFrame, value: str, count: Column, within: Sequence[str]) -> DataFrame:
-    """The exact ``median`` of each group, in which each row stands for ``count`` equal values."""
-    middle = F.col("total") / 2
-    # One value covers the middle, or two meet at it.
-    at_middle = (F.col("running") >= middle) & (F.col("running") - F.col("weight") <= middle)
-    middle_values = running_totals(rows, value, count, within).where(at_middle)
-    return middle_values.groupBy(*within).agg(F.avg(value).alias("median"))
+def weighted_median(histogram: DataFrame, value: str, count: Column, within: Sequence[str]) -> DataFrame:
+    """The exact ``median`` of each group of a histogram, whose rows each stand for ``count`` equal values.
+
+    Only the band that holds a group's middle is sorted. ``histogram`` is read twice.
+    """
+    middle, levels = F.col("total") / 2, histogram.withColumn("weight", count)
+    # One band or value covers the middle, or two meet at it.
+    bands = _band_totals(levels, value, within, F.asc).where(middle.between(F.col("earlier"), F.col("through")))
+    central = _accumulate(levels, bands, value, within, F.asc)
+    central = central.where(middle.between(F.col("running") - F.col("weight"), F.col("running")))
+    return central.groupBy(*within).agg(F.avg(value).alias("median"))

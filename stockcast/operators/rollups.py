@@ -35,15 +35,27 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     """Lines, distinct orders, quantity and revenue for every subset of year, warehouse and customer type.
 
     ``level`` has a bit for each dimension that is totalled over (4, 2 and 1), which tells a subtotal
-    from a null in the data. Lines are merged per order before the cube multiplies them by eight.
+    from a null in the data.
+
+    A distinct count inside the cube would shuffle every order eight times. Instead each order is reduced
+    to the set of cells it touches, at most all of them, and orders with equal sets are counted together.
     """
     dimensions = ["year", "warehouse_id", "customer_type"]
-    orders = sales.withColumn("year", _year()).groupBy(*dimensions, "order_number").agg(*_line_totals())
-    cube = orders.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.count_distinct("order_number").alias("order_count"),
-        *_summed_again(),
-    )
+    lines = sales.withColumn("year", _year())
+    cell = F.struct(*dimensions)
+    totals = lines.groupBy(*dimensions).agg(*_line_totals()).withColumn("cells", F.array(cell)).drop(*dimensions)
+    orders = lines.where(F.isnotnull("order_number")).groupBy("order_number")
+    orders = orders.agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+    footprints = orders.groupBy("cells").agg(F.count("*").alias("order_count"))
+
+    def subtotal(finest: Column) -> Column:
+        kept = [F.col("level").bitwiseAND(bit) == 0 for bit in (4, 2, 1)]
+        return F.struct(*[F.when(keep, finest[name]).alias(name) for keep, name in zip(kept, dimensions)])
+
+    levels = totals.unionByName(footprints, allowMissingColumns=True)
+    levels = levels.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(7))))
+    groups = levels.select("*", F.inline(F.array_distinct(F.transform("cells", subtotal))))
+    cube = groups.groupBy("level", *dimensions).agg(total("order_count").alias("order_count"), *_summed_again())
     return cube.select("level", *dimensions, "line_count", "order_count", "quantity", "revenue")
 
 

@@ -89,7 +89,7 @@ def autocorrelation(weeks: DataFrame, last_week: dt.date, lags: Sequence[int] =
         return F.get("quantities", F.col("step") - lag) - F.col("mean")
 
     sums = steps.groupBy(*PAIR, "weeks").agg(
-        F.sum(deviation(0) * deviation(0)).alias("squares"),
+        F.when(F.min(deviation(0)) < F.max(deviation(0)), F.sum(deviation(0) * deviation(0))).alias("squares"),
         F.array(
             *[
                 F.struct(F.lit(lag).alias("lag_weeks"), F.sum(deviation(0) * deviation(lag)).alias("products"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.operators import changes, cleaning, stock
 from stockcast.plans.calendar import AS_OF, NEXT_WEEK
+from stockcast.runtime import materialize
 from stockcast.schemas import PAIR
 from stockcast.sources.datasets import load, sales_and_inventory
 
@@ -39,4 +40,4 @@ def sales_cost_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newly exported order line, costed at the stock count in force on its order date."""
     lines = cleaning.clean(load(spark, data_dir, "order_export"), cleaning.SALES_SHEET)
     counts = cleaning.clean(load(spark, data_dir, "inventory_export"), cleaning.STOCK_SHEET)
-    return changes.cost_as_of(lines.select("row_id", *PAIR, "order_date", "order_quantity"), counts)
+    return changes.cost_as_of(materialize(lines.select("row_id", *PAIR, "order_date", "order_quantity")), counts)

@@ -49,6 +49,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def materialize_sized(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that later joins are planned on the frame's true size.
+
+    A checkpoint keeps Spark's estimate. For rows that tasks fetch from elsewhere, such as the lines of
+    listed files, that is the size of the list, and Spark would broadcast them however many they are.
+    """
+    path = scratch_path(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a block. Lost blocks are recomputed from its lineage."""

@@ -15,6 +15,10 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Noting the call site of every column expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default of 100 is less than one job generates, so repeated steps would be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

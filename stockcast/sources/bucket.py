@@ -18,13 +18,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.runtime import materialize
+from stockcast.functions.numbers import total
+from stockcast.runtime import materialize, materialize_sized
 from stockcast.sources import filesystem
 
 # A folder, or a frame with ``object_key`` and ``body``.
 Bucket = str | DataFrame
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 2 << 20
+TASK_BYTES = 128 << 20
 
 # Base names that no file can have, and what they land as.
 _RESERVED_NAMES = {".": "%2E", "..": "%2E%2E"}
@@ -49,9 +51,14 @@ def _sha256(found: dict) -> str:
         return hashlib.file_digest(stream, "sha256").hexdigest()
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """A row that names a file is tiny and its work is not, so size-based partitioning is too coarse."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+def _spread(rows: DataFrame, total_bytes: int = 0) -> DataFrame:
+    """Partition rows that name files by the size of the files; Spark would go by the size of the names."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, total_bytes // TASK_BYTES), *rows.columns)
+
+
+def _total_bytes(files: DataFrame) -> int:
+    return files.agg(total("size_bytes")).first()[0]
 
 
 def list_folder(spark: SparkSession, folder: str, under: str = "") -> DataFrame:
@@ -78,7 +85,7 @@ def list_folder(spark: SparkSession, folder: str, under: str = "") -> DataFrame:
     is_folder = F.col("object_key").endswith("/")
     folders, objects = spark.range(1).select(F.lit(under and f"{under.strip('/')}/").alias("object_key")), None
     while not folders.isEmpty():
-        level = materialize(_spread(folders).mapInArrow(children, "object_key string, size_bytes long"))
+        level = materialize_sized(_spread(folders).mapInArrow(children, "object_key string, size_bytes long"))
         objects = level.where(~is_folder) if objects is None else objects.union(level.where(~is_folder))
         folders = level.where(is_folder)
     return objects.withColumn("location", F.concat(F.lit(f"{root}/"), "object_key"))
@@ -94,7 +101,8 @@ def list_objects(spark: SparkSession, bucket: Bucket) -> DataFrame:
     def digest(locations: pa.Array) -> pa.Array:
         return pa.array([_sha256({"location": location}) for location in locations.to_pylist()], pa.string())
 
-    return materialize(_spread(list_folder(spark, bucket)).withColumn("sha256", digest("location")))
+    files = list_folder(spark, bucket)
+    return materialize(_spread(files, _total_bytes(files)).withColumn("sha256", digest("location")))
 
 
 def find_object(spark: SparkSession, bucket: Bucket, key: str) -> DataFrame:
@@ -164,5 +172,5 @@ def text_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     last_block = F.floor(F.col("size_bytes") / block_bytes)
     blocks = files.select("object_key", "location", F.explode(F.sequence(F.lit(0), last_block)).alias("block"))
-    texts = _spread(blocks).mapInArrow(read, "object_key string, block long, text string")
+    texts = _spread(blocks, _total_bytes(files)).mapInArrow(read, "object_key string, block long, text string")
     return texts.select("object_key", "block", F.posexplode(F.split("text", "\n", -1)).alias("line_number", "line"))

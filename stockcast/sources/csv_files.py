@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from stockcast import schemas
 from stockcast.errors import HeaderError
 from stockcast.functions.headers import bind_header
-from stockcast.runtime import materialize
 from stockcast.sources import filesystem
 
 # Spreadsheet CSV: quotes are doubled, padding is data, and a quoted cell may span lines.
@@ -69,15 +68,12 @@ def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
         **{name: F.col(cells[position]) for name, position in positions.items()},
     }
     is_header = (F.array(*cells) == F.lit(list(header))) & F.isnull(MALFORMED)
-    # Stored once, so that the text is parsed once and generated row ids survive a lost executor.
-    records = materialize(
-        reader.csv(path, schema=declared, columnNameOfCorruptRecord=MALFORMED).select(
-            *[values[field.name].try_cast(field.dataType).alias(field.name) for field in schemas.ARRIVAL],
-            *[values[name].alias(name) for name in columns],
-            MALFORMED,
-            F.col("_metadata.file_path").alias("_path"),
-            is_header.alias("_is_header"),
-        )
+    records = reader.csv(path, schema=declared, columnNameOfCorruptRecord=MALFORMED).select(
+        *[values[field.name].try_cast(field.dataType).alias(field.name) for field in schemas.ARRIVAL],
+        *[values[name].alias(name) for name in columns],
+        MALFORMED,
+        F.col("_metadata.file_path").alias("_path"),
+        is_header.alias("_is_header"),
     )
     stranger = records.groupBy("_path").agg(F.bool_or("_is_header").alias("fits")).where("NOT fits").first()
     if stranger:

@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Fail if an output is already at ``path``. Long jobs ask before they start."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The length of a file in bytes."""
     system, location = _locate(spark, path)
@@ -78,9 +84,8 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
 
     Readers therefore see a whole output or none. An existing ``path`` is refused, never replaced.
     """
+    require_absent(spark, path)
     system, target = _locate(spark, qualified(spark, path))
-    if system.exists(target):
-        raise FileExistsError(f"{path} already exists")
     draft_path = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
     _, draft = _locate(spark, draft_path)
     _, content = _locate(spark, f"{draft_path}/{target.getName()}")

@@ -101,12 +101,12 @@ class Table:
         upserts = [commit for commit in live if commit.kind == "upsert"]
         if upserts:
             changes = self._rows_of(upserts, matching)
-            if len(upserts) > 1:
-                newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"))
-                changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
             superseded = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys]
             superseded.append(F.col("old._commit") < F.col("new._commit"))
             kept = rows.alias("old").join(changes.alias("new"), superseded, "left_anti")
+            if len(upserts) > 1:
+                newest = F.max("_commit").over(Window.partitionBy(*self.keys))
+                changes = changes.withColumn("_newest", newest).where("_commit = _newest").drop("_newest")
             rows = kept.unionByName(changes.where(~F.col("_deleted")))
         return rows.select(*self.schema.names)
 
@@ -132,7 +132,8 @@ class Table:
     ) -> None:
         """Put ``rows`` in place of all stored rows with their keys, or with a key in ``delete``.
 
-        Only the change is written, so the cost does not depend on the size of the table.
+        Only the change is written, so the cost does not depend on the size of the table. It should
+        hold one row per key, or one series.
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert on")

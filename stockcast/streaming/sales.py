@@ -54,16 +54,24 @@ def file_totals(table: Table) -> DataFrame:
 
 
 def deduplicate(export: DataFrame, target: str, interval: str | None = None) -> LiveTable:
-    """Append each distinct typed line once, however often and however late it is sent again."""
+    """Append each distinct typed line once, however often and however late it is sent again.
+
+    ``dropDuplicates`` would shuffle every copy of a line to one task. An aggregate merges them first,
+    and a line is new if all its copies so far are from one batch.
+    """
     table = Table.create(export.sparkSession, target, schemas.SALES)
     checked = cleaning.check_rows(export, SALES_SHEET).dropna("all", subset=[*schemas.SALES.names, "reason"])
-    # Rejected rows are told apart by their id, so that all of them reach the quarantine.
-    marked = checked.withColumn("rejected_row", F.when(F.isnotnull("reason"), F.col("row_id")))
+    # Only rejected rows keep their origin, so that each of them reaches the quarantine.
+    origin = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("file_name", "row_id")}
+    # In a stream the current time is the batch's, and it is the same when the batch is replayed.
+    copies = checked.withColumns({**origin, "batch": F.current_timestamp()})
+    lines = copies.groupBy(*schemas.SALES.names, *schemas.QUARANTINE.names)
+    lines = lines.agg((F.min("batch") == F.max("batch")).alias("is_new"))
 
     def commit(first_seen: DataFrame, label: str) -> None:
         table.append(cleaning.accepted(first_seen), label, {REJECTED: cleaning.quarantined(first_seen).write.parquet})
 
-    return feed(marked.dropDuplicates([*schemas.SALES.names, "rejected_row"]), table, commit, interval)
+    return feed(lines.where("is_new"), table, commit, interval)
 
 
 def close_days(export: DataFrame, target: str, grace_days: int = 7, interval: str | None = None) -> LiveTable:

@@ -17,7 +17,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         # Keep several partitions on tiny data, so that mistakes at partition borders show.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -31,8 +31,8 @@ def forest(holdout):
 
 def test_a_forest_has_its_trees_and_they_differ(forest):
     assert forest.trees == SMALL_FOREST.trees
-    first_trees = {grove.trees[0].toDebugString.partition("\n")[2] for grove in forest.ensembles.stages}
-    assert len(first_trees) == len(forest.ensembles.stages) > 1
+    first_trees = {grove.trees[0].toDebugString.partition("\n")[2] for grove in forest.ensembles}
+    assert len(first_trees) == len(forest.ensembles) > 1
 
 
 def test_a_fit_does_not_depend_on_partitioning(holdout, forest):
