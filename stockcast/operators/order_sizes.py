@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.functions.numbers import without_noise
+from stockcast.functions.dates import week_start
+from stockcast.functions.numbers import settled, without_noise
 from stockcast.operators.ordering import weighted_median
 from stockcast.runtime import materialize
 
@@ -56,3 +57,24 @@ def price_elasticity(sales: DataFrame) -> DataFrame:
         F.count_distinct("unit_sale_price").alias("price_count"),
         without_noise(F.regr_slope(F.ln("order_quantity"), F.ln("unit_sale_price"))).alias("elasticity"),
     ).where(F.col("price_count") >= 2)
+
+
+def promotion_lift(sales: DataFrame, discount: float = 0.1) -> DataFrame:
+    """How much more each SKU sells in weeks priced at least ``discount`` below its median week.
+
+    Such weeks explain spikes that the models, which see no prices, take for noise.
+    """
+    quantity = F.col("order_quantity")
+    weeks = _purchases(sales).where((F.col("unit_sale_price") > 0) & F.isnotnull("order_date"))
+    weeks = weeks.groupBy("sku_id", week_start("order_date")).agg(
+        F.sum(quantity).alias("quantity"), (F.sum(quantity * F.col("unit_sale_price")) / F.sum(quantity)).alias("price")
+    )
+    weeks = weeks.withColumn("usual_price", F.median("price").over(Window.partitionBy("sku_id")))
+    promoted = settled(1 - F.col("price") / F.col("usual_price")) >= discount
+    skus = weeks.groupBy("sku_id", "usual_price").agg(
+        F.count_if(promoted).alias("promoted_weeks"),
+        F.avg(F.when(promoted, F.col("quantity"))).alias("promoted_quantity"),
+        F.avg(F.when(~promoted, F.col("quantity"))).alias("usual_quantity"),
+    )
+    lift = F.col("promoted_quantity") / F.col("usual_quantity")
+    return skus.where(F.col("promoted_weeks") > 0).withColumn("lift", lift)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.functions.numbers import settled, total
+from stockcast.functions.numbers import money_total, settled, total
 from stockcast.schemas import PAIR, SALES
 
 # Revenue may differ from quantity times price by a cent of rounding.
@@ -56,3 +56,16 @@ def audit_sales(
     rules = [*line_rules, "repeated_row", *master_lists]
     totals = pairs.agg(*[total(name).alias(name) for name in ["total_rows", *rules]])
     return totals.unpivot("total_rows", rules, "rule", "failing_rows").select("rule", "failing_rows", "total_rows")
+
+
+def lookalike_skus(sales: DataFrame, sku_names: DataFrame) -> DataFrame:
+    """Sold SKU ids that are not on the product list, but would be if case and padding were ignored.
+
+    Keys compare exactly everywhere else, so each of these splits a series in two until it is mended.
+    """
+    plain = F.upper(F.trim("sku_id")).alias("plain")
+    listed = sku_names.select("sku_id").distinct()
+    sold = sales.groupBy("sku_id").agg(F.count("*").alias("line_count"), money_total("revenue").alias("revenue"))
+    meant = listed.groupBy(plain).agg(F.min("sku_id").alias("listed_sku_id"))
+    unlisted = sold.join(listed, "sku_id", "left_anti").select("*", plain)
+    return unlisted.join(meant, "plain").select("sku_id", "listed_sku_id", "line_count", "revenue")

@@ -1,4 +1,4 @@
-"""The shape of demand series: pattern, trend, autocorrelation, season and spikes.
+"""The shape of demand series: pattern, trend, steps, autocorrelation, season and spikes.
 
 ``weeks`` is always the result of ``demand.calendar_weeks``. A series runs from its first week through
 ``last_week``; most of its weeks are zeros, which are accounted for without being shuffled.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.dates import weeks_between
 from stockcast.functions.numbers import padded_sum_of_squares, settled, total, without_noise
-from stockcast.operators.demand import dated_lines, dense_quantities, weekly_runs
+from stockcast.operators.demand import dated_lines, dense_quantities, fill_weeks, weekly_runs
 from stockcast.schemas import PAIR
 
 # The cut-offs of Syntetos, Boylan and Croston (2005), "On the categorization of demand patterns".
@@ -72,6 +72,37 @@ def linear_trend(weeks: DataFrame, last_week: dt.date) -> DataFrame:
     )
 
 
+def level_shifts(weeks: DataFrame, last_week: dt.date, shortest: int = 8, least_r2: float = 0.25) -> DataFrame:
+    """The series whose mean stepped up or down, and the first week at the new level.
+
+    The step is the one that explains the most variance, with at least ``shortest`` weeks on each side.
+    It is reported if it explains ``least_r2`` of it: history from before such a step misleads a forecast.
+    """
+    in_time = Window.partitionBy(*PAIR).orderBy("week_start")
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cuts = fill_weeks(weeks, last_week).withColumns(
+        {
+            "earlier_weeks": F.row_number().over(in_time) - 1,
+            "earlier": F.sum("quantity").over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
+            "overall": F.sum("quantity").over(whole),
+            "variance": F.var_pop("quantity").over(whole),
+        }
+    )
+    before, after = F.col("earlier_weeks"), _age(last_week) + 1
+    mean_before, mean_after = F.try_divide("earlier", before), (F.col("overall") - F.col("earlier")) / after
+    explained = F.pow((mean_after - mean_before) / (before + after), 2) * before * after
+    steps = cuts.where((before >= shortest) & (after >= shortest) & (F.col("variance") > 0)).select(
+        *PAIR,
+        "week_start",
+        mean_before.alias("mean_before"),
+        mean_after.alias("mean_after"),
+        F.try_divide(explained, "variance").alias("r2"),
+    )
+    best_first = Window.partitionBy(*PAIR).orderBy(settled("r2").desc(), "week_start")
+    ranked = steps.where(F.col("r2") >= least_r2 - 1e-9).withColumn("rank", F.row_number().over(best_first))
+    return ranked.where("rank = 1").drop("rank")
+
+
 def _array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 

@@ -122,6 +122,16 @@ def sales_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_sales(*sales_and_inventory(spark, data_dir), *master_data, AS_OF)
 
 
+def lookalike_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt SKU ids in the sales, the listed SKU each probably means, and the sales at stake."""
+    return quality.lookalike_skus(load(spark, data_dir, "order_lines"), load(spark, data_dir, "sku_names"))
+
+
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each SKU sells in the weeks when it is discounted."""
+    return order_sizes.promotion_lift(load(spark, data_dir, "order_lines"))
+
+
 def demand_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines whose size is far from usual for their SKU."""
     return order_sizes.outliers(load(spark, data_dir, "order_lines"))

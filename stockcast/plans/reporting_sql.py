@@ -163,3 +163,28 @@ SELECT * REPLACE (if(abs(elasticity) < 1e-9, 0, elasticity) AS elasticity) FROM
     GROUP BY sku_id HAVING price_count >= 2
 )
 """
+
+LOOKALIKE_SKUS = """
+SELECT sku_id, listed_sku_id, count(*) AS line_count, coalesce(sum(revenue), 0)::DECIMAL(28, 2) AS revenue
+FROM order_lines ANTI JOIN sku_names USING (sku_id)
+JOIN (SELECT upper(trim(sku_id, ' ')) AS plain, min(sku_id) AS listed_sku_id FROM sku_names GROUP BY plain)
+    ON plain = upper(trim(sku_id, ' '))
+GROUP BY ALL
+"""
+
+PROMOTION_LIFT = f"""
+WITH weeks AS (
+    SELECT sku_id, week_start, sum(order_quantity) AS quantity, weighted_avg(unit_sale_price, order_quantity) AS price
+    FROM ({WEEK_START})
+    WHERE sku_id IS NOT NULL AND week_start IS NOT NULL AND order_quantity > 0 AND unit_sale_price > 0
+    GROUP BY sku_id, week_start
+), marked AS (
+    SELECT *, median(price) OVER (PARTITION BY sku_id) AS usual_price,
+        round(1 - price / usual_price, 6) >= 0.1 AS promoted
+    FROM weeks
+)
+SELECT sku_id, usual_price, count(*) FILTER (promoted) AS promoted_weeks,
+    avg(quantity) FILTER (promoted) AS promoted_quantity, avg(quantity) FILTER (NOT promoted) AS usual_quantity,
+    promoted_quantity / usual_quantity AS lift
+FROM marked GROUP BY sku_id, usual_price HAVING promoted_weeks > 0
+"""

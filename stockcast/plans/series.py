@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.jobs import reports
 from stockcast.models import smoothing
-from stockcast.operators import series
+from stockcast.operators import series, stock
 from stockcast.operators.demand import calendar_weeks
 from stockcast.plans.calendar import AS_OF, LAST_MONTH, LAST_WEEK
 from stockcast.runtime import scratch_path
@@ -36,6 +36,11 @@ def demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.linear_trend(_weeks(spark, data_dir), LAST_WEEK)
 
 
+def demand_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs whose weekly demand stepped to a new level, and when."""
+    return series.level_shifts(_weeks(spark, data_dir), LAST_WEEK)
+
+
 def sku_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's strong and weak calendar months."""
     return series.seasonal_index(_months(spark, data_dir))
@@ -64,3 +69,9 @@ def intermittent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFram
 def seasonal_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next twelve months of each established SKU, from a smoothed level, trend and season."""
     return smoothing.seasonal_smoothing(_months(spark, data_dir), LAST_MONTH)
+
+
+def warehouse_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``seasonal_smoothing_forecast`` shared out to the warehouses that sell each SKU."""
+    forecast = seasonal_smoothing_forecast(spark, data_dir)
+    return stock.allocate_to_warehouses(forecast, load(spark, data_dir, "order_lines"), AS_OF)

@@ -110,3 +110,29 @@ SELECT sku_id, horizon, (DATE '2023-09-01' + to_months(horizon))::DATE AS month_
     {_without_noise("greatest(level + horizon * trend + season[done - 12 + horizon], 0)")} AS predicted_quantity
 FROM (SELECT *, unnest(range(1, 13))::INTEGER AS horizon FROM smoothing WHERE done = len(y))
 """
+
+WAREHOUSE_SEASONAL_FORECAST = f"""
+WITH shares AS (
+    SELECT sku_id, warehouse_id, sum(order_quantity) / sum(sum(order_quantity)) OVER (PARTITION BY sku_id) AS share
+    FROM order_lines WHERE warehouse_id IS NOT NULL AND order_date BETWEEN DATE '2022-10-01' AND DATE '2023-09-30'
+    GROUP BY sku_id, warehouse_id HAVING sum(order_quantity) > 0
+)
+SELECT * REPLACE (predicted_quantity * share AS predicted_quantity)
+FROM shares JOIN ({SEASONAL_SMOOTHING_FORECAST}) USING (sku_id)
+"""
+
+DEMAND_LEVEL_SHIFTS = f"""
+WITH cuts AS (
+    SELECT sku_id, warehouse_id, week_start, avg(quantity) OVER earlier AS mean_before,
+        avg(quantity) OVER later AS mean_after,
+        1 - (step * var_pop(quantity) OVER earlier + (weeks - step) * var_pop(quantity) OVER later)
+            / nullif(weeks * var_pop(quantity) OVER (PARTITION BY sku_id, warehouse_id), 0) AS r2
+    FROM ({_STEPS})
+    WINDOW
+        earlier AS (PARTITION BY sku_id, warehouse_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+        later AS (PARTITION BY sku_id, warehouse_id ORDER BY step ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+    QUALIFY step >= 8 AND weeks - step >= 8 AND r2 >= 0.25 - 1e-9
+)
+SELECT * FROM cuts
+QUALIFY row_number() OVER (PARTITION BY sku_id, warehouse_id ORDER BY round(r2, 6) DESC, week_start) = 1
+"""

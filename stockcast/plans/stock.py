@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.operators import changes, cleaning, stock
+from stockcast.operators import changes, cleaning, demand, stock
 from stockcast.plans.calendar import AS_OF, NEXT_WEEK
 from stockcast.runtime import materialize
 from stockcast.schemas import PAIR
@@ -21,6 +21,16 @@ def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.reorder_points(*sales_and_inventory(spark, data_dir), AS_OF)
 
 
+def reorder_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each reorder point would have covered the demand of a lead time in the last year."""
+    return stock.service_levels(*sales_and_inventory(spark, data_dir), AS_OF)
+
+
+def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each warehouse's stock turns in the last year, and its margin per unit of stock value."""
+    return stock.turnover(*sales_and_inventory(spark, data_dir), AS_OF)
+
+
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each stock lasts at the recent rate, and where money lies in dead stock."""
     return stock.stock_cover(*sales_and_inventory(spark, data_dir), AS_OF)
@@ -41,3 +51,10 @@ def sales_cost_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = cleaning.clean(load(spark, data_dir, "order_export"), cleaning.SALES_SHEET)
     counts = cleaning.clean(load(spark, data_dir, "inventory_export"), cleaning.STOCK_SHEET)
     return changes.cost_as_of(materialize(lines.select("row_id", *PAIR, "order_date", "order_quantity")), counts)
+
+
+def stock_count_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts or losses that successive stock counts imply, given the exported sales between them."""
+    lines = cleaning.clean(load(spark, data_dir, "order_export"), cleaning.SALES_SHEET)
+    counts = cleaning.clean(load(spark, data_dir, "inventory_export"), cleaning.STOCK_SHEET)
+    return changes.count_variances(demand.daily_demand(changes.latest(lines, cleaning.SALES_SHEET.merge_key)), counts)

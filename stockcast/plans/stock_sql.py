@@ -92,3 +92,56 @@ FROM ({CLEAN_SALES}) line LEFT JOIN (SELECT * FROM ({CLEAN_STOCK}) WHERE cost_pe
 WHERE line.sku_id IS NOT NULL AND line.warehouse_id IS NOT NULL AND order_date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY line.row_id ORDER BY counted.exported_at DESC, counted.row_id DESC) = 1
 """
+
+REORDER_SERVICE_LEVELS = f"""
+WITH windows AS (
+    SELECT sku_id, warehouse_id, reorder_point, ceil(usual)::BIGINT AS lead_days,
+        DATE '2023-09-30' - unnest(range(366 - lead_days))::INTEGER AS last_day
+    FROM ({REORDER_POINTS}) JOIN ({STOCK_POSITIONS}) USING (sku_id, warehouse_id)
+    WHERE reorder_point IS NOT NULL AND usual > 0
+), demand AS (
+    SELECT windows.*, coalesce(sum(order_quantity), 0) AS quantity
+    FROM windows LEFT JOIN order_lines line
+        ON line.sku_id = windows.sku_id AND line.warehouse_id = windows.warehouse_id
+        AND last_day - order_date BETWEEN 0 AND lead_days - 1
+    GROUP BY ALL
+)
+SELECT sku_id, warehouse_id, reorder_point, lead_days, count(*) AS windows,
+    count(*) FILTER (round(quantity, 6) > round(reorder_point, 6)) AS short_windows,
+    1 - short_windows / count(*) AS service_level
+FROM demand GROUP BY 1, 2, 3, 4
+"""
+
+INVENTORY_TURNOVER = f"""
+WITH costed AS (SELECT * FROM ({STOCK_POSITIONS}) WHERE cost_per_sku IS NOT NULL), sold AS (
+    SELECT warehouse_id, sum(revenue) AS earned, sum(order_quantity * cost_per_sku) AS spent
+    FROM order_lines JOIN costed USING (sku_id, warehouse_id)
+    WHERE order_date BETWEEN DATE '2022-10-01' AND DATE '2023-09-30' AND order_quantity + revenue IS NOT NULL
+    GROUP BY warehouse_id
+)
+SELECT warehouse_id, stock_value, coalesce(earned, 0)::DECIMAL(28, 2) AS revenue, coalesce(spent, 0) AS cost_of_goods,
+    if(stock_value > 0, cost_of_goods / stock_value, NULL) AS turns,
+    if(stock_value > 0, (revenue - cost_of_goods) / stock_value, NULL) AS margin_on_stock
+FROM (SELECT warehouse_id, sum(stock_value) AS stock_value FROM costed GROUP BY ALL) LEFT JOIN sold USING (warehouse_id)
+"""
+
+STOCK_COUNT_VARIANCE = f"""
+WITH lines AS (
+    SELECT * FROM ({CLEAN_SALES}) WHERE order_number IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_number, sku_id ORDER BY exported_at DESC, row_id DESC) = 1
+), counts AS (
+    SELECT sku_id, warehouse_id, exported_at::DATE AS counted_on,
+        last(current_inventory_quantity ORDER BY exported_at, row_id) AS opening_stock
+    FROM ({CLEAN_STOCK})
+    WHERE sku_id IS NOT NULL AND warehouse_id IS NOT NULL AND current_inventory_quantity IS NOT NULL
+    GROUP BY 1, 2, 3
+), spells AS (
+    SELECT *, lead(counted_on) OVER pair AS next_counted_on, lead(opening_stock) OVER pair AS closing_stock FROM counts
+    WINDOW pair AS (PARTITION BY sku_id, warehouse_id ORDER BY counted_on) QUALIFY next_counted_on IS NOT NULL
+)
+SELECT spells.sku_id, spells.warehouse_id, counted_on, opening_stock, coalesce(sum(order_quantity), 0) AS sold_quantity,
+    next_counted_on, closing_stock, closing_stock - opening_stock + sold_quantity AS implied_receipts
+FROM spells LEFT JOIN lines ON lines.sku_id = spells.sku_id AND lines.warehouse_id = spells.warehouse_id
+    AND order_date >= counted_on AND order_date < next_counted_on
+GROUP BY 1, 2, 3, 4, 6, 7
+"""

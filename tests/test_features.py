@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from stockcast.operators import demand, features
+from stockcast.operators import demand, features, series
 from stockcast.operators.demand import MONTHLY, WEEKLY
 from stockcast.operators.features import Target
 from stockcast.operators.splits import split_in_time
@@ -45,6 +45,16 @@ def test_calendar_features_ignore_their_own_and_later_weeks(spark):
     assert before[:2] == after[:2] and before[2] != after[2]
 
 
+def test_a_step_is_found_and_a_constant_series_has_no_shape(spark):
+    last_week = MONDAY + dt.timedelta(weeks=19)
+    lines = weekly_lines("step", [1] * 11 + [5] * 9) + weekly_lines("constant", [0.1] * 20)
+    weeks = demand.calendar_weeks(frame(spark, "order_lines", lines), last_week)
+    assert_rows(series.level_shifts(weeks, last_week), [("step", "W1", dt.date(2023, 3, 20), 1.0, 5.0, 1.0)])
+    constant = weeks.where("sku_id = 'constant'")
+    assert_rows(series.linear_trend(constant, last_week).select("slope", "r2"), [(0.0, None)])
+    assert_rows(series.autocorrelation(constant, last_week).select("autocorrelation"), [(None,)] * 3)
+
+
 def test_the_last_week_is_given_by_its_monday(spark):
     with pytest.raises(ValueError, match="Monday"):
         demand.calendar_weeks(frame(spark, "order_lines", []), dt.date(2023, 9, 30))
