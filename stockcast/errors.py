@@ -10,7 +10,7 @@ class HeaderError(StockcastError):
 
 
 class SchemaMismatchError(StockcastError):
-    """An existing table has other columns than the declared ones."""
+    """A table has other columns than the declared ones."""
 
 
 class NotEnoughDataError(StockcastError):

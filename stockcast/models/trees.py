@@ -29,7 +29,7 @@ LAYOUT_FILE = "layout.json"
 GROVE_TREES = 25
 
 # Each partition emits histograms for every open node, so small partitions cost more than they save.
-SMALLEST_PARTITION_ROWS = 100_000
+SMALLEST_PARTITION_ROWS = 10_000
 LARGEST_PARTITION_ROWS = 4_000_000
 
 
@@ -45,6 +45,10 @@ class ForestSettings:
     min_split: int = 6
     min_leaf: int = 2
 
+    def __post_init__(self) -> None:
+        if self.trees < 1:
+            raise ValueError(f"a forest needs at least one tree, not {self.trees}")
+
     def estimators(self, rows: int, seed: int) -> list[RandomForestRegressor]:
         return [
             RandomForestRegressor(
@@ -157,7 +161,9 @@ def fit_model(rows: DataFrame, grain: Grain, settings: Settings, label: str = LA
     if not size:
         raise NotEnoughDataError("no training row is left")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(2, min(cores, size // SMALLEST_PARTITION_ROWS), math.ceil(size / LARGEST_PARTITION_ROWS))
+    estimators = settings.estimators(size, seed)
+    worthwhile = min(cores, size // (SMALLEST_PARTITION_ROWS * len(estimators)))
+    partitions = max(2, worthwhile, math.ceil(size / LARGEST_PARTITION_ROWS))
 
     merged = rows.groupBy(layout.tree_inputs().alias("inputs")).agg(
         F.avg(label).alias("label"), F.count("*").alias("weight")
@@ -168,7 +174,8 @@ def fit_model(rows: DataFrame, grain: Grain, settings: Settings, label: str = LA
 
     fits = [
         partial(estimator.setParams(weightCol="weight", maxBins=LEVELS, predictionCol=f"vote_{index}").fit, points)
-        for index, estimator in enumerate(settings.estimators(size, seed))
+        for index, estimator in enumerate(estimators)
     ]
+    # Enough fits at once to keep the cores busy while others wait between their levels.
     side_by_side = math.ceil(2.5 * cores / partitions)
     return DemandModel(layout, run_concurrently(rows.sparkSession, fits, side_by_side))

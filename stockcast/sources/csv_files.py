@@ -47,7 +47,8 @@ def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
     """Read spreadsheet exports that share one header, as text cells under normalised names.
 
     Returns the arrival columns, ``columns`` and ``MALFORMED``; columns with blank or other headers
-    are dropped. Arrival columns that the files don't carry come from the files themselves.
+    are dropped. Unless the files carry them, the arrival columns are a file's path and modification time,
+    and an id that grows through the file. A first pass checks that every file has the header.
     Files of mixed layouts, or too long for one task, are read with ``operators.records`` instead.
     """
     if not filesystem.exists(spark, path):

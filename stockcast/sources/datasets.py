@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockcast import schemas
+from stockcast.errors import SchemaMismatchError
 from stockcast.functions.numbers import finite
 from stockcast.sources import filesystem
 from stockcast.sources.csv_files import read_csv
@@ -20,6 +21,9 @@ def only_finite_numbers(rows: DataFrame) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema``, found by name and cast to its types."""
+    missing = [name for name in schema.names if name not in rows.columns]
+    if missing:
+        raise SchemaMismatchError(f"the input lacks the columns: {', '.join(missing)}")
     return only_finite_numbers(rows.select(*[F.col(field.name).cast(field.dataType) for field in schema]))
 
 

@@ -137,7 +137,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "order_date": typed_date(),
             "sku_id": sku(),
             "warehouse_id": site(),
-            "customer_type": mostly("Retail", "NA", " Retail", "#1"),
+            "customer_type": mostly("Retail", "NA", " Retail", "#1", "Re\r\ntail\r"),
             **{name: typed_number() for name in ("order_quantity", "unit_sale_price", "revenue")},
         }
 

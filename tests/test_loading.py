@@ -9,6 +9,7 @@ from stockcast import schemas
 from stockcast.errors import HeaderError, SchemaMismatchError
 from stockcast.jobs import database, loading
 from stockcast.operators.cleaning import SALES_SHEET
+from stockcast.sources.csv_files import publish_csv
 from stockcast.sources.datasets import read_source
 from stockcast.sources.table import Table
 from tests.comparison import assert_rows
@@ -57,6 +58,18 @@ def test_wrong_headers_stop_a_load_before_it_writes(spark, tmp_path, files, mess
     assert not (tmp_path / "sales").exists()
 
 
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
+    texts = ["", " a ", "#1", '"', 'a\\"b', "\\", "a,b", "a\nb", "a\r\nb", "a\rb", "\r", "\t", "a\0b", "NA", "null", None]
+    rows = frame(spark, "sku_names", [{"sku_id": text, "sku_name": text} for text in texts])
+    publish_csv(rows, str(tmp_path / "names.csv"))
+    assert_rows(read_source(spark, str(tmp_path / "names.csv"), rows.schema), rows.collect())
+
+
+def test_an_input_without_the_needed_columns_is_refused(spark, small_dir):
+    with pytest.raises(SchemaMismatchError, match="order_date"):
+        read_source(spark, f"{small_dir}/inventory.parquet", schemas.SALES)
+
+
 def test_a_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         loading.load_sales(spark, str(tmp_path / "nowhere"), str(tmp_path / "sales"))

@@ -1,21 +1,38 @@
 """Every exact query against its DuckDB SQL, on realistic tables and on deliberately awkward ones."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from stockcast.plans.catalog import ready_made_queries
 from tests.comparison import assert_matches_sql
 
-QUERIES_WITH_SQL = [
-    pytest.param(query, sql, id=name)
-    for name, query in ready_made_queries().items()
+QUERIES = ready_made_queries()
+SQL = {
+    name: sql
+    for name, query in QUERIES.items()
     if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
-]
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run side by side: on tables this small Spark mostly waits between stages."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-@pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
-def test_query_matches_sql(spark, request, tables, query, sql):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
