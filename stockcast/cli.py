@@ -21,6 +21,7 @@ from stockcast.errors import StockcastError
 from stockcast.functions.numbers import total
 from stockcast.jobs import archive, backtesting, database, forecasting, loading, refresh, reports
 from stockcast.models.trees import FORECAST_FOREST, ForestSettings
+from stockcast.operators.cleaning import SALES_SHEET, STOCK_SHEET
 from stockcast.operators.demand import GRAINS
 from stockcast.operators.features import Target
 from stockcast.operators.splits import TRAIN_SHARE
@@ -30,12 +31,24 @@ from stockcast.sources.csv_files import read_export
 from stockcast.sources.database import Database
 from stockcast.sources.datasets import conform, read_source
 from stockcast.sources.filesystem import publishing
+from stockcast.sources.streams import watch_folder
 from stockcast.sources.table import Table
+from stockcast.streaming import demand, sales, stock
 
 log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+# The streaming jobs that need no planning date, and the input table whose rows each one takes.
+STREAMS = {
+    "ingest": (sales.ingest, "order_export"),
+    "deduplicate": (sales.deduplicate, "order_export"),
+    "close-days": (sales.close_days, "order_export"),
+    "stock-counts": (stock.track_counts, "inventory_export"),
+    "weekly-sales": (demand.track_weekly_sales, "order_lines"),
+    "spikes": (demand.track_spikes, "order_lines"),
+}
+
 
 def _database(spark: SparkSession, args: Arguments) -> Database:
     if not args.db_url:
@@ -79,6 +92,22 @@ def load_plans(spark: SparkSession, args: Arguments) -> None:
     loading.refused_files(table).show(truncate=False)
 
 
+def merge_sales(spark: SparkSession, args: Arguments) -> None:
+    """Merge raw sales exports into a table: an order's last line for a SKU replaces its earlier ones."""
+    _report_load(loading.merge_files(spark, args.source, args.target, SALES_SHEET))
+
+
+def merge_inventory(spark: SparkSession, args: Arguments) -> None:
+    """Merge raw stock sheets into a table: a pair's last count replaces its earlier ones."""
+    _report_load(loading.merge_files(spark, args.source, args.target, STOCK_SHEET))
+
+
+def watch(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    start, rows_of = STREAMS[args.job]
+    start(watch_folder(spark, args.source, schemas.INPUT_TABLES[rows_of]), args.target, interval=args.interval).wait()
+
+
 def land(spark: SparkSession, args: Arguments) -> None:
     """Copy a bucket's objects, or the one stock sheet named by --key, to a landing folder."""
     if args.key:
@@ -160,6 +189,8 @@ OPTIONS = {
     "model": {"required": True, "help": "folder of the saved model"},
     "table": {"required": True, "choices": list(schemas.DATABASE_TABLES)},
     "name": {"required": True, "choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "%(choices)s"},
+    "job": {"required": True, "choices": list(STREAMS)},
+    "interval": {"help": "keep running with a batch this often, such as '1 minute'; else stop when caught up"},
     "split-date": {"required": True, "type": dt.date.fromisoformat, "help": "first test day, as YYYY-MM-DD"},
     "period": {"required": True, "choices": list(GRAINS)},
     "year": {"required": True, "type": int},
@@ -176,6 +207,9 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], None], list[str]] = {
     load_sales: ["source", "target"],
     load_inventory: ["source", "target"],
     load_plans: ["source", "target"],
+    merge_sales: ["source", "target"],
+    merge_inventory: ["source", "target"],
+    watch: ["job", "source", "target", "interval"],
     land: ["bucket", "key", "output"],
     backfill: ["bucket", "target"],
     build_database: ["data", "output"],

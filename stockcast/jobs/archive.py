@@ -13,7 +13,15 @@ from stockcast.jobs import loading
 from stockcast.operators import cleaning, records
 from stockcast.operators.ordering import with_position
 from stockcast.runtime import materialize
-from stockcast.sources.bucket import Bucket, find_object, list_folder, list_objects, store_objects, text_lines
+from stockcast.sources.bucket import (
+    Bucket,
+    csv_heads,
+    find_object,
+    list_folder,
+    list_objects,
+    store_objects,
+    text_lines,
+)
 from stockcast.sources.csv_files import MALFORMED
 from stockcast.sources.table import Table
 
@@ -79,11 +87,9 @@ def land_stock_sheet(spark: SparkSession, bucket: Bucket, key: str, landing: str
 
 def audit_headers(spark: SparkSession, bucket: Bucket) -> DataFrame:
     """Every header field of the bucket's CSV objects, checked against the sales and inventory columns."""
-    if isinstance(bucket, DataFrame):
-        headers = records.first_records(_csv_objects(bucket))
-    else:
-        numbered = records.number_records(text_lines(_csv_objects(list_folder(spark, bucket))))
-        headers = numbered.where(F.col("record_number") == records.HEADER)
+    if isinstance(bucket, str):
+        bucket = csv_heads(_csv_objects(list_folder(spark, bucket)))
+    headers = records.first_records(_csv_objects(bucket))
     return records.audit_headers(headers, known=[*schemas.SALES.names, *schemas.INVENTORY.names])
 
 

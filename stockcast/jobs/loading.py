@@ -108,16 +108,28 @@ def merge_export(export: DataFrame, sheet: Sheet, table: Table) -> None:
     table.upsert(rows, attach={**load_records(checked), MERGED: winners.select(*stamp.names).write.parquet})
 
 
-def _load_files(spark: SparkSession, source: str, target: str, sheet: Sheet, cleaned_csv: bool) -> Table:
+def _open_target(spark: SparkSession, target: str, sheet: Sheet) -> Table:
     """A table created here keeps each row's arrival. An existing one of just the sheet's columns will do too."""
+    if Table.exists(spark, target) and (table := Table.open(spark, target)).schema == sheet.schema:
+        return table
+    return Table.create(spark, target, schemas.schema(schemas.ARRIVAL, sheet.schema), sheet.merge_key)
+
+
+def _load_files(spark: SparkSession, source: str, target: str, sheet: Sheet, cleaned_csv: bool) -> Table:
     export = read_export(spark, source, sheet.schema.names)
-    table = Table.open(spark, target) if Table.exists(spark, target) else None
-    if table is None or table.schema != sheet.schema:
-        table = Table.create(spark, target, schemas.schema(schemas.ARRIVAL, sheet.schema))
+    table = _open_target(spark, target, sheet)
     append_export(export, sheet, table, cleaned_csv)
     return table
 
 
+def merge_files(spark: SparkSession, source: str, target: str, sheet: Sheet) -> Table:
+    """``merge_export`` for the sales exports or stock sheets at ``source`` and the table at ``target``."""
+    export = read_export(spark, source, sheet.schema.names)
+    table = _open_target(spark, target, sheet)
+    merge_export(export, sheet, table)
+    return table
+
+
 def load_inventory(spark: SparkSession, source: str, target: str) -> Table:
     """Clean the stock sheets at ``source`` into the table at ``target``, and into CSV beside its rows."""
     return _load_files(spark, source, target, STOCK_SHEET, cleaned_csv=True)

@@ -1,49 +1,54 @@
-"""Running totals and positions over a whole table, without sorting it in one task.
+"""Running totals, positions and medians over a whole table, without sorting it in one task.
 
-A window with no partition, or with one hot partition, moves its rows to a single task. Both
+A window with no partition, or with one hot partition, moves its rows to a single task. The
 operators here cut the order into slices, work inside each slice, and add what the earlier slices hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.runtime import materialize
+from stockcast.runtime import collect_bounded, local_frame, materialize
 
 # Values within about 2% of each other share a band. All amounts of money fit in 6,000 bands.
 BANDS_PER_E_FOLD = 48
+# No double is beyond e**710, on either side of zero.
+MAX_BANDS = 2 * 710 * BANDS_PER_E_FOLD
 
 # ``monotonically_increasing_id`` keeps the partition above this many bits, and the row's index below.
 _ROW_BITS = 33
 
-# ``F.asc`` or ``F.desc``.
-Direction = Callable[[str], Column]
-
 
 def magnitude_band(value: Column) -> Column:
     """A band number that never decreases as ``value`` grows."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_E_FOLD)
 
 
-def _band_totals(rows: DataFrame, value: str, within: Sequence[str], direction: Direction) -> DataFrame:
+def _band_totals(rows: DataFrame, value: str, within: Sequence[str], descending: bool) -> DataFrame:
     """Per group and band: the weight ``earlier`` than the band and ``through`` it, and the group's ``total``."""
-    # These windows see one row per band, however many rows the group has.
-    in_order = Window.partitionBy(*within).orderBy(direction("band"))
-    all_bands = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bands = rows.groupBy(*within, magnitude_band(F.col(value)).alias("band")).agg(F.sum("weight").alias("weight"))
-    bands = bands.withColumns({"through": F.sum("weight").over(in_order), "total": F.sum("weight").over(all_bands)})
+    if within:
+        # These windows see one row per band, however many rows the group has.
+        in_order = Window.partitionBy(*within).orderBy(F.desc("band") if descending else "band")
+        all_bands = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        bands = bands.withColumns({"through": F.sum("weight").over(in_order), "total": F.sum("weight").over(all_bands)})
+    else:
+        found = sorted(collect_bounded(bands, MAX_BANDS, "magnitude bands"), reverse=descending)
+        through = list(accumulate(band.weight for band in found))
+        added_up = [{**band.asDict(), "through": upto, "total": through[-1]} for band, upto in zip(found, through)]
+        schema = bands.withColumns({"through": F.col("weight"), "total": F.col("weight")}).schema
+        bands = F.broadcast(local_frame(rows.sparkSession, schema, added_up))
     return bands.withColumn("earlier", F.col("through") - F.col("weight")).drop("weight")
 
 
-def _accumulate(
-    levels: DataFrame, bands: DataFrame, value: str, within: Sequence[str], direction: Direction
-) -> DataFrame:
+def _accumulate(levels: DataFrame, bands: DataFrame, value: str, within: Sequence[str], descending: bool) -> DataFrame:
     """Run the ``weight`` of ``levels`` up inside each of ``bands``, starting from what is earlier."""
-    inside_band = Window.partitionBy(*within, "band").orderBy(direction(value))
+    inside_band = Window.partitionBy(*within, "band").orderBy(F.desc(value) if descending else value)
     running = F.col("earlier") + F.sum("weight").over(inside_band.rowsBetween(Window.unboundedPreceding, 0))
     placed = levels.withColumn("band", magnitude_band(F.col(value))).join(bands, [*within, "band"])
     return placed.select(*within, value, "weight", running.alias("running"), "total")
@@ -58,10 +63,9 @@ def running_totals(
     ``running`` (of the rows up to and including it) and ``total`` (of the group). Ties are merged
     before any shuffle. Values and group keys must not be null. ``rows`` is read twice.
     """
-    direction = F.desc if descending else F.asc
     weighted = rows.withColumn("weight", weight)
     levels = weighted.groupBy(*within, value).agg(F.sum("weight").alias("weight"))
-    return _accumulate(levels, _band_totals(weighted, value, within, direction), value, within, direction)
+    return _accumulate(levels, _band_totals(weighted, value, within, descending), value, within, descending)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> tuple[DataFrame, int]:
@@ -86,7 +90,8 @@ def weighted_median(histogram: DataFrame, value: str, count: Column, within: Seq
     """
     middle, levels = F.col("total") / 2, histogram.withColumn("weight", count)
     # One band or value covers the middle, or two meet at it.
-    bands = _band_totals(levels, value, within, F.asc).where(middle.between(F.col("earlier"), F.col("through")))
-    central = _accumulate(levels, bands, value, within, F.asc)
+    bands = _band_totals(levels, value, within, descending=False)
+    bands = bands.where(middle.between(F.col("earlier"), F.col("through")))
+    central = _accumulate(levels, bands, value, within, descending=False)
     central = central.where(middle.between(F.col("running") - F.col("weight"), F.col("running")))
     return central.groupBy(*within).agg(F.avg(value).alias("median"))

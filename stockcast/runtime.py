@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stockcast.errors import StockcastError, TooManyValuesError
 
@@ -78,6 +81,11 @@ def collect_bounded(frame: DataFrame, bound: int, what: str) -> list[Row]:
     return rows
 
 
+def local_frame(spark: SparkSession, schema: StructType, rows: Sequence[Mapping] = ()) -> DataFrame:
+    """A few rows as part of the plan. Spark knows their number, and drops the joins and unions of none."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], workers: int = 8) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(workers) as pool:

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Demand series compress so well that a megabyte of them is seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Noting the call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -5,13 +5,14 @@ Objects are listed, hashed and copied by the executors, in chunks.
 
 from __future__ import annotations
 
+import csv
 import hashlib
 import io
+import itertools
 import shutil
 import uuid
 from collections.abc import Iterator
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,18 +26,28 @@ from stockcast.sources import filesystem
 # A folder, or a frame with ``object_key`` and ``body``.
 Bucket = str | DataFrame
 
+# How much of a file is read at once, and about how much one task reads.
 BLOCK_BYTES = 2 << 20
 TASK_BYTES = 128 << 20
 
-# Base names that no file can have, and what they land as.
+# Names that no file can have, and what they land as.
 _RESERVED_NAMES = {".": "%2E", "..": "%2E%2E"}
 
+# A task connects to each store once, not once per object.
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def _open_system(location: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, path = location.partition(":")
+    """The file system of a qualified location, and the location's path in it."""
+    scheme, _, rest = location.partition(":")
     if scheme == "file":
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
+        return fs.LocalFileSystem(), rest
+    authority, _, path = rest.removeprefix("//").partition("/")
+    store = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+    if store not in _connections:
+        _connections[store] = fs.FileSystem.from_uri(store)
+    system, root = _connections[store]
+    return system, f"{root.rstrip('/')}/{path}".rstrip("/")
 
 
 def _open_object(found: dict) -> BinaryIO:
@@ -83,7 +94,8 @@ def list_folder(spark: SparkSession, folder: str, under: str = "") -> DataFrame:
                 )
 
     is_folder = F.col("object_key").endswith("/")
-    folders, objects = spark.range(1).select(F.lit(under and f"{under.strip('/')}/").alias("object_key")), None
+    start = f"{under.strip('/')}/" if under else ""
+    folders, objects = spark.range(1).select(F.lit(start).alias("object_key")), None
     while not folders.isEmpty():
         level = materialize_sized(_spread(folders).mapInArrow(children, "object_key string, size_bytes long"))
         objects = level.where(~is_folder) if objects is None else objects.union(level.where(~is_folder))
@@ -131,7 +143,7 @@ def store_objects(objects: DataFrame, folder: str) -> None:
         system, root_path = _open_system(root)
         for batch in batches:
             for found in batch.to_pylist():
-                name = _RESERVED_NAMES.get(found["path"], found["path"])
+                name = "/".join(_RESERVED_NAMES.get(part, part) for part in found["path"].split("/"))
                 target = f"{root_path}/{name}"
                 if system.get_file_info(target).is_file:
                     if _sha256({"location": f"{root}/{name}"}) != _sha256(found):
@@ -144,8 +156,28 @@ def store_objects(objects: DataFrame, folder: str) -> None:
                 system.move(draft, target)
             yield batch.select(["path"])
 
-    content = "body" if "body" in objects.columns else "location"
-    objects.select("path", content).mapInArrow(store, "path string").write.format("noop").mode("append").save()
+    if "body" in objects.columns:
+        work = objects.select("path", "body")
+    else:
+        work = _spread(objects.select("path", "location"), _total_bytes(objects))
+    work.mapInArrow(store, "path string").write.format("noop").mode("append").save()
+
+
+def csv_heads(files: DataFrame) -> DataFrame:
+    """For each of the ``files`` of ``list_folder``, a ``body`` that ends with its header; the rest is not fetched."""
+
+    def head(location: str) -> str:
+        with io.TextIOWrapper(_open_object({"location": location}), "utf-8-sig", "replace", newline="") as text:
+            parsed, kept = itertools.tee(text)
+            records = csv.reader(parsed)
+            next(filter(None, records), None)
+            return "".join(itertools.islice(kept, records.line_num))
+
+    @F.arrow_udf("string")
+    def heads(locations: pa.Array) -> pa.Array:
+        return pa.array(map(head, locations.to_pylist()), pa.string())
+
+    return materialize(_spread(files).select("object_key", heads("location").alias("body")))
 
 
 def text_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from stockcast import schemas
 from stockcast.errors import HeaderError
 from stockcast.functions.headers import bind_header
+from stockcast.runtime import local_frame
 from stockcast.sources import filesystem
 
 # Spreadsheet CSV: quotes are doubled, padding is data, and a quoted cell may span lines.
@@ -55,8 +56,7 @@ def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
         raise FileNotFoundError(f"no export at {path}")
     reader, path = spark.read.options(**DIALECT, recursiveFileLookup=True), filesystem.literal(path)
     if spark.read.text(path, recursiveFileLookup=True).isEmpty():
-        empty = schemas.schema(schemas.ARRIVAL, **dict.fromkeys([*columns, MALFORMED], schemas.TEXT))
-        return spark.createDataFrame([], empty)
+        return local_frame(spark, schemas.schema(schemas.ARRIVAL, **dict.fromkeys([*columns, MALFORMED], schemas.TEXT)))
     header = reader.csv(path).first()
     positions = bind_header(header, required=columns)
 

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from stockcast import schemas
 from stockcast.errors import SchemaMismatchError
+from stockcast.runtime import local_frame
 from stockcast.sources import filesystem
 from stockcast.sources.filesystem import Writers
 
@@ -171,6 +172,6 @@ class Table:
         return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*map(filesystem.literal, paths))
-        # Marking an empty scan as empty lets Spark drop the joins and unions built on it.
-        return rows if paths else rows.where(F.lit(False))
+        if not paths:
+            return local_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(filesystem.literal, paths))

@@ -60,7 +60,7 @@ def deduplicate(export: DataFrame, target: str, interval: str | None = None) ->
     and a line is new if all its copies so far are from one batch.
     """
     table = Table.create(export.sparkSession, target, schemas.SALES)
-    checked = cleaning.check_rows(export, SALES_SHEET).dropna("all", subset=[*schemas.SALES.names, "reason"])
+    checked = cleaning.check_rows(export, SALES_SHEET)
     # Only rejected rows keep their origin, so that each of them reaches the quarantine.
     origin = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("file_name", "row_id")}
     # In a stream the current time is the batch's, and it is the same when the batch is replayed.
@@ -69,7 +69,8 @@ def deduplicate(export: DataFrame, target: str, interval: str | None = None) ->
     lines = lines.agg((F.min("batch") == F.max("batch")).alias("is_new"))
 
     def commit(first_seen: DataFrame, label: str) -> None:
-        table.append(cleaning.accepted(first_seen), label, {REJECTED: cleaning.quarantined(first_seen).write.parquet})
+        filled = cleaning.accepted(first_seen).dropna("all", subset=schemas.SALES.names)
+        table.append(filled, label, {REJECTED: cleaning.quarantined(first_seen).write.parquet})
 
     return feed(lines.where("is_new"), table, commit, interval)
 

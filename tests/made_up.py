@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stockcast import schemas
+from stockcast.runtime import local_frame
 
 MONDAY = dt.date(2023, 1, 2)
 EXPORT_DAY = dt.datetime(2023, 10, 2, 5)
 
+# The headers that the exported spreadsheets have.
 STOCK_HEADER = (
     "SKU ID,Vendor Name,Warehouse ID,Current Inventory Quantity, Cost per SKU , Total Value ,Units (Nos/Kg),"
     "Average Lead Time (days),Maximum Lead Time (days), Unit Price "
@@ -35,7 +37,7 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """Rows of one of the input tables; columns that a row leaves out are null."""
-    return spark.createDataFrame(arrow_table(name, rows), schemas.INPUT_TABLES[name])
+    return local_frame(spark, schemas.INPUT_TABLES[name], list(rows))
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> None:

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from stockcast import schemas
@@ -5,7 +6,8 @@ from stockcast.cli import main
 from stockcast.plans import classification_sql
 from stockcast.sources.database import Database
 from stockcast.sources.datasets import read_source
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows
+from tests.made_up import STOCK_HEADER, arrow_table, weekly_lines, write_files
 
 
 def test_classes_from_a_database_table(spark, small_dir, tmp_path):
@@ -17,6 +19,22 @@ def test_classes_from_a_database_table(spark, small_dir, tmp_path):
     assert_matches_sql(read_source(spark, str(tmp_path), schemas.ABC_XYZ), classification_sql.ABC_XYZ, small_dir)
 
 
+def test_a_later_count_is_merged_into_a_loaded_inventory(spark, tmp_path):
+    target = ["--target", str(tmp_path / "inventory")]
+    counts = {"load-inventory": "S1,,W1,5,,,,,,\nS2,,W1,6,,,,,,", "merge-inventory": "S1,,W1,7,,,,,,"}
+    for command, rows in counts.items():
+        source = write_files(tmp_path / command, {"count.csv": f"{STOCK_HEADER}\n{rows}"})
+        assert main([command, "--source", source, *target]) == 0
+    stock = read_source(spark, target[1], schemas.INVENTORY)
+    assert_rows(stock.select("sku_id", "current_inventory_quantity"), [("S1", 7.0), ("S2", 6.0)])
+
+
+def test_a_watched_folder_is_caught_up_with(spark, tmp_path):
+    pq.write_to_dataset(arrow_table("order_lines", weekly_lines("S1", [1, 1, 1, 9])), tmp_path / "in")
+    assert main(["watch", "--job", "spikes", "--source", str(tmp_path / "in"), "--target", str(tmp_path / "out")]) == 0
+    assert_rows(read_source(spark, str(tmp_path / "out"), schemas.schema(ratio=schemas.NUMBER)), [(9.0,)])
+
+
 def test_a_query_is_written_once(spark, small_dir, tmp_path, caplog):
     command = ["query", "--name", "weekday_profile", "--data", small_dir, "--output", str(tmp_path / "out")]
     assert (main(command), main(command)) == (0, 1)

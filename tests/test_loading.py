@@ -59,7 +59,8 @@ def test_wrong_headers_stop_a_load_before_it_writes(spark, tmp_path, files, mess
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
-    texts = ["", " a ", "#1", '"', 'a\\"b', "\\", "a,b", "a\nb", "a\r\nb", "a\rb", "\r", "\t", "a\0b", "NA", "null", None]
+    texts = ["", " a ", "#1", '"', 'a\\"b', "\\", "a,b"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\r", "\t", "a\0b", "NA", "null", None]
     rows = frame(spark, "sku_names", [{"sku_id": text, "sku_name": text} for text in texts])
     publish_csv(rows, str(tmp_path / "names.csv"))
     assert_rows(read_source(spark, str(tmp_path / "names.csv"), rows.schema), rows.collect())
