@@ -20,6 +20,7 @@ from stockcast import schemas
 from stockcast.errors import StockcastError
 from stockcast.functions.numbers import total
 from stockcast.jobs import archive, backtesting, database, forecasting, loading, refresh, reports
+from stockcast.jobs.exports import read_export
 from stockcast.models.trees import FORECAST_FOREST, ForestSettings
 from stockcast.operators.cleaning import SALES_SHEET, STOCK_SHEET
 from stockcast.operators.demand import GRAINS
@@ -27,7 +28,6 @@ from stockcast.operators.features import Target
 from stockcast.operators.splits import TRAIN_SHARE
 from stockcast.plans.catalog import ready_made_queries
 from stockcast.session import build_session
-from stockcast.sources.csv_files import read_export
 from stockcast.sources.database import Database
 from stockcast.sources.datasets import conform, read_source
 from stockcast.sources.filesystem import publishing

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast import schemas
+from stockcast.jobs.exports import read_export
 from stockcast.operators import changes, cleaning
 from stockcast.operators.cleaning import PLANNING_SHEET, SALES_SHEET, STOCK_SHEET, Sheet
 from stockcast.runtime import materialize
 from stockcast.sources import filesystem
-from stockcast.sources.csv_files import read_export, write_csv
+from stockcast.sources.csv_files import write_csv
 from stockcast.sources.table import Table
 
 log = logging.getLogger(__name__)

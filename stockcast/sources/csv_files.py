@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from stockcast import schemas
 from stockcast.errors import HeaderError
 from stockcast.functions.headers import bind_header
-from stockcast.runtime import local_frame
 from stockcast.sources import filesystem
 
 # Spreadsheet CSV: quotes are doubled, padding is data, and a quoted cell may span lines.
@@ -44,20 +43,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(filesystem.literal(path), schema=schema, inferSchema=schema is None, enforceSchema=False)
 
 
-def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_sheets(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read spreadsheet exports that share one header, as text cells under normalised names.
 
     Returns the arrival columns, ``columns`` and ``MALFORMED``; columns with blank or other headers
     are dropped. Unless the files carry them, the arrival columns are a file's path and modification time,
     and an id that grows through the file. A first pass checks that every file has the header.
-    Files of mixed layouts, or too long for one task, are read with ``operators.records`` instead.
     """
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(f"no export at {path}")
     reader, path = spark.read.options(**DIALECT, recursiveFileLookup=True), filesystem.literal(path)
-    if spark.read.text(path, recursiveFileLookup=True).isEmpty():
-        return local_frame(spark, schemas.schema(schemas.ARRIVAL, **dict.fromkeys([*columns, MALFORMED], schemas.TEXT)))
-    header = reader.csv(path).first()
+    header = reader.csv(path).first() or []
     positions = bind_header(header, required=columns)
 
     cells = [f"cell_{position}" for position in range(len(header))]

@@ -23,8 +23,10 @@ class LiveTable:
     def wait(self) -> Table:
         """Block until the queries end, and return the table. Without an interval they end when they have caught up."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            # Waiting in turns lets one query's failure show while another is still running.
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
         return self.table

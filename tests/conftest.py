@@ -18,7 +18,8 @@ def spark() -> Iterator[SparkSession]:
         # Keep several partitions on tiny data, so that mistakes at partition borders show.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

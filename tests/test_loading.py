@@ -7,7 +7,7 @@ import pytest
 
 from stockcast import schemas
 from stockcast.errors import HeaderError, SchemaMismatchError
-from stockcast.jobs import database, loading
+from stockcast.jobs import database, exports, loading
 from stockcast.operators.cleaning import SALES_SHEET
 from stockcast.sources.csv_files import publish_csv
 from stockcast.sources.datasets import read_source
@@ -16,6 +16,13 @@ from tests.comparison import assert_rows
 from tests.made_up import PLANNING_HEADER, SALES_HEADER, STOCK_HEADER, exported, frame, write_files
 
 
+@pytest.fixture(params=["whole files", "blocks"])
+def either_reader(request, monkeypatch):
+    if request.param == "blocks":
+        monkeypatch.setattr(exports, "LONG_FILE_BYTES", 1)
+
+
+@pytest.mark.usefixtures("either_reader")
 def test_a_stock_sheet_is_cleaned_into_table_and_csv(spark, tmp_path):
     lines = ["\ufeff" + STOCK_HEADER, 'S1,"Nuts, ""Co"" ",W1,7210, 20.13 ," 1,45,137.30 ",Kg,30,48, -  ', ",,,,,,,,,"]
     source = write_files(tmp_path / "in", {"count.csv": "\r\n".join([*lines, "S2,V,W1,5,1,5,Kg,6 weeks,48,2"])})
@@ -28,6 +35,7 @@ def test_a_stock_sheet_is_cleaned_into_table_and_csv(spark, tmp_path):
     assert rejected.reason == "bad_number: average_lead_time" and "6 weeks" in rejected.content
 
 
+@pytest.mark.usefixtures("either_reader")
 def test_sales_files_are_loaded_once_each(spark, tmp_path):
     header, target = f"{SALES_HEADER},,", str(tmp_path / "sales")
     first = f'{header}\nO1,5-Oct-23,S1,W1,NA,2,1.5,3.005,"a\nnote",\nO2,too,short\n,,,,,,,,,\n'
@@ -44,6 +52,19 @@ def test_sales_files_are_loaded_once_each(spark, tmp_path):
     assert_rows(loading.quarantine(table).select("reason", "content"), [("wrong_field_count", "O2,too,short")])
 
 
+def test_both_readers_know_a_file_by_the_same_name(spark, tmp_path, monkeypatch):
+    source = write_files(tmp_path / "in", {"mémo 1+1.csv": f"{SALES_HEADER}\nO1,,,,,,,\n"})
+    loading.load_sales(spark, source, str(tmp_path / "sales"))
+    monkeypatch.setattr(exports, "LONG_FILE_BYTES", 1)
+    assert loading.load_sales(spark, source, str(tmp_path / "sales")).read().count() == 1
+
+
+def test_an_export_of_empty_files_loads_nothing(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"a.csv": ""})
+    assert not loading.load_sales(spark, source, str(tmp_path / "sales")).commits()
+
+
+@pytest.mark.usefixtures("either_reader")
 @pytest.mark.parametrize(
     ("files", "message"),
     [

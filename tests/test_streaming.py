@@ -95,6 +95,19 @@ def test_lines_over_a_week_late_go_to_the_side_table(spark, tmp_path):
     assert_rows(Table.open(spark, f"{books.path}/late_lines").read().select("row_id", "delay_days"), [(2, 8)])
 
 
+def test_a_failure_of_the_side_table_stops_the_whole_job(spark, tmp_path, monkeypatch):
+    def fail(*arguments):
+        raise RuntimeError("no room")
+
+    monkeypatch.setattr(Table, "append", fail)
+    inbox = Inbox(spark, tmp_path / "inbox", "order_export")
+    inbox.drop([exported(1, day=8, order_date="2-Oct-23")])
+    live = sales.close_days(inbox.stream(), str(tmp_path / "books"), interval="100 milliseconds")
+    with pytest.raises(StreamingQueryException, match="no room"):
+        live.wait()
+    assert not any(query.isActive for query in live.queries)
+
+
 def test_equal_rejected_rows_all_reach_the_quarantine(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", "order_export")
     # The unreadable quantity is made up for this test.
