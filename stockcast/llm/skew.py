@@ -1,0 +1,26 @@
+"""Joining facts about keys back to rows, when one key may hold a large share of them."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot if it has more than one in this many rows. There are therefore fewer hot keys than this.
+HOT_KEYS = 4096
+
+
+def attach(rows: DataFrame, facts: DataFrame, key: str, row_count: str, spread: Column) -> DataFrame:
+    """Left-join ``facts``, which has one row per ``key`` and tells in ``row_count`` how many ``rows`` have it.
+
+    The facts of hot keys are broadcast. If the others are too many for that and Spark shuffles, the hot
+    rows, which need nothing more, are scattered by ``spread``. ``facts`` is read three times: materialize it.
+    """
+    values = [name for name in facts.columns if name != key]
+    hot = facts.where(F.col(row_count) * HOT_KEYS > facts.agg(F.sum(row_count)).scalar())
+    marked = rows.join(F.broadcast(hot.select(key, F.struct(*values).alias("_hot"))), key, "left")
+    routed = marked.withColumn("_route", F.when(F.isnull("_hot"), F.xxhash64(key)).otherwise(F.xxhash64(spread)))
+    others = facts.select(key, F.xxhash64(key).alias("_route"), F.struct(*values).alias("_other"))
+    found = F.coalesce("_hot", "_other")
+    return routed.join(others, [key, "_route"], "left").select(
+        *rows.columns, *[found[name].alias(name) for name in values]
+    )
