@@ -43,7 +43,7 @@ def merge_by_scanning(word: str, bounds: list[int], ranks: Ranks) -> list[str]:
         start, middle, end = bounds[pair : pair + 3]
         return ranks.get((word[start:middle], word[middle:end]), NO_MERGE)
 
-    pair_ranks = [rank(pair) for pair in range(len(bounds) - 2)]
+    pair_ranks = [ranks.get(parts, NO_MERGE) for parts in pairwise(word[start:end] for start, end in pairwise(bounds))]
     while (lowest := min(pair_ranks, default=NO_MERGE)) != NO_MERGE:
         pair = pair_ranks.index(lowest)
         del bounds[pair + 1], pair_ranks[pair]
@@ -101,20 +101,19 @@ class BytePairModel(WordEncoder):
             return bytes(_BYTE_OF[character] for character in token)
         return token.encode()
 
+    def encode_piece(self, symbols: str) -> list[int]:
+        word = symbols + self._word_end
+        merge = merge_by_scanning if len(symbols) <= SHORT_WORD else merge_by_heap
+        return [self._ids[token] for token in merge(word, [*range(len(symbols)), len(word)], self._ranks)]
+
     def encode_words(self, words: list[str]) -> Iterator[list[int]]:
         for word in words:
             yield [number for part in self._added_pattern.split(word) if part for number in self._encode_part(part)]
 
-    def _encode_part(self, part: str) -> Iterator[int]:
+    def _encode_part(self, part: str) -> list[int]:
         if part in self._added:
-            yield self._added[part]
-            return
-        normalizer, splitter = self.library.normalizer, self.library.pre_tokenizer
-        for symbols, _ in splitter.pre_tokenize_str(part if normalizer is None else normalizer.normalize_str(part)):
-            word = symbols + self._word_end
-            merge = merge_by_scanning if len(symbols) <= SHORT_WORD else merge_by_heap
-            for token in merge(word, [*range(len(symbols)), len(word)], self._ranks):
-                yield self._ids[token]
+            return [self._added[part]]
+        return [number for symbols in self.pieces(part) for number in self.encode_piece(symbols)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
         """Each row's text. A file without a decoder yields its tokens joined by spaces, as the library does."""

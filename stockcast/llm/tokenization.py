@@ -1,24 +1,28 @@
 """Running a public tokenizer inside tasks.
 
 No token reaches from a word into the white space after it. A text can therefore be cut there, and the pieces
-encoded on their own: long texts in bounded segments, and each distinct word only once.
+encoded on their own: long texts in bounded segments, and each distinct word only once. Most words are plain
+letters, which the library would normalise one by one and leave in one piece; those go straight to its model.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from stockcast.errors import StockcastError
-from stockcast.llm.texts import SPACE, Texts, is_white_space, offsets_of, sums
+from stockcast.llm.texts import SPACE, Texts, balanced_slices, is_white_space, offsets_of, sums
 
 T = TypeVar("T")
 
@@ -26,8 +30,8 @@ T = TypeVar("T")
 MAX_FILE_BYTES = 64 << 20
 SEGMENT_BYTES = 32 << 10
 # A worker forgets the words it knows when they take about this much memory.
-CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 160
+CACHE_BYTES = 192 << 20
+_CACHE_ENTRY_BYTES = 130
 # The library's results are far larger than the words, so it gets few at a time.
 _LIBRARY_BATCH_BYTES = 64 << 10
 
@@ -35,7 +39,17 @@ _LIBRARY_BATCH_BYTES = 64 << 10
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _WIDE_SPACE_BYTES = [int.from_bytes(chr(point).encode()) for point in _WIDE_SPACES]
 
-_PROBE = "One of the  two isn't 12 345.\n\nIn the end:\r\n\tcafé   (x) ;\n  done "
+# The Latin, Greek and Cyrillic letters, and the punctuation that is cut off after them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+_ENDINGS = '.,;:!?)"#$%&*'
+_IS_ENDING = np.isin(np.arange(256), list(_ENDINGS.encode()))
+_IS_LETTER = np.isin(np.arange(1 << 16), [int.from_bytes(letter.encode()) for letter in _LETTERS])
+
+# A tokenizer must encode these the same whole and word by word.
+_PROBES = [
+    "One of the  two isn't 12 345.\n\nIn the end:\r\n\tcafé   (x) ;\n  camelCase\nΟΔΟΣ ",
+    f"all {_LETTERS} " + " ".join(f"end{ending} end{ending * 3}s" for ending in _ENDINGS),
+]
 
 
 class TokenizerError(StockcastError):
@@ -77,6 +91,13 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return np.delete(cuts, unsure[np.isin(tails, _WIDE_SPACE_BYTES) | np.isin(tails & 0xFFFF, _WIDE_SPACE_BYTES)])
 
 
+def _ending_cuts(data: np.ndarray) -> np.ndarray:
+    """The positions, from the third byte on, of one of ``_ENDINGS`` that follows a letter."""
+    marks = np.flatnonzero(_IS_ENDING.take(data[2:])) + 2
+    last = data[marks - 1].astype(np.int64)
+    return marks[_IS_LETTER[np.where(last < 0x80, last, data[marks - 2].astype(np.int64) << 8 | last)]]
+
+
 def split_long(texts: Texts, segment_bytes: int = SEGMENT_BYTES) -> tuple[Texts, np.ndarray]:
     """Cut long texts before a safe space about every ``segment_bytes``. A stretch without one stays whole."""
     cuts: list[int] = []
@@ -102,19 +123,45 @@ class WordEncoder:
     """The ids that the tokenizers library gives whole texts, without added tokens, truncation or padding."""
 
     def __init__(self, definition: bytes) -> None:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_buffer(definition)
         self.library.no_truncation()
         self.library.no_padding()
         self.vocabulary_size = max(self.library.get_vocab().values()) + 1
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        if self.encode(Texts.of([_PROBE]))[0].tolist() != self.library.encode(_PROBE, add_special_tokens=False).ids:
-            raise TokenizerError("this tokenizer's ids change when a text is cut between words")
+        self._model = self.library.model
+
+        added = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        probes = [*_PROBES, *[f"a word{token} {token} s" for token in added]]
+        for letters in (_LETTERS, ""):
+            self._known: dict[str, bytes] = {}
+            self._known_bytes = 0
+            self._learn_plain_words(letters)
+            if self.encode(Texts.of(probes))[0].tolist() == [*chain(*WordEncoder.encode_words(self, probes))]:
+                return
+        raise TokenizerError("this tokenizer's ids change when a text is cut between words")
+
+    def _learn_plain_words(self, letters: str) -> None:
+        """Ask the library how it spells each letter inside a word, and each kind of white space before one."""
+        inside = {letter: found[0][1:-1] for letter in letters if len(found := self.pieces(f"a{letter}a")) == 1}
+        before = {space: found[0][:-1] for space in " \n" if len(found := self.pieces(f"{space}a")) == 1}
+        self._symbols = str.maketrans(inside | before)
+        self._plain = re.compile(f"(?:{'|'.join(before)})?[{''.join(inside)}]+") if inside else None
+
+    def pieces(self, text: str) -> list[str]:
+        """``text`` normalised and split by the library, in the symbols of its vocabulary."""
+        normalizer, splitter = self.library.normalizer, self.library.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
     def id_bytes(self, *extra_ids: int) -> int:
         """The bytes needed to store any id of the vocabulary or of ``extra_ids``."""
         return 2 if max([self.vocabulary_size - 1, *extra_ids]) < 1 << 16 else 4
 
+    def encode_piece(self, symbols: str) -> list[int]:
+        """The ids of one of ``pieces``."""
+        return [token.id for token in self._model.tokenize(symbols)]
+
     def encode_words(self, words: list[str]) -> Iterable[Sequence[int]]:
         """The ids of each word, which comes with the white space before it."""
         return (encoding.ids for encoding in self.library.encode_batch_fast(words, add_special_tokens=False))
@@ -137,15 +184,27 @@ class WordEncoder:
 
     def _by_word(self, batch: Texts) -> tuple[pa.LargeBinaryArray, np.ndarray, np.ndarray]:
         """The ids of the distinct words, every word's place among those, and each text's offset among the words."""
-        words, offsets = batch.cut(safe_cuts(batch.data))
+        cuts = safe_cuts(batch.data)
+        words, offsets = batch.cut(np.append(cuts, _ending_cuts(batch.data)) if self._plain else cuts)
         coded = words.strings().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        is_new = ids.is_null()
+        new_ids = self._learn(distinct[is_new.to_numpy(zero_copy_only=False)].tolist())
+        return pc.replace_with_mask(ids, is_new, new_ids), coded.indices.to_numpy(), offsets
+
+    def _learn(self, words: list[str]) -> pa.LargeBinaryArray:
+        """Encode words that are not known yet, and remember them."""
         if self._known_bytes > CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        known = self._known
-        for new in Texts.of([word for word in distinct if word not in known]).batches(_LIBRARY_BATCH_BYTES):
-            spelled = new.strings().to_pylist()
-            for word, ids in zip(spelled, self.encode_words(spelled)):
-                known[word] = array("I", ids).tobytes()
-                self._known_bytes += _CACHE_ENTRY_BYTES + len(word) + 4 * len(ids)
-        return pa.array([known[word] for word in distinct], pa.large_binary()), coded.indices.to_numpy(), offsets
+        known, others = self._known, []
+        for word in words:
+            if self._plain and self._plain.fullmatch(word):
+                known[word] = array("I", self.encode_piece(word.translate(self._symbols))).tobytes()
+            else:
+                others.append(word)
+        for rows in balanced_slices(np.array([*map(len, others)], np.int64), _LIBRARY_BATCH_BYTES):
+            known.update(zip(others[rows], [array("I", ids).tobytes() for ids in self.encode_words(others[rows])]))
+        learnt = pa.array([known[word] for word in words], pa.large_binary())
+        self._known_bytes += _CACHE_ENTRY_BYTES * len(words) + sum(map(len, words)) + learnt.nbytes
+        return learnt

@@ -23,10 +23,10 @@ CLASHING_NAMES = """
 """.split()
 
 _AWKWARD_PIECES = [
-    *["the", "The", "n't", "'s", "'ll", "12", "...", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|END", "</w>"],
+    *["the", "The", "n't", "'s", "'ll", "12", "...", ",", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|END", "</w>"],
     *[" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x00", "\x1c", "\x85", "\xa0"],
     *["\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{COMBINING ACUTE ACCENT}", "\N{ZERO WIDTH SPACE}"],
-    *["é", "ΟΔΟΣ", "İ", "ß", "日本語", "\N{GRINNING FACE}"],
+    *["é", "ΟΔΟΣ", "İ", "ß", "×", "Жук", "日本語", "\N{GRINNING FACE}"],
 ]
 awkward_texts = st.lists(st.sampled_from(_AWKWARD_PIECES) | st.text(max_size=3), max_size=25).map("".join)
 

@@ -27,6 +27,19 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoder, either_path, libr
     assert encoder.count(Texts.of(texts)).tolist() == [len(each) for each in expected]
 
 
+@settings(deadline=None, max_examples=300)
+@given(text=st.text(st.characters(max_codepoint=0x52F) | st.sampled_from(" \n.,!*'aZ")))
+def test_plain_words_and_their_neighbours_are_encoded_as_by_the_library(encoder, either_path, library_ids, text):
+    assert encoder.encode(Texts.of([text]))[0].tolist() == library_ids(either_path, text)
+
+
+def test_a_tokenizer_that_splits_inside_plain_words_gets_them_whole(word_path):
+    definition = json.loads(Path(word_path).read_bytes())
+    definition["added_tokens"].append({**definition["added_tokens"][0], "id": 49408, "content": "ngwo"})
+    encoder = WordEncoder(json.dumps(definition).encode())
+    assert encoder.encode(Texts.of(["one longword."]))[0].tolist() == encoder.library.encode("one longword.").ids
+
+
 def test_a_full_cache_changes_no_result(encoder, either_path, library_ids, monkeypatch):
     monkeypatch.setattr(tokenization, "CACHE_BYTES", 1)
     for seed in range(3):
