@@ -6,14 +6,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.llm.columns import Batches, map_batches, text_of
 from stockcast.llm.texts import Texts, offsets_of, owners, ranges
-from stockcast.llm.token_counts import token_count
 from stockcast.llm.tokenization import WordEncoder, append_id, pack_ids, shared_tokenizer
-from stockcast.runtime import collect_bounded
+from stockcast.runtime import collect_bounded, materialize_sized
 
 
 def optimal_buckets(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
@@ -36,41 +35,20 @@ def optimal_buckets(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np
     return lengths[chosen[::-1]]
 
 
-def _length_histogram(documents: DataFrame, tokens: Column, max_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct lengths of all sequences in ascending order, and how many have each."""
-    rest = F.col("tokens") % max_length
-    full = F.struct(F.lit(max_length).alias("length"), F.floor(F.col("tokens") / max_length).alias("count"))
-    last = F.struct(rest.alias("length"), (rest > 0).cast("long").alias("count"))
-    sequences = documents.select(tokens.alias("tokens")).select(F.inline(F.array(full, last))).where("count > 0")
-    histogram = collect_bounded(sequences.groupBy("length").sum("count"), max_length, "sequence lengths")
-    lengths, counts = np.array(sorted(histogram) or [(max_length, 0)], np.int64).T
-    return lengths, counts
-
-
-def _sequences(
-    documents: DataFrame, encoder: Callable[[], WordEncoder], limits: np.ndarray, end_id: int, id_bytes: int
-) -> DataFrame:
-    """Each document's ids, cut into sequences that fit the last of ``limits``, each with its ``bucket``."""
-    longest = limits[-1]
+def _sequences(documents: DataFrame, encoder: Callable[[], WordEncoder], max_length: int, end_id: int) -> DataFrame:
+    """Each document's ids, cut into sequences of ``max_length`` and a rest."""
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             ids, offsets = append_id(*encoder().encode(Texts.of(batch["text"])), end_id)
-            pieces = -(-np.diff(offsets) // longest)
-            rows, starts = owners(offsets_of(pieces)), ranges(np.zeros_like(pieces), pieces) * longest
+            pieces = -(-np.diff(offsets) // max_length)
+            rows, starts = owners(offsets_of(pieces)), ranges(np.zeros_like(pieces), pieces) * max_length
             bounds = np.append(offsets[rows] + starts, len(ids))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "start": starts,
-                    "length": np.diff(bounds),
-                    "bucket": np.searchsorted(limits, np.diff(bounds)).astype(np.int32),
-                    "ids": pack_ids(ids, bounds, id_bytes),
-                }
-            )
+            places = {"doc_id": batch["doc_id"].take(rows), "start": starts, "length": np.diff(bounds)}
+            yield pa.record_batch({**places, "ids": pack_ids(ids, bounds, encoder().id_bytes(end_id))})
 
     texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    return map_batches(texts, cut, "doc_id long, start long, length long, bucket int, ids binary")
+    return map_batches(texts, cut, "doc_id long, start long, length long, ids binary")
 
 
 def pack_batches(
@@ -88,7 +66,7 @@ def pack_batches(
     It has ``padded_length``, ``n_tokens``, ``n_padding``, and per sequence ``doc_ids``, ``starts`` (in the
     document), ``lengths`` and ``token_ids`` (little-endian, ``id_bytes`` each).
 
-    The texts are read twice, first for the histogram of all lengths; the ids are shuffled once. Each bucket is
+    The ids are stored while the histogram of all lengths picks the buckets, and then shuffled once. Each bucket is
     dealt by hash into lanes of about ``batches_per_lane`` batches, so a common length is spread over many tasks.
     Only a lane's last batch can be short, and the result does not depend on how the input is partitioned.
 
@@ -98,25 +76,26 @@ def pack_batches(
     """
     if not 0 < max_length <= token_budget or min(buckets, batches_per_lane) < 1:
         raise ValueError("max_length must be from 1 to token_budget, and buckets and batches_per_lane at least 1")
-    spark = documents.sparkSession
-    lengths, counts = _length_histogram(documents, token_count(spark, F.col("text"), tokenizer_path) + 1, max_length)
+    encoder = shared_tokenizer(documents.sparkSession, tokenizer_path, WordEncoder)
+    sequences = materialize_sized(_sequences(documents, encoder, max_length, end_id))
+    histogram = collect_bounded(sequences.groupBy("length").count(), max_length, "sequence lengths")
+    lengths, counts = np.array(sorted(histogram) or [(max_length, 0)], np.int64).T
+
     limits = optimal_buckets(lengths, counts, buckets)
     capacities = token_budget // limits
     members = np.bincount(np.searchsorted(limits, lengths), counts)
     lanes = np.maximum(np.ceil(members / (capacities * batches_per_lane)), 1).astype(np.int64)
     padded_length, capacity, lane_count = (F.lit(values)[F.col("bucket")] for values in (limits, capacities, lanes))
 
-    encoder = shared_tokenizer(spark, tokenizer_path, WordEncoder)
-    id_bytes = encoder().id_bytes(end_id)
-    drawn = _sequences(documents, encoder, limits, end_id, id_bytes).withColumn(
-        "draw", F.xxhash64("doc_id", "start", "ids")
-    )
+    bucket = F.size(F.filter(F.lit(limits), lambda limit: limit < F.col("length")))
+    drawn = sequences.withColumns({"bucket": bucket, "draw": F.xxhash64("doc_id", "start", "ids")})
     dealt = drawn.withColumn("lane", F.pmod("draw", lane_count))
     placed = dealt.withColumn("place", F.row_number().over(Window.partitionBy("bucket", "lane").orderBy("draw")) - 1)
     batches = placed.groupBy("bucket", "lane", F.floor(F.col("place") / capacity).alias("batch")).agg(
         F.sum("length").alias("n_tokens"),
         F.sort_array(F.collect_list(F.struct("place", "doc_id", "start", "length", "ids"))).alias("rows"),
     )
+    id_bytes = encoder().id_bytes(end_id)
     width, padding = (padded_length * id_bytes).cast("int"), F.lit(end_id.to_bytes(id_bytes, "little"))
     return batches.select(
         *["bucket", "lane", "batch"],
