@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockcast.functions.numbers import round_half_even
 from stockcast.operators.demand import Grain
 from stockcast.operators.features import LABEL
 from stockcast.runtime import collect_bounded
@@ -16,8 +16,18 @@ from stockcast.schemas import PAIR
 
 # Every warehouse is a column of the matrix. More than this many points to a broken key column.
 MAX_WAREHOUSES = 5000
-# The number of values that the trees tell apart in one feature.
-LEVELS = 64
+# The binary digits of a quantity that a fit tells apart: four bins from each power of two to the next.
+BIN_DIGITS = 3
+
+
+def binned(value: Column) -> Column:
+    """``value`` rounded to ``BIN_DIGITS`` significant binary digits, and below 1 to quarters. The sign stays.
+
+    MLlib splits between bins, and left to itself bins by quantiles. That puts all best-sellers into one bin,
+    although they carry most of the squared error. These bins are fixed, so no row changes another's.
+    """
+    step = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(F.abs(value), F.lit(1.0)))) - (BIN_DIGITS - 1))
+    return round_half_even(value / step) * step
 
 
 @dataclass(frozen=True)
@@ -26,25 +36,13 @@ class FeatureLayout:
 
     period: tuple[str, ...]
     history: tuple[str, ...]
-    # The largest training value of each history column.
-    ceilings: tuple[float, ...]
     warehouses: tuple[str, ...]
     training_rows: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, grain: Grain) -> FeatureLayout:
-        history = grain.history_columns
-        extremes = rows.groupBy("warehouse_id").agg(
-            F.count("*").alias("rows"), *[F.max(name).alias(name) for name in history]
-        )
-        sites = collect_bounded(extremes, MAX_WAREHOUSES, "distinct warehouse ids")
-        return cls(
-            period=grain.period,
-            history=tuple(history),
-            ceilings=tuple(max([1.0, *(site[name] for site in sites)]) for name in history),
-            warehouses=tuple(sorted(site.warehouse_id for site in sites)),
-            training_rows=sum(site.rows for site in sites),
-        )
+    def fit(cls, rows: DataFrame, grain: Grain, max_warehouses: int = MAX_WAREHOUSES) -> FeatureLayout:
+        sites = dict(collect_bounded(rows.groupBy("warehouse_id").count(), max_warehouses, "distinct warehouse ids"))
+        return cls(grain.period, tuple(grain.history_columns), tuple(sorted(sites)), sum(sites.values()))
 
     @classmethod
     def from_json(cls, text: str) -> FeatureLayout:
@@ -63,25 +61,14 @@ class FeatureLayout:
         """One 0/1 column per known warehouse. An unknown warehouse has 0 in all."""
         return {f"warehouse_id_{code}": (F.col("warehouse_id") == code).cast("double") for code in self.warehouses}
 
-    def levels(self) -> dict[str, Column]:
-        """The period, and each quantity as one of ``LEVELS`` steps of equal ratio up to its ceiling.
-
-        Left to itself, MLlib bins by quantiles. That puts all best-sellers into one bin, although
-        they carry most of the squared error.
-        """
-        steps = {}
-        for name, ceiling in zip(self.history, self.ceilings):
-            share = F.log1p(F.greatest(name, F.lit(0.0))) / math.log1p(ceiling)
-            steps[name] = F.ceil(F.least(share, F.lit(1.0)) * (LEVELS - 1)).cast("int")
-        return {**{name: F.col(name) for name in self.period}, **steps}
-
     def values(self) -> Column:
         """The features as an array of their exact values."""
         return F.array(*self.period, *self.history, *self.indicators().values()).cast("array<double>")
 
-    def tree_inputs(self) -> Column:
-        """The features as an array of ``levels`` and indicators."""
-        return F.array(*self.levels().values(), *self.indicators().values()).cast("array<double>")
+    def binned_values(self) -> Column:
+        """``values`` with the quantities ``binned``. They keep their units, so the fitted trees score exact values."""
+        history = [binned(F.col(name)) for name in self.history]
+        return F.array(*self.period, *history, *self.indicators().values()).cast("array<double>")
 
 
 def feature_matrix(rows: DataFrame, layout: FeatureLayout) -> DataFrame:

@@ -59,7 +59,9 @@ def _extrapolate(points: list[np.ndarray], corrections: list[np.ndarray]) -> np.
     return steps[-1] - np.clip(mix @ np.diff(steps, axis=0), -2, 2)
 
 
-def fit_factors(demand: DataFrame, tolerance: float = 1e-6, max_passes: int = 200) -> Factors:
+def fit_factors(
+    demand: DataFrame, tolerance: float = 1e-6, max_passes: int = 200, max_warehouses: int = MAX_WAREHOUSES
+) -> Factors:
     """Find the factors that reproduce the total of every SKU, warehouse and calendar month.
 
     This is iterative proportional fitting on monthly ``demand`` rows of positive quantity, which are
@@ -68,7 +70,7 @@ def fit_factors(demand: DataFrame, tolerance: float = 1e-6, max_passes: int = 20
     """
     spark = demand.sparkSession
     totals = demand.groupBy("warehouse_id", "month").agg(F.sum("order_quantity"))
-    totals = collect_bounded(totals, MAX_WAREHOUSES * MONTHS, "combinations of warehouse and month")
+    totals = collect_bounded(totals, max_warehouses * MONTHS, "combinations of warehouse and month")
     warehouses = sorted({code for code, _, _ in totals})
     actual = np.zeros((len(warehouses), MONTHS))
     for code, month, quantity in totals:

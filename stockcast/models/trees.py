@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -14,22 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.errors import NotEnoughDataError
-from stockcast.models.encoding import LEVELS, FeatureLayout
+from stockcast.models.encoding import MAX_WAREHOUSES, FeatureLayout
 from stockcast.operators.demand import Grain
 from stockcast.operators.features import LABEL
 from stockcast.runtime import materialize, run_concurrently
+from stockcast.schemas import PAIR
 from stockcast.sources import filesystem
 
 SEED = 42
 PREDICTION = "predicted_quantity"
 LAYOUT_FILE = "layout.json"
+# Room for the bins of all quantities between minus and plus a billion. Only those that occur cost anything.
+MAX_BINS = 256
 
-# A forest is grown as several groves of this many trees. Their trees are independent either way, but
-# MLlib ships every unfinished tree to every task at every level, which makes one big fit several times slower.
-GROVE_TREES = 25
+# A forest is grown as several groves of this many trees, or half as many beyond this depth. Their trees are independent
+# either way, but MLlib ships every unfinished tree to every task at every level, which makes one big fit far slower.
+GROVE_TREES = 50
+DEEP_TREES = 7
 
 # Each partition emits histograms for every open node, so small partitions cost more than they save.
-SMALLEST_PARTITION_ROWS = 10_000
+SMALLEST_PARTITION_ROWS = 25_000
 LARGEST_PARTITION_ROWS = 4_000_000
 
 
@@ -37,7 +42,7 @@ LARGEST_PARTITION_ROWS = 4_000_000
 class ForestSettings:
     """A random forest that considers all features at every split.
 
-    MLlib has no minimum of rows to split, so ``min_split`` counts only in ``tuning.search``.
+    MLlib has no minimum of rows to split, so ``min_split`` is recorded but changes nothing.
     """
 
     trees: int = 250
@@ -49,17 +54,21 @@ class ForestSettings:
         if self.trees < 1:
             raise ValueError(f"a forest needs at least one tree, not {self.trees}")
 
-    def estimators(self, rows: int, seed: int) -> list[RandomForestRegressor]:
+    @property
+    def grove_trees(self) -> int:
+        return GROVE_TREES // 2 if self.max_depth > DEEP_TREES else GROVE_TREES
+
+    def estimators(self, seed: int) -> list[RandomForestRegressor]:
         return [
             RandomForestRegressor(
-                numTrees=min(GROVE_TREES, self.trees - first),
+                numTrees=min(self.grove_trees, self.trees - first),
                 maxDepth=self.max_depth,
-                minWeightFractionPerNode=min((self.min_leaf - 0.5) / rows, 0.499),
+                minInstancesPerNode=self.min_leaf,
                 featureSubsetStrategy="all",
                 # MLlib adds the partition number to the seed, so neighbouring seeds would share draws.
                 seed=seed + (first << 32),
             )
-            for first in range(0, self.trees, GROVE_TREES)
+            for first in range(0, self.trees, self.grove_trees)
         ]
 
 
@@ -74,7 +83,7 @@ class BoostingSettings:
     feature_share: float = 1.0
     min_gain: float = 1.0
 
-    def estimators(self, rows: int, seed: int) -> list[GBTRegressor]:
+    def estimators(self, seed: int) -> list[GBTRegressor]:
         return [
             GBTRegressor(
                 lossType="squared",
@@ -132,11 +141,17 @@ class DemandModel:
 
     def predict(self, rows: DataFrame, output: str = PREDICTION) -> DataFrame:
         """Add the column ``output`` to rows that have the model's features."""
-        scored = rows.withColumn("features", array_to_vector(self.layout.tree_inputs()))
+        return self.predict_in_stages(rows, {output: self.trees})
+
+    def predict_in_stages(self, rows: DataFrame, outputs: Mapping[str, int]) -> DataFrame:
+        """Add a column for each of ``outputs``: the prediction of its number of first trees, in whole groves."""
+        scored = rows.withColumn("features", array_to_vector(self.layout.values()))
         for ensemble in self.ensembles:
             scored = ensemble.transform(scored)
-        votes = [F.col(ensemble.getPredictionCol()) * ensemble.getNumTrees for ensemble in self.ensembles]
-        return scored.select(*rows.columns, (sum(votes) / self.trees).alias(output))
+        sizes = [ensemble.getNumTrees for ensemble in self.ensembles]
+        votes = [F.col(ensemble.getPredictionCol()) * size for ensemble, size in zip(self.ensembles, sizes)]
+        totals = dict(zip(accumulate(sizes), accumulate(votes)))
+        return scored.select(*rows.columns, *[(totals[trees] / trees).alias(name) for name, trees in outputs.items()])
 
     @property
     def trees(self) -> int:
@@ -150,32 +165,52 @@ class DemandModel:
         return {**dict(zip(numeric, shares.tolist())), "warehouse_id": float(np.sum(shares[len(numeric) :]))}
 
 
-def fit_model(rows: DataFrame, grain: Grain, settings: Settings, label: str = LABEL, seed: int = SEED) -> DemandModel:
-    """Fit one model to all ``rows`` of a training table. They are read twice: materialize them.
+@dataclass(frozen=True)
+class TrainingSet:
+    """Every row of a training table as a labelled vector, stored once for any number of fits."""
 
-    Rows that the trees cannot tell apart become one weighted row first. That changes no split gain
-    and no leaf mean, and it removes most of a sparse series.
-    """
-    layout = FeatureLayout.fit(rows, grain)
-    size = layout.training_rows
-    if not size:
-        raise NotEnoughDataError("no training row is left")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimators = settings.estimators(size, seed)
-    worthwhile = min(cores, size // (SMALLEST_PARTITION_ROWS * len(estimators)))
-    partitions = max(2, worthwhile, math.ceil(size / LARGEST_PARTITION_ROWS))
-
-    merged = rows.groupBy(layout.tree_inputs().alias("inputs")).agg(
-        F.avg(label).alias("label"), F.count("*").alias("weight")
-    )
-    # A fixed row order makes the seeded sampling repeatable.
-    ordered = merged.repartition(partitions, "inputs").sortWithinPartitions("inputs")
-    points = materialize(ordered.select(array_to_vector("inputs").alias("features"), "label", "weight"))
-
-    fits = [
-        partial(estimator.setParams(weightCol="weight", maxBins=LEVELS, predictionCol=f"vote_{index}").fit, points)
-        for index, estimator in enumerate(estimators)
-    ]
-    # Enough fits at once to keep the cores busy while others wait between their levels.
-    side_by_side = math.ceil(2.5 * cores / partitions)
-    return DemandModel(layout, run_concurrently(rows.sparkSession, fits, side_by_side))
+    layout: FeatureLayout
+    points: DataFrame
+    partitions: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, grain: Grain, label: str = LABEL, max_warehouses: int = MAX_WAREHOUSES) -> TrainingSet:
+        """``rows`` are read twice: materialize them.
+
+        MLlib draws its samples partition by partition. Their number and order therefore follow from the rows
+        alone, and a seed gives the same model on a cluster of any size.
+        """
+        layout = FeatureLayout.fit(rows, grain, max_warehouses)
+        size = layout.training_rows
+        if not size:
+            raise NotEnoughDataError("no training row is left")
+        partitions = math.ceil(max(2, math.sqrt(size / SMALLEST_PARTITION_ROWS), size / LARGEST_PARTITION_ROWS))
+        key = [*PAIR, *grain.period]
+        ordered = rows.repartition(partitions, *key).sortWithinPartitions(*key, *layout.history, label)
+        points = ordered.select(array_to_vector(layout.binned_values()).alias("features"), F.col(label).alias("label"))
+        return cls(layout, materialize(points), partitions)
+
+    @property
+    def fits_at_once(self) -> int:
+        """Enough to keep the cores busy while other fits wait between their levels."""
+        return math.ceil(2.5 * self.points.sparkSession.sparkContext.defaultParallelism / self.partitions)
+
+    def fit(self, settings: Settings, seed: int = SEED, groves_at_once: int | None = None) -> DemandModel:
+        fits = [
+            partial(estimator.setParams(maxBins=MAX_BINS, predictionCol=f"vote_{index}").fit, self.points)
+            for index, estimator in enumerate(settings.estimators(seed))
+        ]
+        workers = groves_at_once or self.fits_at_once
+        return DemandModel(self.layout, run_concurrently(self.points.sparkSession, fits, workers))
+
+
+def fit_model(
+    rows: DataFrame,
+    grain: Grain,
+    settings: Settings,
+    label: str = LABEL,
+    seed: int = SEED,
+    max_warehouses: int = MAX_WAREHOUSES,
+) -> DemandModel:
+    """Fit one model to all ``rows`` of a training table. They are read twice: materialize them."""
+    return TrainingSet.of(rows, grain, label, max_warehouses).fit(settings, seed)

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 
 from stockcast.errors import NotEnoughDataError, TooManyValuesError
 from stockcast.jobs import backtesting
-from stockcast.models import encoding, evaluation, tuning
+from stockcast.models import evaluation, tuning
+from stockcast.models.encoding import binned
 from stockcast.models.metrics import error_metrics
-from stockcast.models.trees import PREDICTION, BoostingSettings, DemandModel, ForestSettings, fit_model
+from stockcast.models.trees import PREDICTION, BoostingSettings, DemandModel, ForestSettings, TrainingSet, fit_model
 from stockcast.operators.demand import MONTHLY
 from stockcast.operators.features import LABEL
+from stockcast.operators.splits import split_in_time
 from stockcast.sources.datasets import load
 from tests.comparison import assert_rows
 from tests.made_up import frame, weekly_lines
 
-SMALL_FOREST = ForestSettings(trees=30, max_depth=4)
+SMALL_FOREST = ForestSettings(trees=60, max_depth=4)
 SMALL_BOOSTER = BoostingSettings(rounds=4, max_depth=3, learning_rate=0.2)
 
 
@@ -48,17 +50,41 @@ def test_a_saved_model_predicts_the_same_also_for_a_new_warehouse(spark, holdout
     assert_rows(loaded.predict(rows).dropna(subset=PREDICTION), forest.predict(rows).collect())
 
 
-def test_merged_rows_keep_their_weight(spark):
-    rows = [("W1", 2023, 1, 1.0, 1.0, 1.0, 1.0, 0.0)] * 9 + [("W1", 2023, 2, 1.0, 1.0, 1.0, 1.0, 10.0)]
-    table = spark.createDataFrame(rows, ["warehouse_id", *MONTHLY.period, *MONTHLY.history_columns, LABEL])
-    stump = fit_model(table, MONTHLY, BoostingSettings(rounds=1, max_depth=0))
-    assert_rows(stump.predict(table).select(PREDICTION).distinct(), [(1.0,)])
+def made_up_features(spark, size, label):
+    """A monthly training table whose ``lag_1`` runs from -50 to 49."""
+    features = ["concat('S', id) AS sku_id", "'W1' AS warehouse_id", "2023 AS year", "int(id % 12 + 1) AS month"]
+    history = [f"double(id % 100 - 50) * {int(name == 'lag_1')} AS {name}" for name in MONTHLY.history_columns]
+    return spark.range(size).selectExpr(*features, *history).withColumn(LABEL, F.expr(label).cast("double"))
 
 
-def test_a_broken_warehouse_column_is_refused(holdout, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_WAREHOUSES", 3)
+def test_rows_that_look_alike_each_reach_the_fit(spark):
+    assert TrainingSet.of(made_up_features(spark, 5000, "1"), MONTHLY).points.count() == 5000
+
+
+def test_bins_keep_the_sign_and_the_units(spark):
+    values = {0.0: 0.0, 0.3: 0.25, -0.3: -0.25, 7.0: 7.0, 100.0: 96.0, -1000.0: -1024.0, 1e11: 1.5 * 2**36}
+    assert list(spark.range(1).select(*[binned(F.lit(value)) for value in values]).first()) == list(values.values())
+
+
+def test_returns_reach_the_model(spark):
+    rows = made_up_features(spark, 1000, "10 * sign(lag_1)")
+    model = fit_model(rows, MONTHLY, ForestSettings(trees=3, max_depth=2))
+    assert_rows(model.predict(rows).select(LABEL, PREDICTION).distinct(), [(-10.0, -10.0), (0.0, 0.0), (10.0, 10.0)])
+
+
+def mse_of(model, rows):
+    return model.predict(rows).agg(error_metrics(F.col(LABEL), F.col(PREDICTION))["mse"]).first()[0]
+
+
+def test_one_extreme_feature_value_does_not_spoil_the_other_series(holdout):
+    extreme = holdout.train.where("position = 1").withColumns(dict.fromkeys(MONTHLY.history_columns, F.lit(1e11)))
+    plain, spoiled = (fit_model(rows, MONTHLY, SMALL_BOOSTER) for rows in (holdout.train, holdout.train.union(extreme)))
+    assert mse_of(spoiled, holdout.test) < 1.1 * mse_of(plain, holdout.test)
+
+
+def test_a_broken_warehouse_column_is_refused(holdout):
     with pytest.raises(TooManyValuesError, match="warehouse"):
-        fit_model(holdout.train, MONTHLY, SMALL_FOREST)
+        fit_model(holdout.train, MONTHLY, SMALL_FOREST, max_warehouses=3)
 
 
 @pytest.mark.parametrize(("prediction", "r2"), [(5.0, 1.0), (4.0, 0.0)])
@@ -70,35 +96,24 @@ def fold_errors(ranking):
     return np.array([row.fold_mse for row in ranking.orderBy("draw").collect()])
 
 
-def test_the_search_scores_a_booster_as_mllib_does(holdout):
-    assert fold_errors(tuning.search(holdout, [SMALL_BOOSTER])) == pytest.approx(
-        fold_errors(tuning.cross_validate(holdout, [SMALL_BOOSTER])), rel=0.02
-    )
+def direct_fold_errors(holdout, settings):
+    folds = [F.col("fold") == fold for fold in range(holdout.folds)]
+    train = holdout.train
+    return [mse_of(fit_model(train.where(~fold), MONTHLY, settings), train.where(fold)) for fold in folds]
 
 
-def test_the_search_scores_a_forest_as_mllib_does_up_to_sampling(holdout):
-    candidates = [ForestSettings(trees=100, max_depth=3, min_split=2)]
-    assert fold_errors(tuning.search(holdout, candidates)) == pytest.approx(
-        fold_errors(tuning.cross_validate(holdout, candidates)), rel=0.15
-    )
+def test_a_search_over_many_rows_gets_the_errors_of_direct_fits(spark):
+    large = split_in_time(made_up_features(spark, 160_000, "lag_1 * month + pmod(xxhash64(sku_id), 50)"), MONTHLY)
+    booster = BoostingSettings(rounds=2, max_depth=3, row_share=0.8)
+    assert large.train_rows > 100_000
+    assert fold_errors(tuning.search(large, [booster]))[0] == pytest.approx(direct_fold_errors(large, booster))
 
 
 def test_a_forest_scores_the_same_alone_as_inside_a_larger_one(holdout):
-    small, large = ForestSettings(5, 3, min_split=200), ForestSettings(9, 6, min_split=2)
-    together = fold_errors(tuning.search(holdout, [small, large, ForestSettings(5, 3, min_split=2)]))
-    assert together[0] == pytest.approx(fold_errors(tuning.search(holdout, [small]))[0])
-    assert together[0].mean() > together[2].mean()
-
-
-def test_blocks_score_every_row_once(holdout):
-    rows = holdout.train.toPandas()
-    errors = np.zeros(3)
-    for _, block in rows.groupby(rows.position % 4):
-        for fold, held_out in block.groupby("fold")[LABEL]:
-            errors[int(fold)] += ((held_out - block[block.fold != fold][LABEL].mean()) ** 2).sum()
-    mean_only = [BoostingSettings(rounds=1, min_gain=np.inf)]
-    found = fold_errors(tuning.search(holdout, mean_only, block_rows=holdout.train_rows // 4 + 1))
-    assert found[0] == pytest.approx(errors / rows.groupby("fold").size().to_numpy())
+    small, large = ForestSettings(50, 2), ForestSettings(100, 2, min_split=8)
+    together = fold_errors(tuning.search(holdout, [small, large]))
+    assert together[0] == pytest.approx(direct_fold_errors(holdout, small))
+    assert together[0] != pytest.approx(together[1])
 
 
 def test_candidate_lists():
