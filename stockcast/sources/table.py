@@ -10,6 +10,9 @@ renamed to a numbered subfolder, together with whatever belongs to it, such as i
 
 A change with a label is applied once, however often a job is restarted. One job writes to a table
 at a time, and nothing that was committed is ever deleted.
+
+A table that is changed series by series keeps its rows in hash buckets, as ``rows/_bucket=N/``. A change then
+reads, writes and compacts only the buckets of its own series.
 """
 
 from __future__ import annotations
@@ -17,11 +20,11 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,11 +35,11 @@ from stockcast.sources import filesystem
 from stockcast.sources.filesystem import Writers
 
 SCHEMA_FILE = "schema.json"
-# Upserts are resolved when reading; after this many, the table is rewritten to keep reads cheap.
+# Upserts are resolved when reading; after this many, a bucket is rewritten to keep reads cheap.
 UPSERTS_BEFORE_REWRITE = 32
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
-_COMMIT_FOLDER = re.compile(rf"([0-9]{{10}})-(append|replace|upsert)-({_LABEL.pattern})")
+_COMMIT_FOLDER = re.compile(rf"([0-9]{{10}})-(append|replace|upsert|compact)-({_LABEL.pattern})")
 
 
 class Commit(NamedTuple):
@@ -50,23 +53,35 @@ class Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A typed table. ``keys`` are the columns that ``upsert`` matches on."""
+    """A typed table. ``keys`` are the columns that ``upsert`` matches on, and ``series`` those that pick a bucket."""
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: tuple[str, ...] = ()
+    series: tuple[str, ...] = ()
+    buckets: int = 1
+    # The buckets in each commit. Commits never change, so each is listed once.
+    _listed: dict[Commit, frozenset[int]] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()) -> Table:
-        """Create the table if it is absent; refuse an existing one that was declared otherwise."""
+    def create(
+        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = (), series: Sequence[str] = ()
+    ) -> Table:
+        """Create the table if it is absent; refuse an existing one that was declared otherwise.
+
+        With ``series``, some of the keys, it gets one bucket per shuffle partition and keeps that number for good.
+        """
+        if not set(series) <= set(keys):
+            raise ValueError(f"the series columns {list(series)} are not among the keys {list(keys)}")
         if not cls.exists(spark, path):
             filesystem.make_folder(spark, path)
             if any(not name.startswith(("_", ".")) for name in filesystem.list_names(spark, path)):
                 raise SchemaMismatchError(f"{path} holds other data and is not a table")
-            declaration = {"schema": schema.jsonValue(), "keys": list(keys)}
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if series else 1
+            declaration = {"schema": schema.jsonValue(), "keys": list(keys), "series": list(series), "buckets": buckets}
             filesystem.write_text(spark, f"{path}/{SCHEMA_FILE}", json.dumps(declaration))
-            return cls(spark, path, schema, tuple(keys))
+            return cls(spark, path, schema, tuple(keys), tuple(series), buckets)
         table = cls.open(spark, path)
         if (table.schema, table.keys) != (schema, tuple(keys)):
             raise SchemaMismatchError(
@@ -78,8 +93,9 @@ class Table:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
         """The existing table at ``path``."""
-        declaration = json.loads(filesystem.read_text(spark, f"{path}/{SCHEMA_FILE}"))
-        return cls(spark, path, StructType.fromJson(declaration["schema"]), tuple(declaration["keys"]))
+        declared = json.loads(filesystem.read_text(spark, f"{path}/{SCHEMA_FILE}"))
+        layout = tuple(declared["keys"]), tuple(declared.get("series", ())), declared.get("buckets", 1)
+        return cls(spark, path, StructType.fromJson(declared["schema"]), *layout)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -96,20 +112,20 @@ class Table:
         return any(commit.label == label for commit in self.commits())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its rows of key values."""
-        live = self._live_commits()
-        rows = self._rows_of([commit for commit in live if commit.kind != "upsert"], matching)
-        upserts = [commit for commit in live if commit.kind == "upsert"]
-        if upserts:
-            changes = self._rows_of(upserts, matching)
-            superseded = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys]
-            superseded.append(F.col("old._commit") < F.col("new._commit"))
-            kept = rows.alias("old").join(changes.alias("new"), superseded, "left_anti")
-            if len(upserts) > 1:
-                newest = F.max("_commit").over(Window.partitionBy(*self.keys))
-                changes = changes.withColumn("_newest", newest).where("_commit = _newest").drop("_newest")
-            rows = kept.unionByName(changes.where(~F.col("_deleted")))
-        return rows.select(*self.schema.names)
+        """The current rows; with ``matching``, only those that agree with one of its rows of key values.
+
+        If those values name whole series, no other buckets than theirs are listed or read.
+        """
+        buckets = range(self.buckets)
+        if matching is not None and self.series and set(self.series) <= set(matching.columns):
+            buckets = [row[0] for row in matching.select(self._bucket()).distinct().collect()]
+        return self._resolve(self._live(buckets), matching)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of rows that no new read needs, for whoever expires old data."""
+        live = self._live(range(self.buckets))
+        stored = [(commit, bucket) for commit in self.commits() for bucket in sorted(self._buckets_in(commit))]
+        return [self._folder(commit, bucket) for commit, bucket in stored if commit not in live[bucket]]
 
     def attachment(self, name: str, schema: StructType) -> DataFrame:
         """The Parquet attachments called ``name`` of all changes, as one frame."""
@@ -138,8 +154,7 @@ class Table:
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert on")
-        if sum(commit.kind == "upsert" for commit in self._live_commits()) >= UPSERTS_BEFORE_REWRITE:
-            self.replace(self.read())
+        self._compact()
         changes = self._conform(rows)
         if delete is not None:
             deletions = delete.select(*self.keys, F.lit(True).alias("_deleted"))
@@ -149,7 +164,19 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema).withColumn("_deleted", F.lit(False))
 
-    def _commit(self, kind: str, rows: DataFrame, label: str | None, attach: Writers | None) -> None:
+    def _compact(self) -> None:
+        """Rewrite the buckets in which upserts have piled up."""
+        crowded = {
+            bucket: commits
+            for bucket, commits in self._live(range(self.buckets)).items()
+            if sum(commit.kind == "upsert" for commit in commits) >= UPSERTS_BEFORE_REWRITE
+        }
+        if crowded:
+            self._commit("compact", self._conform(self._resolve(crowded)), None, None, crowded)
+
+    def _commit(
+        self, kind: str, rows: DataFrame, label: str | None, attach: Writers | None, rewritten: Collection[int] = ()
+    ) -> None:
         label = label or uuid.uuid4().hex
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-', not {label!r}")
@@ -158,18 +185,65 @@ class Table:
             return
         number = commits[-1].number + 1 if commits else 1
         stamped = rows.withColumn("_commit", F.lit(number).cast(schemas.COUNT))
-        writers = {"rows": stamped.write.parquet, **(attach or {})}
-        filesystem.publish_folder(self.spark, f"{self.path}/{number:010d}-{kind}-{label}", writers)
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        return commits[start:]
+        def write_buckets(path: str) -> None:
+            bucketed = stamped.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            bucketed.write.partitionBy("_bucket").parquet(path)
+            # A rewritten bucket must show even if no row is left in it.
+            for bucket in rewritten:
+                filesystem.make_folder(self.spark, f"{path}/_bucket={bucket}")
+
+        writers = {"rows": write_buckets if self.series else stamped.write.parquet, **(attach or {})}
+        filesystem.publish_folder(self.spark, f"{self.path}/{number:010d}-{kind}-{label}", writers)
 
-    def _rows_of(self, commits: Sequence[Commit], matching: DataFrame | None) -> DataFrame:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(name).cast(self.schema[name].dataType) for name in self.series]), self.buckets)
+
+    def _folder(self, commit: Commit, bucket: int) -> str:
+        return f"{commit.path}/rows/_bucket={bucket}" if self.series else f"{commit.path}/rows"
+
+    def _buckets_in(self, commit: Commit) -> frozenset[int]:
+        if not self.series:
+            return frozenset([0])
+        if commit not in self._listed:
+            names = filesystem.list_names(self.spark, f"{commit.path}/rows")
+            self._listed[commit] = frozenset(int(name.partition("=")[2]) for name in names if "=" in name)
+        return self._listed[commit]
+
+    def _live(self, buckets: Iterable[int]) -> dict[int, list[Commit]]:
+        """Per bucket, the commits that hold its current rows."""
+        live = {bucket: [] for bucket in buckets}
+        unfinished = set(live)
+        for commit in reversed(self.commits()):
+            held = unfinished & self._buckets_in(commit)
+            for bucket in held:
+                live[bucket].append(commit)
+            if commit.kind == "compact":
+                unfinished -= held
+            if commit.kind == "replace" or not unfinished:
+                break
+        return live
+
+    def _resolve(self, live: dict[int, list[Commit]], matching: DataFrame | None = None) -> DataFrame:
         stored = schemas.schema(self.schema, _deleted=schemas.FLAG, _commit=schemas.COUNT)
-        rows = self._scan([f"{commit.path}/rows" for commit in commits], stored)
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        folders = {self._folder(commit, bucket): commit for bucket, commits in live.items() for commit in commits}
+        upserts = {commit for commit in folders.values() if commit.kind == "upsert"}
+
+        def rows_of(commits: set[Commit]) -> DataFrame:
+            found = self._scan([folder for folder, commit in folders.items() if commit in commits], stored)
+            return found if matching is None else found.join(matching, matching.columns, "left_semi")
+
+        rows = rows_of(set(folders.values()) - upserts)
+        if upserts:
+            changes = rows_of(upserts)
+            superseded = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys]
+            superseded.append(F.col("old._commit") < F.col("new._commit"))
+            kept = rows.alias("old").join(changes.alias("new"), superseded, "left_anti")
+            if len(upserts) > 1:
+                newest = F.max("_commit").over(Window.partitionBy(*self.keys))
+                changes = changes.withColumn("_newest", newest).where("_commit = _newest").drop("_newest")
+            rows = kept.unionByName(changes.where(~F.col("_deleted")))
+        return rows.select(*self.schema.names)
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:

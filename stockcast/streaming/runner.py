@@ -74,7 +74,7 @@ def feed_derived(
     table's keys, are derived again; the rows of a series that no longer yields any are removed.
     """
     stored_schema = schemas.schema(**{field.name: field.dataType for field in totals.schema})
-    stored = Table.create(table.spark, f"{table.path}/totals", stored_schema, total_keys)
+    stored = Table.create(table.spark, f"{table.path}/totals", stored_schema, total_keys, series=table.keys)
 
     def commit(changed: DataFrame, label: str) -> None:
         stored.upsert(changed, label)

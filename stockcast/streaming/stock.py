@@ -40,8 +40,8 @@ def track_counts(export: DataFrame, target: str, interval: str | None = None) ->
 
     The two newest counts per pair are stored beside the table, so the job's memory doesn't grow with time.
     """
-    table = Table.create(export.sparkSession, target, CURRENT_STOCK, schemas.PAIR)
-    recent = Table.create(export.sparkSession, f"{target}/counts", STOCK_COUNTS, schemas.PAIR)
+    table = Table.create(export.sparkSession, target, CURRENT_STOCK, schemas.PAIR, series=schemas.PAIR)
+    recent = Table.create(export.sparkSession, f"{target}/counts", STOCK_COUNTS, schemas.PAIR, series=schemas.PAIR)
 
     def commit(checked: DataFrame, label: str) -> None:
         new = cleaning.accepted(checked).select(*STOCK_COUNTS.names)
@@ -57,7 +57,7 @@ def track_depletion(
     export: DataFrame, inventory: DataFrame, as_of: dt.date, target: str, interval: str | None = None
 ) -> LiveTable:
     """Draw the orders dated after ``as_of`` down from that day's inventory, and keep each pair's balance."""
-    table = Table.create(export.sparkSession, target, BALANCES, schemas.PAIR)
+    table = Table.create(export.sparkSession, target, BALANCES, schemas.PAIR, series=schemas.PAIR)
     opening = materialize(stock_positions(inventory).select(*schemas.PAIR, "stock"))
     daily = daily_demand(cleaning.clean(export, cleaning.SALES_SHEET).where(F.col("order_date") > as_of))
     return feed_derived(daily, [*schemas.PAIR, "order_date"], table, partial(draw_down, positions=opening), interval)

@@ -51,11 +51,48 @@ def test_many_upserts_are_folded_into_one_copy(prices, rows, monkeypatch):
     monkeypatch.setattr(table_module, "UPSERTS_BEFORE_REWRITE", 2)
     for price, sku in enumerate("abac"):
         prices.upsert(rows((sku, price)), f"change.{price}")
-    assert [commit.kind for commit in prices.commits()] == ["upsert", "upsert", "replace", "upsert", "upsert"]
+    assert [commit.kind for commit in prices.commits()] == ["upsert", "upsert", "compact", "upsert", "upsert"]
     assert prices.has("change.0")
     assert_rows(prices.read(), [("a", 2), ("b", 1), ("c", 3)])
 
 
+@pytest.fixture
+def bucketed(spark, rows, tmp_path):
+    table = Table.create(spark, str(tmp_path / "bucketed"), PRICES, keys=["sku"], series=["sku"])
+    table.append(rows(*[(f"s{number}", number) for number in range(40)]))
+    return table
+
+
+def buckets_of(paths):
+    return {path.partition("_bucket=")[2].partition("/")[0] for path in paths}
+
+
+def test_looking_one_series_up_scans_one_bucket(spark, bucketed, rows):
+    bucketed.upsert(rows(("s1", 100), ("s2", 200), ("s3", 300)))
+    found = Table.open(spark, bucketed.path).read(matching=rows(("s1", 0)).select("sku"))
+    assert_rows(found, [("s1", 100)])
+    assert len(buckets_of(found.inputFiles())) == 1
+    assert len(buckets_of(bucketed.read().inputFiles())) == bucketed.buckets > 1
+
+
+def test_only_a_busy_bucket_is_compacted(bucketed, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "UPSERTS_BEFORE_REWRITE", 2)
+    for price in (100, 200, 300):
+        bucketed.upsert(rows(("s0", price)))
+    assert_rows(bucketed.read(), [(f"s{number}", number or 300) for number in range(40)])
+    superseded = bucketed.superseded_folders()
+    assert (len(superseded), len(buckets_of(superseded))) == (3, 1)
+    assert not any(folder in file for folder in superseded for file in bucketed.read().inputFiles())
+
+
+def test_a_bucket_that_is_compacted_to_nothing_stays_empty(bucketed, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "UPSERTS_BEFORE_REWRITE", 1)
+    bucketed.upsert(rows(), delete=bucketed.read())
+    bucketed.upsert(rows(("new", 1)))
+    assert_rows(bucketed.read(), [("new", 1)])
+    assert len(bucketed.read().inputFiles()) == 1
+
+
 def test_a_change_that_fails_half_way_leaves_the_old_table(prices, rows):
     prices.append(rows(("a", 1)))
     with pytest.raises(RuntimeError, match="stopped"):
