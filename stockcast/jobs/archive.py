@@ -10,18 +10,12 @@ from pyspark.sql import functions as F
 from stockcast import schemas
 from stockcast.functions.headers import bind_header
 from stockcast.jobs import loading
+from stockcast.jobs.exports import FILE_VERSION
 from stockcast.operators import cleaning, records
 from stockcast.operators.ordering import with_position
 from stockcast.runtime import materialize
-from stockcast.sources.bucket import (
-    Bucket,
-    csv_heads,
-    find_object,
-    list_folder,
-    list_objects,
-    store_objects,
-    text_lines,
-)
+from stockcast.sources.bucket import Bucket, find_object, list_folder, list_objects, store_objects
+from stockcast.sources.csv_blocks import HEADER, read_headers, read_records
 from stockcast.sources.csv_files import MALFORMED
 from stockcast.sources.table import Table
 
@@ -68,13 +62,13 @@ def land_stock_sheet(spark: SparkSession, bucket: Bucket, key: str, landing: str
     """
     name = key.rpartition("/")[2]
     store_objects(find_object(spark, bucket, key).withColumn("path", F.lit(name)), f"{landing}/objects")
-    numbered = records.number_records(text_lines(find_object(spark, f"{landing}/objects", name)))
-    layouts = records.object_layouts(numbered, schemas.INVENTORY.names)
+    landed = find_object(spark, f"{landing}/objects", name)
+    layouts = records.file_layouts(read_headers(landed), schemas.INVENTORY.names)
     layout = layouts.first()
     bind_header(layout.raw_names if layout else [])
 
     table = Table.create(spark, f"{landing}/sheets/{name.removesuffix('.csv')}", RAW_STOCK_SHEET)
-    cells = materialize(records.bind_columns(numbered, layouts, schemas.INVENTORY.names))
+    cells = materialize(records.bind_columns(read_records(layouts), schemas.INVENTORY.names, keep=[]))
     malformed = cells.where(F.isnotnull(MALFORMED)).select(
         F.lit(key), "record_number", F.lit(cleaning.WRONG_WIDTH), MALFORMED
     )
@@ -88,30 +82,33 @@ def land_stock_sheet(spark: SparkSession, bucket: Bucket, key: str, landing: str
 def audit_headers(spark: SparkSession, bucket: Bucket) -> DataFrame:
     """Every header field of the bucket's CSV objects, checked against the sales and inventory columns."""
     if isinstance(bucket, str):
-        bucket = csv_heads(_csv_objects(list_folder(spark, bucket)))
-    headers = records.first_records(_csv_objects(bucket))
+        headers = read_headers(_csv_objects(list_folder(spark, bucket)))
+    else:
+        headers = records.first_records(_csv_objects(bucket))
     return records.audit_headers(headers, known=[*schemas.SALES.names, *schemas.INVENTORY.names])
 
 
 def backfill_sales(spark: SparkSession, bucket: str, target: str, under: str = "sales") -> Table:
     """Load the CSV files below ``bucket/under`` that the table has not seen, whatever their layout.
 
-    A file that names a sales column twice is refused whole; its header goes to the quarantine.
+    A file that was written again since counts as new. One that names a sales column twice is refused whole;
+    its header goes to the quarantine.
     """
     table = Table.create(spark, target, ARCHIVED_SALES)
-    seen = loading.ledger(table).select(F.col("file_name").alias("object_key"))
-    unseen = _csv_objects(list_folder(spark, bucket, under)).join(seen, "object_key", "left_anti")
-    numbered = records.number_records(text_lines(unseen))
-    layouts = records.object_layouts(numbered, schemas.SALES.names)
-    cells = records.bind_columns(numbered, layouts, schemas.SALES.names)
+    files = _csv_objects(list_folder(spark, bucket, under)).withColumn("file_path", F.col("object_key"))
+    unseen = files.join(loading.taken_files(table), FILE_VERSION.names, "left_anti")
+    layouts = records.file_layouts(read_headers(unseen), schemas.SALES.names)
+    readable = read_records(layouts.where(F.isnull("colliding")))
+    cells = records.bind_columns(readable, schemas.SALES.names, keep=["object_key", "modified_at"])
     refused = layouts.where(F.isnotnull("colliding")).select(
-        "object_key",
-        F.lit(records.HEADER).alias("record_number"),
+        *["object_key", "modified_at"],
+        F.lit(HEADER).alias("record_number"),
         F.concat(F.lit("colliding_header: "), "colliding").alias("reason"),
         F.col("header").alias("content"),
     )
     verdicts = cleaning.check_rows(cells, cleaning.ARCHIVED_SALES_SHEET).unionByName(refused, allowMissingColumns=True)
-    checked = materialize(verdicts.withColumns({"file_name": F.col("object_key"), "row_id": F.col("record_number")}))
+    arrival = [F.col("record_number"), F.col("object_key"), F.timestamp_micros("modified_at").cast(schemas.TIMESTAMP)]
+    checked = materialize(verdicts.withColumns(dict(zip(schemas.ARRIVAL.names, arrival))))
     if not checked.isEmpty():
-        table.append(cleaning.accepted(checked), attach=loading.load_records(checked))
+        table.append(cleaning.accepted(checked), attach=loading.load_records(checked, layouts))
     return table

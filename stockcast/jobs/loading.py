@@ -1,7 +1,8 @@
 """Loading exports into typed tables.
 
 A table remembers the files it has taken in the same commit as their rows, so every job here can be
-run again, after a stop or when more files have come, without taking a file twice.
+run again, after a stop or when more files have come, without taking a file twice. A file is known by
+its name, size and modification time, so a new export under an old name is loaded like any other.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast import schemas
-from stockcast.jobs.exports import read_export
+from stockcast.jobs.exports import FILE_VERSION, Export, read_export
 from stockcast.operators import changes, cleaning
 from stockcast.operators.cleaning import PLANNING_SHEET, SALES_SHEET, STOCK_SHEET, Sheet
-from stockcast.runtime import materialize
+from stockcast.runtime import materialize, materialize_sized
 from stockcast.sources import filesystem
 from stockcast.sources.csv_files import write_csv
 from stockcast.sources.table import Table
@@ -28,10 +29,18 @@ log = logging.getLogger(__name__)
 REJECTED = "rejected"
 REFUSALS = "refusals"
 FILES = "files"
+SOURCES = "sources"
 MERGED = "merged"
 CLEANED_CSV = "cleaned.csv"
 
-FILE_LEDGER = schemas.schema(file_name=schemas.TEXT, accepted_rows=schemas.COUNT, rejected_rows=schemas.COUNT)
+FILE_LEDGER = schemas.schema(
+    file_name=schemas.TEXT,
+    exported_at=schemas.TIMESTAMP,
+    first_row=schemas.COUNT,
+    last_row=schemas.COUNT,
+    accepted_rows=schemas.COUNT,
+    rejected_rows=schemas.COUNT,
+)
 
 
 def quarantine(table: Table) -> DataFrame:
@@ -44,44 +53,70 @@ def ledger(table: Table) -> DataFrame:
     return table.attachment(FILES, FILE_LEDGER)
 
 
+def taken_files(table: Table) -> DataFrame:
+    """The ``FILE_VERSION`` of every CSV file that was read for the table."""
+    return table.attachment(SOURCES, FILE_VERSION)
+
+
 def refused_files(table: Table) -> DataFrame:
     """The files that were refused whole and have not been mended since, each with its first failing row."""
-    loaded = ledger(table).where("accepted_rows > 0")
-    return table.attachment(REFUSALS, schemas.QUARANTINE).join(loaded, "file_name", "left_anti")
+    refusals, loaded = table.attachment(REFUSALS, schemas.QUARANTINE), ledger(table).where("accepted_rows > 0")
+    mended = (refusals.file_name == loaded.file_name) & (refusals.row_id <= loaded.last_row)
+    return refusals.join(loaded, mended, "left_anti")
 
 
-def check_new_files(export: DataFrame, sheet: Sheet, table: Table, required: Sequence[str] = ()) -> DataFrame:
-    """``cleaning.check_rows`` for the files that are new to the table, stored for the several writes to come.
+def check_new_files(export: DataFrame, sheet: Sheet, seen: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """``cleaning.check_rows`` for the rows that the ledger ``seen`` lacks, stored for the several writes to come.
 
-    Rows without a value in a ``required`` column are rejected too. A refused file is new again once mended.
+    A row is known only if its file's name, its time and its id all fit one entry. Rows without a value in a
+    ``required`` column are rejected too. A refused file is new again once mended.
     """
-    seen = ledger(table)
-    done = seen.where("accepted_rows > 0") if sheet.whole_files else seen
-    checked = cleaning.check_rows(export.join(done, "file_name", "left_anti"), sheet)
+    seen = seen.select(F.struct("*").alias("seen"))
+    known = (
+        (F.col("file_name") == F.col("seen.file_name"))
+        & F.col("exported_at").eqNullSafe(F.col("seen.exported_at"))
+        & F.col("row_id").between(F.col("seen.first_row"), F.col("seen.last_row"))
+    )
+    done = seen.where("seen.accepted_rows > 0") if sheet.whole_files else seen
+    new = export.join(done, known, "left_anti")
     if sheet.whole_files:
-        refused_again = (F.col("file_name") == F.col("seen_file")) & F.isnotnull("reason")
-        checked = checked.join(seen.select(F.col("file_name").alias("seen_file")), refused_again, "left_anti")
-    return materialize(cleaning.require_columns(checked, required) if required else checked)
+        # Judging whole files takes two passes over their rows.
+        checked = cleaning.check_rows(materialize_sized(new), sheet)
+        checked = checked.join(seen, known & F.isnotnull("reason"), "left_anti")
+    else:
+        checked = cleaning.check_rows(new, sheet)
+    return materialize_sized(cleaning.require_columns(checked, required) if required else checked)
+
+
+def load_notes(checked: DataFrame, files: DataFrame | None = None) -> dict[str, DataFrame]:
+    """What has to be kept with a load of checked rows: its quarantine, its ledger entries and the ``files`` read."""
+    entries = checked.groupBy("file_name", "exported_at").agg(
+        F.min("row_id").alias("first_row"),
+        F.max("row_id").alias("last_row"),
+        F.count_if(F.isnull("reason")).alias("accepted_rows"),
+        F.count("reason").alias("rejected_rows"),
+    )
+    notes = {REJECTED: cleaning.quarantined(checked), FILES: entries}
+    return notes if files is None else {**notes, SOURCES: files.select(FILE_VERSION.names)}
 
 
-def load_records(checked: DataFrame) -> dict[str, Callable[[str], None]]:
-    """The quarantine and the ledger entries that belong to a load of checked rows."""
-    files = checked.groupBy("file_name").agg(
-        F.count_if(F.isnull("reason")).alias("accepted_rows"), F.count("reason").alias("rejected_rows")
-    )
-    return {REJECTED: cleaning.quarantined(checked).write.parquet, FILES: files.write.parquet}
+def load_records(checked: DataFrame, files: DataFrame | None = None) -> dict[str, Callable[[str], None]]:
+    """``load_notes`` as attachments to a commit."""
+    return {name: rows.write.parquet for name, rows in load_notes(checked, files).items()}
 
 
-def append_export(export: DataFrame, sheet: Sheet, table: Table, cleaned_csv: bool = False) -> None:
+def append_export(
+    export: DataFrame, sheet: Sheet, table: Table, files: DataFrame | None = None, cleaned_csv: bool = False
+) -> None:
     """Append the accepted rows of the export's new files, all or nothing, and quarantine the others.
 
     With ``cleaned_csv`` the commit also holds the accepted rows as CSV.
     """
-    checked = check_new_files(export, sheet, table)
+    checked = check_new_files(export, sheet, ledger(table))
     if checked.isEmpty():
         log.info("%s: no new files", table.path)
         return
-    rows, attach = cleaning.accepted(checked), load_records(checked)
+    rows, attach = cleaning.accepted(checked), load_records(checked, files)
     if cleaned_csv:
         attach[CLEANED_CSV] = partial(write_csv, rows.select(*sheet.schema.names))
     if sheet.whole_files:
@@ -89,7 +124,7 @@ def append_export(export: DataFrame, sheet: Sheet, table: Table, cleaned_csv: bo
     table.append(rows, attach=attach)
 
 
-def merge_export(export: DataFrame, sheet: Sheet, table: Table) -> None:
+def merge_export(export: DataFrame, sheet: Sheet, table: Table, files: DataFrame | None = None) -> None:
     """Let the last row to arrive for each of the sheet's merge keys replace the stored rows of that key.
 
     Only new files count. The table remembers when each merged row arrived, so a file that turns up
@@ -97,7 +132,7 @@ def merge_export(export: DataFrame, sheet: Sheet, table: Table) -> None:
     was ``inserted`` or ``updated``.
     """
     keys = list(sheet.merge_key)
-    checked = check_new_files(export, sheet, table, required=keys)
+    checked = check_new_files(export, sheet, ledger(table), required=keys)
     if checked.isEmpty():
         log.info("%s: no new files", table.path)
         return
@@ -106,7 +141,7 @@ def merge_export(export: DataFrame, sheet: Sheet, table: Table) -> None:
     contenders = cleaning.accepted(checked).unionByName(earlier, allowMissingColumns=True)
     winners = materialize(changes.latest(contenders, keys).where(F.isnull("applied")))
     rows = changes.with_merge_action(winners, table.read(), keys) if "action" in table.schema.names else winners
-    table.upsert(rows, attach={**load_records(checked), MERGED: winners.select(*stamp.names).write.parquet})
+    table.upsert(rows, attach={**load_records(checked, files), MERGED: winners.select(*stamp.names).write.parquet})
 
 
 def _open_target(spark: SparkSession, target: str, sheet: Sheet) -> Table:
@@ -116,18 +151,24 @@ def _open_target(spark: SparkSession, target: str, sheet: Sheet) -> Table:
     return Table.create(spark, target, schemas.schema(schemas.ARRIVAL, sheet.schema), sheet.merge_key)
 
 
+def read_new_files(spark: SparkSession, source: str, target: str, sheet: Sheet) -> Export:
+    """The files at ``source`` that the table at ``target``, if there is one, has not taken."""
+    taken = taken_files(Table.open(spark, target)) if Table.exists(spark, target) else None
+    return read_export(spark, source, sheet.schema.names, taken)
+
+
 def _load_files(spark: SparkSession, source: str, target: str, sheet: Sheet, cleaned_csv: bool) -> Table:
-    export = read_export(spark, source, sheet.schema.names)
+    export, files = read_new_files(spark, source, target, sheet)
     table = _open_target(spark, target, sheet)
-    append_export(export, sheet, table, cleaned_csv)
+    append_export(export, sheet, table, files, cleaned_csv)
     return table
 
 
 def merge_files(spark: SparkSession, source: str, target: str, sheet: Sheet) -> Table:
     """``merge_export`` for the sales exports or stock sheets at ``source`` and the table at ``target``."""
-    export = read_export(spark, source, sheet.schema.names)
+    export, files = read_new_files(spark, source, target, sheet)
     table = _open_target(spark, target, sheet)
-    merge_export(export, sheet, table)
+    merge_export(export, sheet, table, files)
     return table
 
 

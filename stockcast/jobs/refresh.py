@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockcast import schemas
 from stockcast.jobs.database import OPENING
-from stockcast.jobs.loading import check_new_files, load_records
+from stockcast.jobs.loading import check_new_files, ledger, load_records
 from stockcast.operators import changes, cleaning
 from stockcast.operators.classification import DEFAULT_THRESHOLDS, Thresholds, abc_xyz, class_changes, sku_classes
 from stockcast.operators.demand import WEEKLY, period_demand
@@ -62,7 +62,7 @@ def refresh_classes(
 
 def open_weekly_demand(sales: DataFrame, target: str) -> Table:
     """Store the weekly demand of the sales history at ``target``, unless that was done before."""
-    table = Table.create(sales.sparkSession, target, WEEKLY_DEMAND, schemas.PAIR_WEEK_KEY.names)
+    table = Table.create(sales.sparkSession, target, WEEKLY_DEMAND, schemas.PAIR_WEEK_KEY.names, schemas.PAIR)
     table.append(period_demand(sales, WEEKLY).withColumn("change", F.lit("unchanged")), OPENING)
     return table
 
@@ -72,7 +72,7 @@ def add_to_weekly_demand(export: DataFrame, table: Table) -> None:
 
     Only those weeks are rewritten. ``change`` says whether a week is ``new`` or ``changed`` since the opening.
     """
-    checked = check_new_files(export, cleaning.SALES_SHEET, table)
+    checked = check_new_files(export, cleaning.SALES_SHEET, ledger(table))
     if checked.isEmpty():
         return
     added = materialize(period_demand(cleaning.accepted(checked), WEEKLY).withColumn("change", F.lit("new")))
@@ -92,7 +92,7 @@ def add_to_stock_history(export: DataFrame, target: str) -> Table:
     Only the pairs that were counted are rewritten.
     """
     table = Table.create(export.sparkSession, target, STOCK_HISTORY, schemas.PAIR)
-    checked = check_new_files(export, cleaning.STOCK_SHEET, table)
+    checked = check_new_files(export, cleaning.STOCK_SHEET, ledger(table))
     if not checked.isEmpty():
         new = changes.stock_counts(cleaning.accepted(checked))
         earlier = table.attachment("counts", STOCK_COUNTS).join(new, list(schemas.PAIR), "left_semi")

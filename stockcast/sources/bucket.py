@@ -5,10 +5,8 @@ Objects are listed, hashed and copied by the executors, in chunks.
 
 from __future__ import annotations
 
-import csv
 import hashlib
 import io
-import itertools
 import shutil
 import uuid
 from collections.abc import Iterator
@@ -18,7 +16,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from stockcast import schemas
 from stockcast.functions.numbers import total
 from stockcast.runtime import materialize, materialize_sized
 from stockcast.sources import filesystem
@@ -26,10 +26,11 @@ from stockcast.sources import filesystem
 # A folder, or a frame with ``object_key`` and ``body``.
 Bucket = str | DataFrame
 
-# How much of a file is read at once, and about how much one task reads.
-BLOCK_BYTES = 2 << 20
+# About how much one task reads.
 TASK_BYTES = 128 << 20
 
+_LISTING = schemas.schema(object_key=schemas.TEXT, size_bytes=schemas.COUNT, modified_at=schemas.COUNT)
+
 # Names that no file can have, and what they land as.
 _RESERVED_NAMES = {".": "%2E", "..": "%2E%2E"}
 
@@ -37,7 +38,7 @@ _RESERVED_NAMES = {".": "%2E", "..": "%2E%2E"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-def _open_system(location: str) -> tuple[fs.FileSystem, str]:
+def open_system(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified location, and the location's path in it."""
     scheme, _, rest = location.partition(":")
     if scheme == "file":
@@ -53,7 +54,7 @@ def _open_system(location: str) -> tuple[fs.FileSystem, str]:
 def _open_object(found: dict) -> BinaryIO:
     if "body" in found:
         return io.BytesIO(found["body"].encode())
-    system, path = _open_system(found["location"])
+    system, path = open_system(found["location"])
     return system.open_input_stream(path, compression=None)
 
 
@@ -62,18 +63,19 @@ def _sha256(found: dict) -> str:
         return hashlib.file_digest(stream, "sha256").hexdigest()
 
 
-def _spread(rows: DataFrame, total_bytes: int = 0) -> DataFrame:
+def spread(rows: DataFrame, size_bytes: int = 0) -> DataFrame:
     """Partition rows that name files by the size of the files; Spark would go by the size of the names."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, total_bytes // TASK_BYTES), *rows.columns)
+    return rows.repartition(max(cores, size_bytes // TASK_BYTES))
 
 
-def _total_bytes(files: DataFrame) -> int:
+def total_bytes(files: DataFrame) -> int:
+    """The sum of the files' ``size_bytes``."""
     return files.agg(total("size_bytes")).first()[0]
 
 
 def list_folder(spark: SparkSession, folder: str, under: str = "") -> DataFrame:
-    """The ``object_key``, ``size_bytes`` and ``location`` of each file below ``folder``, or a subfolder of it.
+    """``object_key``, ``size_bytes``, ``modified_at`` and ``location`` of each file below ``folder`` or ``under`` it.
 
     The executors walk the tree, one level per job. Spark's file sources would gather the whole list
     in one place, and leave out empty files and those whose names begin with a dot or an underscore.
@@ -83,26 +85,39 @@ def list_folder(spark: SparkSession, folder: str, under: str = "") -> DataFrame:
     root = filesystem.qualified(spark, folder).rstrip("/")
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _open_system(root)
+        system, path = open_system(root)
         for batch in batches:
             for prefix in batch["object_key"].to_pylist():
                 entries = system.get_file_info(fs.FileSelector(f"{path}/{prefix}", allow_not_found=True))
                 keys = [f"{prefix}{entry.base_name}{'' if entry.is_file else '/'}" for entry in entries]
-                sizes = [entry.size for entry in entries]
-                yield pa.record_batch(
-                    {"object_key": pa.array(keys, pa.string()), "size_bytes": pa.array(sizes, pa.int64())}
-                )
+                sizes, times = [entry.size for entry in entries], [(entry.mtime_ns or 0) // 1000 for entry in entries]
+                yield pa.record_batch([keys, sizes, times], to_arrow_schema(_LISTING))
 
     is_folder = F.col("object_key").endswith("/")
     start = f"{under.strip('/')}/" if under else ""
     folders, objects = spark.range(1).select(F.lit(start).alias("object_key")), None
     while not folders.isEmpty():
-        level = materialize_sized(_spread(folders).mapInArrow(children, "object_key string, size_bytes long"))
+        level = materialize_sized(spread(folders).mapInArrow(children, _LISTING))
         objects = level.where(~is_folder) if objects is None else objects.union(level.where(~is_folder))
         folders = level.where(is_folder)
     return objects.withColumn("location", F.concat(F.lit(f"{root}/"), "object_key"))
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path``, ``location``, ``size_bytes`` and ``modified_at`` of one file, or of all below a folder.
+
+    The time is in microseconds since 1970. As in Spark's own readers, empty and hidden files are left out.
+    """
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"no input at {path}")
+    return spark.read.load(filesystem.literal(path), "binaryFile", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("path").alias("location"),
+        F.col("length").alias("size_bytes"),
+        F.unix_micros("modificationTime").alias("modified_at"),
+    )
+
+
 def list_objects(spark: SparkSession, bucket: Bucket) -> DataFrame:
     """Every object's key, ``size_bytes`` and ``sha256``, with its ``body`` or its ``location``."""
     if isinstance(bucket, DataFrame):
@@ -113,8 +128,8 @@ def list_objects(spark: SparkSession, bucket: Bucket) -> DataFrame:
     def digest(locations: pa.Array) -> pa.Array:
         return pa.array([_sha256({"location": location}) for location in locations.to_pylist()], pa.string())
 
-    files = list_folder(spark, bucket)
-    return materialize(_spread(files, _total_bytes(files)).withColumn("sha256", digest("location")))
+    files = list_folder(spark, bucket).drop("modified_at")
+    return materialize(spread(files, total_bytes(files)).withColumn("sha256", digest("location")))
 
 
 def find_object(spark: SparkSession, bucket: Bucket, key: str) -> DataFrame:
@@ -140,7 +155,7 @@ def store_objects(objects: DataFrame, folder: str) -> None:
     filesystem.make_folder(objects.sparkSession, root)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root_path = _open_system(root)
+        system, root_path = open_system(root)
         for batch in batches:
             for found in batch.to_pylist():
                 name = "/".join(_RESERVED_NAMES.get(part, part) for part in found["path"].split("/"))
@@ -159,50 +174,5 @@ def store_objects(objects: DataFrame, folder: str) -> None:
     if "body" in objects.columns:
         work = objects.select("path", "body")
     else:
-        work = _spread(objects.select("path", "location"), _total_bytes(objects))
+        work = spread(objects.select("path", "location"), total_bytes(objects))
     work.mapInArrow(store, "path string").write.format("noop").mode("append").save()
-
-
-def csv_heads(files: DataFrame) -> DataFrame:
-    """For each of the ``files`` of ``list_folder``, a ``body`` that ends with its header; the rest is not fetched."""
-
-    def head(location: str) -> str:
-        with io.TextIOWrapper(_open_object({"location": location}), "utf-8-sig", "replace", newline="") as text:
-            parsed, kept = itertools.tee(text)
-            records = csv.reader(parsed)
-            next(filter(None, records), None)
-            return "".join(itertools.islice(kept, records.line_num))
-
-    @F.arrow_udf("string")
-    def heads(locations: pa.Array) -> pa.Array:
-        return pa.array(map(head, locations.to_pylist()), pa.string())
-
-    return materialize(_spread(files).select("object_key", heads("location").alias("body")))
-
-
-def text_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The lines of the UTF-8 ``files`` of ``list_folder``, without byte order marks and line feeds.
-
-    A long file is read as several blocks in parallel, each line by the block in which it begins.
-    Within an object, lines are in order of ``block`` and ``line_number``.
-    """
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, location, block in zip(*(column.to_pylist() for column in batch.columns)):
-                system, path = _open_system(location)
-                with io.BufferedReader(system.open_input_file(path), 1 << 16) as stream:
-                    if block:
-                        stream.seek(block * block_bytes - 1)
-                        stream.readline()
-                    content = stream.read(max((block + 1) * block_bytes - stream.tell(), 0))
-                    if content and not content.endswith(b"\n"):
-                        content += stream.readline()
-                if content:
-                    text = content.removesuffix(b"\n").decode("utf-8" if block else "utf-8-sig", errors="replace")
-                    yield pa.record_batch({"object_key": [key], "block": [block], "text": [text]})
-
-    last_block = F.floor(F.col("size_bytes") / block_bytes)
-    blocks = files.select("object_key", "location", F.explode(F.sequence(F.lit(0), last_block)).alias("block"))
-    texts = _spread(blocks, _total_bytes(files)).mapInArrow(read, "object_key string, block long, text string")
-    return texts.select("object_key", "block", F.posexplode(F.split("text", "\n", -1)).alias("line_number", "line"))

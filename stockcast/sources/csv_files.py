@@ -1,17 +1,16 @@
-"""CSV files: cleaned tables going out and coming back, and raw spreadsheet exports coming in."""
+"""Cleaned tables going out as CSV files and coming back."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockcast import schemas
 from stockcast.errors import HeaderError
-from stockcast.functions.headers import bind_header
 from stockcast.sources import filesystem
+from stockcast.sources.bucket import list_files
+from stockcast.sources.csv_blocks import HEADER, read_headers, read_records
 
 # Spreadsheet CSV: quotes are doubled, padding is data, and a quoted cell may span lines.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True}
@@ -32,45 +31,20 @@ def publish_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a clean CSV file, or all below a folder. A wrong header or value fails the read.
+    """Read a clean CSV file, or all below a folder, long ones by several tasks. A wrong header or value is an error.
 
-    Without ``schema`` the types are inferred, which costs a second pass.
+    Without ``schema`` Spark infers the types, which costs another pass with one task per file.
     """
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(f"no CSV input at {path}")
+    files = list_files(spark, path)
     # With any other null marker than the default, an empty field is still null but "" stays empty text.
-    reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST", recursiveFileLookup=True, nullValue="\0")
-    return reader.csv(filesystem.literal(path), schema=schema, inferSchema=schema is None, enforceSchema=False)
-
-
-def read_sheets(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read spreadsheet exports that share one header, as text cells under normalised names.
-
-    Returns the arrival columns, ``columns`` and ``MALFORMED``; columns with blank or other headers
-    are dropped. Unless the files carry them, the arrival columns are a file's path and modification time,
-    and an id that grows through the file. A first pass checks that every file has the header.
-    """
-    reader, path = spark.read.options(**DIALECT, recursiveFileLookup=True), filesystem.literal(path)
-    header = reader.csv(path).first() or []
-    positions = bind_header(header, required=columns)
-
-    cells = [f"cell_{position}" for position in range(len(header))]
-    declared = schemas.schema(**dict.fromkeys([*cells, MALFORMED], schemas.TEXT))
-    values = {
-        "row_id": F.monotonically_increasing_id(),
-        "file_name": F.col("_metadata.file_path"),
-        "exported_at": F.col("_metadata.file_modification_time"),
-        **{name: F.col(cells[position]) for name, position in positions.items()},
-    }
-    is_header = (F.array(*cells) == F.lit(list(header))) & F.isnull(MALFORMED)
-    records = reader.csv(path, schema=declared, columnNameOfCorruptRecord=MALFORMED).select(
-        *[values[field.name].try_cast(field.dataType).alias(field.name) for field in schemas.ARRIVAL],
-        *[values[name].alias(name) for name in columns],
-        MALFORMED,
-        F.col("_metadata.file_path").alias("_path"),
-        is_header.alias("_is_header"),
-    )
-    stranger = records.groupBy("_path").agg(F.bool_or("_is_header").alias("fits")).where("NOT fits").first()
+    options = {**DIALECT, "nullValue": "\0"}
+    if schema is None:
+        reader = spark.read.options(**options, header=True, inferSchema=True, recursiveFileLookup=True)
+        schema = reader.csv(filesystem.literal(path)).schema
+    header = F.from_csv("header", schemas.as_text(schema).toDDL(), options)
+    fits = F.array(*[header[name] for name in schema.names]) == F.lit(schema.names)
+    stranger = read_headers(files).where(~fits).agg(F.min("location")).first()[0]
     if stranger:
-        raise HeaderError(f"{stranger['_path']} does not have the header of the other files: {list(header)}")
-    return records.where(~F.col("_is_header")).drop("_path", "_is_header")
+        raise HeaderError(f"{stranger} does not have the columns {', '.join(schema.names)}")
+    records = read_records(files).where(F.col("record_number") > HEADER)
+    return records.select(F.inline(F.array(F.from_csv("record", schema.toDDL(), {**options, "mode": "FAILFAST"}))))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from stockcast.errors import HeaderError
 from stockcast.jobs import archive, loading
 from stockcast.operators import records
-from stockcast.sources.bucket import list_folder, text_lines
+from stockcast.sources.bucket import list_folder
+from stockcast.sources.csv_blocks import read_records
 from tests.comparison import assert_rows
-from tests.made_up import STOCK_HEADER, frame, write_files
+from tests.made_up import SALES_HEADER, STOCK_HEADER, frame, write_files
 
 OBJECTS = {"a/same.csv": "old", "b/same.csv": "\ufeffnew\r\n", "b/c/_é 1.gz": "x", "empty": ""}
 
@@ -32,9 +33,9 @@ def test_records_agree_with_the_csv_module_wherever_blocks_are_cut(spark, tmp_pa
     pieces = ['"', '"', '""', ",", ",", ',"', '",', "\n", "\r\n", "é", "ab", " "]
     # The ending closes any quote that is still open.
     files = {f"{n}.csv": "".join(chance.choices(pieces, k=chance.randrange(120))) + 'x"\nend' for n in range(40)}
-    lines = text_lines(list_folder(spark, write_files(tmp_path, files)), block_bytes)
+    found = read_records(list_folder(spark, write_files(tmp_path, files)), block_bytes)
     assert_rows(
-        records.number_records(lines).withColumn("record", records.split_fields(F.col("record"))),
+        found.select("object_key", "record_number", records.split_fields(F.col("record"))),
         [
             (name, number, fields)
             for name, text in files.items()
@@ -109,3 +110,10 @@ def test_a_backfill_loads_each_object_once_and_explains_what_it_refuses(spark, t
         loading.quarantine(table).drop("content"),
         [("sales/a.csv", 2, "bad_date: order_date"), ("sales/b/c.csv", 0, "colliding_header: revenue")],
     )
+
+
+def test_an_archived_file_that_was_written_again_is_loaded_again(spark, tmp_path):
+    for order in ("O1", "O22"):
+        bucket = write_files(tmp_path / "bucket", {"sales/a.csv": f"{SALES_HEADER}\n{order},,,,,,,"})
+        table = archive.backfill_sales(spark, bucket, str(tmp_path / "sales"))
+    assert_rows(table.read().select("order_number"), [("O1",), ("O22",)])

@@ -1,28 +1,22 @@
 """Loading CSV exports and merging them. The broken cells are made up for the tests."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 
 from stockcast import schemas
 from stockcast.errors import HeaderError, SchemaMismatchError
-from stockcast.jobs import database, exports, loading
+from stockcast.jobs import database, loading
 from stockcast.operators.cleaning import SALES_SHEET
-from stockcast.sources.csv_files import publish_csv
+from stockcast.sources.csv_files import publish_csv, read_csv
 from stockcast.sources.datasets import read_source
 from stockcast.sources.table import Table
 from tests.comparison import assert_rows
 from tests.made_up import PLANNING_HEADER, SALES_HEADER, STOCK_HEADER, exported, frame, write_files
 
 
-@pytest.fixture(params=["whole files", "blocks"])
-def either_reader(request, monkeypatch):
-    if request.param == "blocks":
-        monkeypatch.setattr(exports, "LONG_FILE_BYTES", 1)
-
-
-@pytest.mark.usefixtures("either_reader")
 def test_a_stock_sheet_is_cleaned_into_table_and_csv(spark, tmp_path):
     lines = ["\ufeff" + STOCK_HEADER, 'S1,"Nuts, ""Co"" ",W1,7210, 20.13 ," 1,45,137.30 ",Kg,30,48, -  ', ",,,,,,,,,"]
     source = write_files(tmp_path / "in", {"count.csv": "\r\n".join([*lines, "S2,V,W1,5,1,5,Kg,6 weeks,48,2"])})
@@ -35,7 +29,6 @@ def test_a_stock_sheet_is_cleaned_into_table_and_csv(spark, tmp_path):
     assert rejected.reason == "bad_number: average_lead_time" and "6 weeks" in rejected.content
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_sales_files_are_loaded_once_each(spark, tmp_path):
     header, target = f"{SALES_HEADER},,", str(tmp_path / "sales")
     first = f'{header}\nO1,5-Oct-23,S1,W1,NA,2,1.5,3.005,"a\nnote",\nO2,too,short\n,,,,,,,,,\n'
@@ -52,11 +45,63 @@ def test_sales_files_are_loaded_once_each(spark, tmp_path):
     assert_rows(loading.quarantine(table).select("reason", "content"), [("wrong_field_count", "O2,too,short")])
 
 
-def test_both_readers_know_a_file_by_the_same_name(spark, tmp_path, monkeypatch):
-    source = write_files(tmp_path / "in", {"mémo 1+1.csv": f"{SALES_HEADER}\nO1,,,,,,,\n"})
-    loading.load_sales(spark, source, str(tmp_path / "sales"))
-    monkeypatch.setattr(exports, "LONG_FILE_BYTES", 1)
-    assert loading.load_sales(spark, source, str(tmp_path / "sales")).read().count() == 1
+def orders(*numbers, quantity=1):
+    return "\n".join([SALES_HEADER, *[f"{number},,S1,W1,,{quantity},," for number in numbers]]) + "\n"
+
+
+def assert_accounts_for(table, records):
+    """Every record is accepted or quarantined, under an id of its own."""
+    ids = [row.row_id for rows in (table.read(), loading.quarantine(table)) for row in rows.collect()]
+    assert len(ids) == len(set(ids)) == records
+
+
+def test_a_new_export_under_a_known_name_is_loaded(spark, tmp_path):
+    for text in (orders("O1"), orders("O2", "O3")):
+        source = write_files(tmp_path / "in", {"mémo 1+1.csv": text})
+        os.utime(f"{source}/mémo 1+1.csv", (1e9, 1e9))
+        table = loading.load_sales(spark, source, str(tmp_path / "sales"))
+    assert_rows(table.read().select("order_number"), [("O1",), ("O2",), ("O3",)])
+    assert_accounts_for(table, 3)
+
+
+def test_a_repeated_header_is_a_record_like_any_other(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"a.csv": orders("O1") + orders("O2"), "b.csv": orders("O3")})
+    table = loading.load_sales(spark, source, str(tmp_path / "sales"))
+    assert_rows(loading.quarantine(table).select("reason"), [("bad_date: order_date",)])
+    assert_accounts_for(table, 4)
+
+
+def test_files_of_one_time_arrive_in_the_order_of_their_names(spark, tmp_path):
+    files = {"a.csv": orders("O2", "O3", "O1", quantity=111), "b.csv": orders("O1", quantity=222)}
+    source = write_files(tmp_path / "in", files)
+    for name in files:
+        os.utime(f"{source}/{name}", (1e9, 1e9))
+    table = loading.merge_files(spark, source, str(tmp_path / "sales"), SALES_SHEET)
+    assert_rows(table.read().select("order_number", "order_quantity"), [("O1", 222.0), ("O2", 111.0), ("O3", 111.0)])
+    assert_rows(loading.ledger(table).select("accepted_rows"), [(3,), (1,)])
+    assert_accounts_for(table, 3)
+
+
+def test_a_rerun_opens_no_file_that_is_already_loaded(spark, tmp_path):
+    def write_old_file(text):
+        write_files(tmp_path / "in", {"a.csv": text})
+        os.utime(tmp_path / "in/a.csv", (1e9, 1e9))
+
+    write_old_file(orders("O1"))
+    loading.load_sales(spark, str(tmp_path / "in"), str(tmp_path / "sales"))
+    # Of the same size and time, but with a header that would stop any load that read it.
+    write_old_file("x" * len(orders("O1")))
+    source = write_files(tmp_path / "in", {"b.csv": orders("O2")})
+    assert_accounts_for(loading.load_sales(spark, source, str(tmp_path / "sales")), 2)
+
+
+def test_cleaned_csv_is_typed_by_inference_or_checked_against_its_schema(spark, tmp_path):
+    source = write_files(tmp_path, {"a.csv": "day,amount\n2023-10-05,1.5\n"})
+    assert_rows(read_csv(spark, source), [(dt.date(2023, 10, 5), 1.5)])
+    with pytest.raises(HeaderError):
+        read_csv(spark, source, schemas.schema(amount=schemas.NUMBER, day=schemas.DATE))
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_csv(spark, source, schemas.schema(day=schemas.DATE, amount=schemas.WHOLE)).collect()
 
 
 def test_an_export_of_empty_files_loads_nothing(spark, tmp_path):
@@ -64,7 +109,6 @@ def test_an_export_of_empty_files_loads_nothing(spark, tmp_path):
     assert not loading.load_sales(spark, source, str(tmp_path / "sales")).commits()
 
 
-@pytest.mark.usefixtures("either_reader")
 @pytest.mark.parametrize(
     ("files", "message"),
     [

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stockcast.operators import records
+from stockcast import schemas
 from stockcast.operators.ordering import magnitude_band
 from stockcast.plans.catalog import ready_made_queries
-from stockcast.sources.bucket import list_folder, text_lines
+from stockcast.sources.csv_blocks import BLOCK_BYTES
+from stockcast.sources.csv_files import read_csv
 from tests.made_up import write_files
 
 # The most shuffles that each query may take.
@@ -71,8 +72,9 @@ def test_all_amounts_of_money_fit_in_a_few_thousand_bands(spark):
     assert 2 * spark.range(1).select(magnitude_band(F.lit(1e26))).first()[0] < 6000
 
 
-def test_one_long_file_is_numbered_by_several_tasks(spark, tmp_path):
-    files = list_folder(spark, write_files(tmp_path, {"long.csv": "a,b\n" * 3000}))
-    numbered = records.number_records(text_lines(files, block_bytes=500))
-    shares = [spark.read.parquet(part).count() for part in numbered.inputFiles()]
-    assert sum(shares) == 3000 and max(shares) < 1500
+def test_one_long_file_with_line_breaks_in_its_cells_is_read_by_several_tasks(spark, tmp_path):
+    note, rows = "line\n" * 200, 3 * BLOCK_BYTES // 1000
+    folder = write_files(tmp_path, {"long.csv": "note\n" + f'"{note}"\n' * rows})
+    notes = read_csv(spark, folder, schemas.schema(note=schemas.TEXT)).where(F.col("note") == note)
+    shares = dict(notes.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()).values()
+    assert sum(shares) == rows > max(shares)
