@@ -185,3 +185,8 @@ def failing_cells(export: DataFrame, sheet: Sheet) -> DataFrame:
     ]
     all_cells = export.select("row_id", "file_name", F.inline(F.array(*verdicts)))
     return all_cells.where(F.isnotnull("reason")).select("row_id", "column_name", "file_name", "raw_value", "reason")
+
+
+def parse_column(rows: DataFrame, name: str, rule: cells.CellRule) -> DataFrame:
+    """Each ``row_id`` with one cell as it was written and as ``rule`` reads it; null where it cannot."""
+    return rows.select("row_id", F.col(name).alias("raw_value"), rule.value(F.col(name)).alias(name))

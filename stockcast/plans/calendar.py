@@ -18,3 +18,5 @@ EXPLORATION_SPLIT = dt.date(2023, 2, 28)
 # The first week of the last quarter, on which prediction intervals are checked.
 LAST_QUARTER = LAST_WEEK - dt.timedelta(weeks=12)
 LAST_FOUR_WEEKS = [LAST_WEEK - dt.timedelta(weeks=back) for back in (3, 2, 1, 0)]
+# The day on which the exports are first loaded into the relational database.
+FIRST_LOAD = dt.date(2023, 11, 15)

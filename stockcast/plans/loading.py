@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from stockcast import schemas
 from stockcast.functions import cells
-from stockcast.jobs import archive, database, loading, refresh
+from stockcast.jobs import archive, database, loading, refresh, relational
 from stockcast.operators import cleaning
 from stockcast.operators.cleaning import PLANNING_SHEET, SALES_SHEET, STOCK_SHEET, Sheet
+from stockcast.plans.calendar import FIRST_LOAD
 from stockcast.runtime import run_concurrently, scratch_path
 from stockcast.sources.csv_files import publish_csv, read_csv
 from stockcast.sources.database import Database
@@ -92,6 +93,15 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.copy_to_database(sales, Database.in_process(spark), "sales", split_on="order_date")
 
 
+def database_load_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's rows and classes in an in-process database after three loads, which needs a local session."""
+    target = Database.in_process(spark)
+    exports = [load(spark, data_dir, name) for name in ("order_export", "inventory_export")]
+    for arrived in ([export.where(F.to_date("exported_at") < FIRST_LOAD) for export in exports], exports, exports):
+        relational.load_and_classify(*arrived, target)
+    return relational.sku_totals(target)
+
+
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned stock sheets as read back from the CSV files that they were written to."""
     path = scratch_path(spark, "cleaned-stock")
@@ -139,19 +149,9 @@ def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "inventory_export").select("row_id", *amounts)
 
 
-def _order_dates(export: DataFrame, rule: cells.CellRule) -> DataFrame:
-    typed = F.col("order_date")
-    return export.select("row_id", typed.alias("raw_value"), rule.value(typed).alias("order_date"))
-
-
 def parse_short_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported order date, read as written like ``5-Oct-23``; null where it is not."""
-    return _order_dates(load(spark, data_dir, "order_export"), cells.SHORT_DATE)
-
-
-def parse_iso_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every exported order date, read as written like ``2023-10-05``; null where it is not."""
-    return _order_dates(load(spark, data_dir, "order_export"), cells.ISO_DATE)
+    return cleaning.parse_column(load(spark, data_dir, "order_export"), "order_date", cells.SHORT_DATE)
 
 
 def rescale_stock(spark: SparkSession, data_dir: str) -> DataFrame:

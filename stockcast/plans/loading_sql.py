@@ -101,8 +101,6 @@ _RAW_DATES = "SELECT row_id, order_date AS raw_value FROM order_export"
 
 PARSE_SHORT_DATE = f"SELECT *, {_short_date(_trimmed('raw_value'))} AS order_date FROM ({_RAW_DATES})"
 
-PARSE_ISO_DATE = f"SELECT *, {_iso_date(_trimmed('raw_value'))} AS order_date FROM ({_RAW_DATES})"
-
 RESCALE_STOCK = f"SELECT row_id, sku_id, warehouse_id, current_inventory_quantity FROM ({CLEAN_STOCK})"
 
 STOCK_VALUE = f"SELECT row_id, current_inventory_quantity, cost_per_sku, total_value FROM ({CLEAN_STOCK})"
@@ -273,3 +271,15 @@ SELECT object_key, row_number() OVER (ORDER BY object_key) AS file_number, base_
     sha256(body) AS sha256, base_name <> '' AND object_key = max(object_key) OVER (PARTITION BY base_name) AS landed
 FROM (SELECT *, string_split(object_key, '/')[-1] AS base_name FROM bucket_objects)
 """
+
+DATABASE_LOAD_AND_CLASSIFY = f"""
+SELECT sku_id, count(sold) AS sales_rows, count(held) AS inventory_rows, count(abc_category) AS class_rows,
+    coalesce(sum(order_quantity), 0) AS order_quantity, coalesce(sum(revenue), 0)::DECIMAL(28, 2) AS revenue,
+    coalesce(sum(total_value), 0) AS total_value, max(abc_category) AS abc_category, max(xyz_category) AS xyz_category
+FROM (
+    SELECT sku_id, true AS sold, order_quantity, revenue FROM ({CLEAN_SALES})
+    UNION ALL BY NAME SELECT sku_id, true AS held, total_value FROM ({CLEAN_STOCK})
+    UNION ALL BY NAME SELECT DISTINCT * FROM ({_classes_of(CLEAN_SALES, CLEAN_STOCK)})
+)
+GROUP BY sku_id
+"""
