@@ -1,7 +1,8 @@
 """Run the sales and inventory jobs.
 
 SALES and INVENTORY are a table written by a job, a Parquet file or folder, cleaned CSV (a path ending
-in .csv), or db:NAME for a table of the database at --db-url.
+in .csv), or db:NAME for a table of the database at --db-url. The TARGET of the load commands and of
+classify may be db:NAME too.
 """
 
 from __future__ import annotations
@@ -14,22 +15,20 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from stockcast import schemas
 from stockcast.errors import StockcastError
 from stockcast.functions.numbers import total
-from stockcast.jobs import archive, backtesting, database, forecasting, loading, refresh, reports
-from stockcast.jobs.exports import read_export
+from stockcast.jobs import archive, backtesting, database, forecasting, loading, refresh, relational, reports, review
 from stockcast.models.trees import FORECAST_FOREST, ForestSettings
-from stockcast.operators.cleaning import SALES_SHEET, STOCK_SHEET
+from stockcast.operators.cleaning import PLANNING_SHEET, SALES_SHEET, STOCK_SHEET
 from stockcast.operators.demand import GRAINS
 from stockcast.operators.features import Target
 from stockcast.operators.splits import TRAIN_SHARE
 from stockcast.plans.catalog import ready_made_queries
 from stockcast.session import build_session
 from stockcast.sources.database import Database
-from stockcast.sources.datasets import conform, read_source
+from stockcast.sources.datasets import read_source
 from stockcast.sources.filesystem import publishing
 from stockcast.sources.streams import watch_folder
 from stockcast.sources.table import Table
@@ -56,18 +55,22 @@ def _database(spark: SparkSession, args: Arguments) -> Database:
     return Database(spark, args.db_url, json.loads(args.db_properties.read_text()) if args.db_properties else {})
 
 
-def _read(spark: SparkSession, args: Arguments, location: str, schema: StructType, split_on: str) -> DataFrame:
-    if location.startswith("db:"):
-        return conform(_database(spark, args).read(location.removeprefix("db:"), split_on), schema)
-    return read_source(spark, location, schema)
+def _database_table(location: str) -> str | None:
+    return location.removeprefix("db:") if location.startswith("db:") else None
+
+
+def _read(spark: SparkSession, args: Arguments, location: str, kind: str) -> DataFrame:
+    if name := _database_table(location):
+        return relational.read_table(_database(spark, args), kind, name)
+    return read_source(spark, location, schemas.DATABASE_TABLES[kind])
 
 
 def _sales(spark: SparkSession, args: Arguments) -> DataFrame:
-    return _read(spark, args, args.sales, schemas.SALES, split_on="order_date")
+    return _read(spark, args, args.sales, "sales")
 
 
 def _inventory(spark: SparkSession, args: Arguments) -> DataFrame:
-    return _read(spark, args, args.inventory, schemas.INVENTORY, split_on="average_lead_time")
+    return _read(spark, args, args.inventory, "inventory")
 
 
 def _report_load(table: Table) -> None:
@@ -77,19 +80,28 @@ def _report_load(table: Table) -> None:
 
 def load_sales(spark: SparkSession, args: Arguments) -> None:
     """Clean raw sales exports and append them to a typed table."""
-    _report_load(loading.load_sales(spark, args.source, args.target))
+    if name := _database_table(args.target):
+        relational.load_export(args.source, SALES_SHEET, _database(spark, args), name)
+    else:
+        _report_load(loading.load_sales(spark, args.source, args.target))
 
 
 def load_inventory(spark: SparkSession, args: Arguments) -> None:
     """Clean raw stock sheets and append them to a typed table."""
-    _report_load(loading.load_inventory(spark, args.source, args.target))
+    if name := _database_table(args.target):
+        relational.load_export(args.source, STOCK_SHEET, _database(spark, args), name)
+    else:
+        _report_load(loading.load_inventory(spark, args.source, args.target))
 
 
 def load_plans(spark: SparkSession, args: Arguments) -> None:
     """Load the planners' feature files, each wholly or not at all."""
-    table = loading.load_prediction_data(spark, args.source, args.target)
-    _report_load(table)
-    loading.refused_files(table).show(truncate=False)
+    if name := _database_table(args.target):
+        relational.load_export(args.source, PLANNING_SHEET, _database(spark, args), name)
+    else:
+        table = loading.load_prediction_data(spark, args.source, args.target)
+        _report_load(table)
+        loading.refused_files(table).show(truncate=False)
 
 
 def merge_sales(spark: SparkSession, args: Arguments) -> None:
@@ -127,13 +139,22 @@ def build_database(spark: SparkSession, args: Arguments) -> None:
 
 
 def copy_to_database(spark: SparkSession, args: Arguments) -> None:
-    """Append a table or cleaned CSV to one of the five tables of a relational database."""
-    _database(spark, args).append(read_source(spark, args.source, schemas.DATABASE_TABLES[args.table]), args.table)
+    """Append a table or cleaned CSV to one of the five tables of a relational database, or --replace its rows."""
+    rows = read_source(spark, args.source, schemas.DATABASE_TABLES[args.table])
+    _database(spark, args).load({args.table: rows}, args.replace)
 
 
 def classify(spark: SparkSession, args: Arguments) -> None:
-    """Append the ABC/XYZ classes to a table."""
-    refresh.append_classes(_sales(spark, args), _inventory(spark, args), args.target)
+    """Append the ABC/XYZ classes to a table, or make them the content of a database table."""
+    if name := _database_table(args.target):
+        relational.store_classes(_sales(spark, args), _inventory(spark, args), _database(spark, args), name)
+    else:
+        refresh.append_classes(_sales(spark, args), _inventory(spark, args), args.target)
+
+
+def load_and_classify(spark: SparkSession, args: Arguments) -> None:
+    """Load new sales exports and stock sheets into a relational database, and bring its classes up to date."""
+    relational.load_and_classify(args.sales_export, args.stock_export, _database(spark, args))
 
 
 def explore(spark: SparkSession, args: Arguments) -> None:
@@ -160,6 +181,23 @@ def backtest(spark: SparkSession, args: Arguments) -> None:
     result.scores.show()
 
 
+def backtest_export(spark: SparkSession, args: Arguments) -> None:
+    """Backtest straight from raw sales exports, and write the rejected rows to --output."""
+    grains = [GRAINS[args.period]]
+    backtesting.backtest_export(spark, args.source, grains, args.output, args.train_share).show()
+
+
+def store_forecast(spark: SparkSession, args: Arguments) -> None:
+    """Add a week's or month's forecast to a table, to be reviewed when its sales have come in."""
+    target = Target(args.period, args.year, args.month, args.week)
+    review.store_forecasts(_sales(spark, args), _inventory(spark, args), [target], args.target)
+
+
+def review_forecasts(spark: SparkSession, args: Arguments) -> None:
+    """Hold the stored forecasts at --source against the sales of their periods."""
+    review.review_forecasts(_sales(spark, args), args.source, args.output)
+
+
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit the weekly forest and save it."""
     forecasting.train_weekly_model(_sales(spark, args), args.model, ForestSettings(args.trees))
@@ -167,8 +205,8 @@ def train(spark: SparkSession, args: Arguments) -> None:
 
 def score(spark: SparkSession, args: Arguments) -> None:
     """Score the planners' feature files with a saved model, into a predictions table."""
-    export = read_export(spark, args.source, schemas.WEEKLY_PREDICTION_DATA.names)
-    forecasting.score_plans(export, args.model, args.target)
+    export, files = loading.read_new_files(spark, args.source, args.target, PLANNING_SHEET)
+    forecasting.score_plans(export, args.model, args.target, files)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -183,6 +221,8 @@ OPTIONS = {
     "output": {"required": True, "help": "folder to write"},
     "sales": {"required": True},
     "inventory": {"required": True},
+    "sales-export": {"required": True, "help": "file or folder of raw sales exports"},
+    "stock-export": {"required": True, "help": "file or folder of raw stock sheets"},
     "bucket": {"required": True, "help": "folder or URI of the bucket"},
     "key": {"help": "key of one object"},
     "data": {"required": True, "help": "folder of the Parquet input tables"},
@@ -198,7 +238,8 @@ OPTIONS = {
     "week": {"type": int, "help": "ISO week number, for a weekly forecast"},
     "trees": {"type": int, "default": FORECAST_FOREST.trees, "help": "size of the forest (%(default)s)"},
     "train-share": {"type": float, "default": TRAIN_SHARE, "help": "share of the rows that train (%(default)s)"},
-    "tune": {"action": "store_true", "help": "also search for better settings"},
+    "replace": {"action": "store_true", "help": "remove the table's rows in the same transaction"},
+    "tune": {"action": "store_true", "help": "also search for better settings; this takes hundreds of fits"},
     "leak-free": {"action": "store_true", "help": "keep each period's own quantity out of its features"},
     "full-history": {"action": "store_true", "help": "train on all earlier periods"},
 }
@@ -213,12 +254,16 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], None], list[str]] = {
     land: ["bucket", "key", "output"],
     backfill: ["bucket", "target"],
     build_database: ["data", "output"],
-    copy_to_database: ["source", "table"],
+    copy_to_database: ["source", "table", "replace"],
+    load_and_classify: ["sales-export", "stock-export"],
     classify: ["sales", "inventory", "target"],
     explore: ["sales", "split-date", "output"],
     forecast: ["sales", "inventory", "period", "year", "month", "week", "trees", "leak-free", "full-history", "output"],
     replenish: ["sales", "inventory", "year", "month", "trees", "output"],
     backtest: ["sales", "period", "train-share", "tune", "leak-free"],
+    backtest_export: ["source", "period", "train-share", "output"],
+    store_forecast: ["sales", "inventory", "period", "year", "month", "week", "target"],
+    review_forecasts: ["source", "sales", "output"],
     train: ["sales", "trees", "model"],
     score: ["source", "model", "target"],
     query: ["name", "data", "output"],

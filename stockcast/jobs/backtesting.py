@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockcast.jobs.exports import read_export
 from stockcast.models import tuning
 from stockcast.models.evaluation import score_models
 from stockcast.models.trees import BACKTEST_MODELS, Settings
+from stockcast.operators import cleaning
 from stockcast.operators.demand import Grain
 from stockcast.operators.features import training_table
 from stockcast.operators.splits import TRAIN_SHARE, Holdout, split_in_time
+from stockcast.runtime import materialize_sized, run_concurrently
+from stockcast.sources.filesystem import publishing
 
 log = logging.getLogger(__name__)
 
@@ -66,3 +72,34 @@ def backtest(
     searches = {"random_forest": tune_forest, "boosted_trees": tune_boosting} if tune else {}
     winners = {name: tuning.winner(run(holdout)) for name, run in searches.items()}
     return Backtest(score_models(holdout, models or BACKTEST_MODELS[grain.name]), winners, leaking)
+
+
+def backtest_export(
+    spark: SparkSession,
+    source: str,
+    grains: Sequence[Grain],
+    quarantine: str,
+    train_share: float = TRAIN_SHARE,
+    models: Mapping[str, Settings] | None = None,
+) -> DataFrame:
+    """The scores of ``backtest`` at each grain, on the accepted rows of the raw sales exports at ``source``.
+
+    No sales table is needed. The rejected rows are written to the new folder ``quarantine``, each with its reason.
+    """
+    sheet = cleaning.SALES_SHEET
+    with publishing(spark, quarantine) as draft:
+        checked = materialize_sized(cleaning.check_rows(read_export(spark, source, sheet.schema.names).rows, sheet))
+        cleaning.quarantined(checked).write.parquet(draft)
+    accepted, rejected = checked.agg(F.count_if(F.isnull("reason")), F.count("reason")).first()
+
+    def score(grain: Grain) -> DataFrame:
+        scores = backtest(cleaning.accepted(checked), grain, train_share, models=models).scores
+        return scores.select(
+            F.lit(grain.name).alias("grain"),
+            "model",
+            F.lit(accepted).cast("long").alias("accepted_rows"),
+            F.lit(rejected).cast("long").alias("rejected_rows"),
+            *scores.drop("model").columns,
+        )
+
+    return reduce(DataFrame.union, run_concurrently(spark, [partial(score, grain) for grain in grains]))

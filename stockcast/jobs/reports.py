@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from stockcast.models.clusters import cluster_profiles, season_profiles
 from stockcast.models.encoding import FeatureLayout, feature_matrix
 from stockcast.models.factors import fit_factors
-from stockcast.operators import exploration
+from stockcast.operators import exploration, indicators
 from stockcast.operators.classification import revenue_totals
 from stockcast.operators.demand import MONTHLY, Grain, period_demand
 from stockcast.operators.features import training_table
@@ -47,7 +48,7 @@ def explore_sales(sales: DataFrame, split_date: dt.date, output: str) -> DataFra
         **sections,
         "month_by_year": exploration.month_by_year(sections["month"]),
         "chart_bounds": exploration.chart_bounds(cells, dimensions),
-        "preview": sales.limit(exploration.PREVIEW_ROWS),
+        "preview": exploration.preview(sales),
     }
     writers = {f"{name}.csv": partial(_write_chart_table, table) for name, table in tables.items()}
     publish_folder(sales.sparkSession, output, writers)
@@ -97,3 +98,11 @@ def approximate_abc(sales: DataFrame, output: str) -> DataFrame:
     log.info("class A earns more than %s and class B more than %s", *cutoffs)
     write_text(sales.sparkSession, f"{output}/cutoffs.json", json.dumps(cutoffs._asdict(), default=str))
     return revenues.withColumn("abc_category", cutoffs.abc_category(F.col("revenue")))
+
+
+def export_indicators(rows: DataFrame, index: str, output: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Write ``indicators.encode_text_columns`` of any table with the indicators' names in order, and return it."""
+    encoded, names = indicators.encode_text_columns(rows, index, columns)
+    writers = {"rows": encoded.write.parquet, "indicators.csv": partial(write_csv, names.orderBy("position"))}
+    publish_folder(rows.sparkSession, output, writers)
+    return rows.sparkSession.read.schema(encoded.schema).parquet(f"{output}/rows")

@@ -43,6 +43,12 @@ class Target:
         """The target's value of each period column."""
         return {name: getattr(self, name) for name in self.grain.period}
 
+    def days(self) -> list[dt.date]:
+        """The calendar days of the period. A week has only those that lie in its month."""
+        first = dt.date(self.year, self.month, 1)
+        month = [day for offset in range(31) if (day := first + dt.timedelta(days=offset)).month == self.month]
+        return [day for day in month if self.period == "month" or day.isocalendar().week == self.week]
+
     def columns(self) -> list[Column]:
         """The target as constant period columns."""
         return [F.lit(value).alias(name) for name, value in self.parts.items()]

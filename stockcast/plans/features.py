@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stockcast.jobs import reports
 from stockcast.jobs.backtesting import hold_out
+from stockcast.models import drift
 from stockcast.models.encoding import FeatureLayout
-from stockcast.operators import demand, features
+from stockcast.operators import cleaning, demand, features
 from stockcast.operators.demand import MONTHLY, WEEKLY, Grain
 from stockcast.operators.ordering import with_position
 from stockcast.plans.calendar import LAST_WEEK, NEXT_MONTH, NEXT_WEEK
@@ -83,6 +84,17 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*PAIR, *MONTHLY.period, by_name.alias("indicators"))
 
 
+def encode_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory with its vendor, warehouse and units as sparse 0/1 indicators."""
+    return reports.export_indicators(load(spark, data_dir, "inventory"), "sku_id", scratch_path(spark, "indicators"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each of the planners' features lies from the weekly model's training data."""
+    plans = cleaning.clean(load(spark, data_dir, "prediction_export"), cleaning.PLANNING_SHEET)
+    return drift.feature_drift(weekly_features(spark, data_dir), plans, WEEKLY.history_columns)
+
+
 def backtest_split_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weekly and monthly training row's place in time order, side of the split and validation fold."""
 

@@ -1,5 +1,7 @@
 """The results of ``plans.features`` in DuckDB SQL."""
 
+from stockcast.plans.loading_sql import CLEAN_PLANS
+
 _LINES = """
 SELECT sku_id, warehouse_id, year(order_date)::INTEGER AS year, month(order_date)::INTEGER AS month,
     week(order_date)::INTEGER AS week, order_quantity
@@ -151,3 +153,51 @@ FROM (
     WHERE sku_id IS NOT NULL AND warehouse_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL
 ) WINDOW pair AS (PARTITION BY sku_id, warehouse_id ORDER BY order_date)
 """
+
+ENCODE_TEXT_COLUMNS = """
+WITH indicators AS (
+    SELECT *, (row_number() OVER (ORDER BY place, value NULLS LAST) - 1)::INTEGER AS position,
+        ['vendor_name', 'warehouse_id', 'units'][place] || '_' || coalesce(value, 'None') AS name
+    FROM (
+        SELECT DISTINCT unnest([1, 2, 3]) AS place, unnest([vendor_name, warehouse_id, units]) AS value FROM inventory
+    )
+)
+SELECT inventory.* EXCLUDE (vendor_name, warehouse_id, units),
+    (SELECT count(*)::INTEGER FROM indicators) AS indicator_count,
+    [vendor.position, site.position, unit.position] AS active_positions,
+    [vendor.name, site.name, unit.name] AS active_names
+FROM inventory
+JOIN indicators vendor ON vendor.place = 1 AND vendor.value IS NOT DISTINCT FROM vendor_name
+JOIN indicators site ON site.place = 2 AND site.value IS NOT DISTINCT FROM warehouse_id
+JOIN indicators unit ON unit.place = 3 AND unit.value IS NOT DISTINCT FROM units
+"""
+
+_DRIFTING = ["lag_1", "lag_2", "lag_7", "rolling_avg_3_weeks", "cumulative_sum"]
+_BY_FEATURE = f"unnest({_DRIFTING}) AS feature, round(unnest([{', '.join(_DRIFTING)}]), 6) AS value"
+
+FEATURE_DRIFT = f"""
+WITH observed AS (
+    SELECT true AS trains, {_BY_FEATURE} FROM ({WEEKLY_FEATURES})
+    UNION ALL SELECT false, {_BY_FEATURE} FROM ({CLEAN_PLANS})
+), sides AS (
+    SELECT feature, count(value) FILTER (trains) AS train_rows, count(value) FILTER (NOT trains) AS score_rows,
+        count(*) FILTER (NOT trains AND value IS NULL) AS missing_rows,
+        list(value ORDER BY value) FILTER (trains AND value IS NOT NULL) AS sorted
+    FROM (SELECT unnest({_DRIFTING}) AS feature) LEFT JOIN observed USING (feature) GROUP BY feature
+), cut AS (
+    SELECT * EXCLUDE (sorted), sorted[1] AS lowest, sorted[-1] AS highest,
+        list_sort(list_distinct([sorted[(tenth * train_rows + 9) // 10] FOR tenth IN range(1, 10)])) AS edges
+    FROM sides WHERE train_rows > 0 AND score_rows > 0
+), bins AS (
+    SELECT feature, edges, count(*) FILTER (value NOT BETWEEN lowest AND highest) AS outside,
+        greatest(count(value) FILTER (trains) / train_rows, 0.0001) AS learnt,
+        greatest(count(value) FILTER (NOT trains) / score_rows, 0.0001) AS scored
+    FROM (SELECT *, len([edge FOR edge IN edges IF edge < value]) AS bin FROM observed JOIN cut USING (feature))
+    GROUP BY feature, edges, train_rows, score_rows, bin
+)
+SELECT * EXCLUDE (sorted) FROM sides LEFT JOIN (
+    SELECT feature, edges, sum((scored - learnt) * ln(scored / learnt)) AS stability_index,
+        sum(outside)::BIGINT AS outside_rows
+    FROM bins GROUP BY ALL
+) USING (feature)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.operators import changes, cleaning, demand, stock
+from stockcast.operators import changes, cleaning, demand, simulation, stock
 from stockcast.plans.calendar import AS_OF, NEXT_WEEK
 from stockcast.runtime import materialize
 from stockcast.schemas import PAIR
@@ -26,6 +26,11 @@ def reorder_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.service_levels(*sales_and_inventory(spark, data_dir), AS_OF)
 
 
+def stock_policy_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the reorder rule would have bought, held and lost for each pair during the last year."""
+    return simulation.simulate_reordering(*sales_and_inventory(spark, data_dir), AS_OF)
+
+
 def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's stock turns in the last year, and its margin per unit of stock value."""
     return stock.turnover(*sales_and_inventory(spark, data_dir), AS_OF)

@@ -7,7 +7,7 @@ from stockcast.plans import classification_sql
 from stockcast.sources.database import Database
 from stockcast.sources.datasets import read_source
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.made_up import STOCK_HEADER, arrow_table, weekly_lines, write_files
+from tests.made_up import SALES_HEADER, STOCK_HEADER, arrow_table, weekly_lines, write_files
 
 
 def test_classes_from_a_database_table(spark, small_dir, tmp_path):
@@ -19,6 +19,24 @@ def test_classes_from_a_database_table(spark, small_dir, tmp_path):
     assert_matches_sql(read_source(spark, str(tmp_path), schemas.ABC_XYZ), classification_sql.ABC_XYZ, small_dir)
 
 
+def test_successive_loads_leave_each_row_in_the_database_once(spark, tmp_path):
+    database = Database.in_process(spark)
+
+    def run(*command):
+        assert main(["--db-url", database.url, *command]) == 0
+
+    stock = write_files(tmp_path / "stock", {"count.csv": f"{STOCK_HEADER}\nS1,,W1,5,,,,,,\nS1,,W2,6,,,,,,"})
+    sales = write_files(tmp_path / "sales", {"sales.csv": f"{SALES_HEADER}\nO1,5-Oct-23,S1,W1,,1,2,2"})
+    run("load-and-classify", "--sales-export", sales, "--stock-export", stock)
+    write_files(tmp_path / "sales", {"sales.csv": f"{SALES_HEADER}\nO22,12-Oct-23,S1,W1,,1,2,2"})
+    run("load-sales", "--source", sales, "--target", "db:sales")
+    run("load-inventory", "--source", stock, "--target", "db:inventory")
+    run("classify", "--sales", "db:sales", "--inventory", "db:inventory", "--target", "db:abc_xyz_table")
+    assert_rows(database.read("sales").select("order_number"), [("O1",), ("O22",)])
+    assert database.read("inventory").count() == 2
+    assert_rows(database.read("abc_xyz_table"), [("S1", "C", "X[SD]")])
+
+
 def test_a_later_count_is_merged_into_a_loaded_inventory(spark, tmp_path):
     target = ["--target", str(tmp_path / "inventory")]
     counts = {"load-inventory": "S1,,W1,5,,,,,,\nS2,,W1,6,,,,,,", "merge-inventory": "S1,,W1,7,,,,,,"}
