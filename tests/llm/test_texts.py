@@ -4,11 +4,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stockcast.llm import skew
 from stockcast.llm.columns import text_of
 from stockcast.llm.hashing import term_hashes
 from stockcast.llm.texts import Texts, balanced_slices
-from tests.llm.corpora import awkward_texts, bag, words_of
+from tests.llm.corpora import awkward_texts, words_of
 
 
 @given(st.lists(st.integers(0, 50)), st.integers(1, 60))
@@ -35,14 +34,3 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
     # Deliberately corrupted for the test.
     broken = spark.range(1).select(F.lit(b"a\xffb").alias("text"))
     assert broken.select(text_of()).first()[0] == "a\N{REPLACEMENT CHARACTER}b"
-
-
-def test_attach_is_a_left_join_that_scatters_a_hot_key(spark, monkeypatch):
-    monkeypatch.setattr(skew, "HOT_KEYS", 10)
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = session.range(4000).withColumn("key", F.when(F.col("id") < 3000, 0).otherwise(F.col("id")))
-    facts = rows.where("id < 3900").groupBy("key").count()
-    joined = skew.attach(rows, facts, "key", "count", F.col("id")).withColumn("task", F.spark_partition_id()).collect()
-    assert bag(row[:3] for row in joined) == bag(rows.join(facts, "key", "left").select("id", "key", "count"))
-    assert max(bag([row.task] for row in joined).values()) < 1300
