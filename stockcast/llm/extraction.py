@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockcast.llm import lstm
 from stockcast.llm.columns import map_texts, text_of
 from stockcast.llm.hashing import term_hashes
-from stockcast.llm.html_blocks import PATH_BITS, PATH_FEATURES, REGION_WORDS, Block, read_blocks
+from stockcast.llm.html_blocks import PATH_BITS, PATH_FEATURES, SURROUNDINGS, Block, read_blocks
 from stockcast.llm.page_layouts import compose_pages
 from stockcast.llm.texts import Texts, offsets_of, owners
 
@@ -26,7 +26,6 @@ BLOCKS_AT_ONCE = 4096
 LabelledPage = tuple[list[Block], list[bool]]
 
 _PATH_BYTES = -(-len(PATH_FEATURES) // 8)
-_SURROUNDINGS = sum(PATH_BITS[f"region {region}"] for region in REGION_WORDS if region not in ("article", "main"))
 
 
 def _shapes(page: Sequence[Block]) -> Iterator[tuple[float, ...]]:
@@ -35,14 +34,18 @@ def _shapes(page: Sequence[Block]) -> Iterator[tuple[float, ...]]:
     while root.parent:
         root = root.parent
     prose = max(root.prose, 1)
+    article, title = PATH_BITS["region article"], PATH_BITS["is h1"]
+    marks_article = any(block.path & article and block.path & title for block in page)
     for block, shared_with_next in zip(page, [*(block.shared_depth for block in page[1:]), 0]):
-        element = block.element
+        element, region = block.element, block.element.region
         parent = element.parent or element
         entered, left = element.depth - block.shared_depth, element.depth - shared_with_next
         yield (
-            *(block.link_share, block.text[-1] in ".!?", parent is root),
+            *(block.link_share, block.text[-1] in ".!?", parent is root, marks_article and not block.path & article),
             *(entered > 1, entered > 2, entered > 3, left > 1, left > 2, left > 3),
             *(element.prose / prose, parent.prose / prose, (parent.parent or parent).prose / prose),
+            # A form or sidebar that holds the title and nearly all the prose is only a wrapper.
+            *((region.prose / prose, region.has_title, not region.has_title) if region else (0, 0, 0)),
         )
 
 
@@ -77,7 +80,7 @@ def _marked_up(blocks: list[Block]) -> list[bool]:
 
     def is_main(block: Block) -> bool:
         is_title = bool(block.path & PATH_BITS["is h1"])
-        elsewhere = block.path & _SURROUNDINGS & ~(PATH_BITS["region header"] if is_title else 0)
+        elsewhere = block.path & SURROUNDINGS & ~(PATH_BITS["region header"] if is_title else 0)
         return bool(block.path & PATH_BITS["in article"]) and not elsewhere and (is_title or block.link_share < 0.8)
 
     return [is_main(block) for block in blocks]
@@ -107,7 +110,7 @@ def fit_labeller(
     """
     sample = [read_blocks(html) for html in _sample(pages, sample_pages, sample_page_bytes)]
     marked = [(blocks, labels) for blocks in sample if any(labels := _marked_up(blocks))]
-    prose = [block.text for blocks in sample for block in blocks if not block.path & _SURROUNDINGS]
+    prose = [block.text for blocks in sample for block in blocks if not block.path & SURROUNDINGS]
     examples = [*labelled, *marked, *compose_pages(prose, composed_pages, seed)]
     sequences = [(np.vstack([*_features([page])]), np.array(labels, np.float32)) for page, labels in examples if page]
     return lstm.train(sequences, seed)

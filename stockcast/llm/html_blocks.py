@@ -47,10 +47,13 @@ PATH_FEATURES = [
     *[f"is {tag}" for tag in BLOCK_TAGS],
 ]
 PATH_BITS = {feature: 1 << number for number, feature in enumerate(PATH_FEATURES)}
+SURROUNDINGS = sum(PATH_BITS[f"region {region}"] for region in REGION_WORDS if region not in ("article", "main"))
 
 _REGION_BITS = {word: PATH_BITS[f"region {region}"] for region, words in REGION_WORDS.items() for word in words}
 _IS_BLOCK = frozenset(BLOCK_TAGS)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Such a class as has-sidebar or tag-social does not say what its element is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 # Python refuses to convert numbers of thousands of digits, and any of more than seven is no character.
 _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
@@ -64,8 +67,11 @@ class Element:
     depth: int
     path: int
     unseen: bool
-    # The characters outside links of all blocks within.
+    # The innermost element, this one included, that is named as one of the ``SURROUNDINGS``.
+    region: Element | None = None
+    # Of all blocks within: the characters outside links, and whether one is a first-level heading.
     prose: int = 0
+    has_title: bool = False
 
 
 @dataclass(frozen=True)
@@ -103,18 +109,21 @@ class _BlockReader(HTMLParser):
         # The classes of html and body describe the whole page and no region of it.
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
-        path = self._open[-1].path | PATH_BITS.get(f"in {tag}", 0) | _REGION_BITS.get(tag, 0)
-        unseen = self._open[-1].unseen or tag in UNSEEN_TAGS
+        outer = self._open[-1]
+        named, unseen = _REGION_BITS.get(tag, 0), outer.unseen or tag in UNSEEN_TAGS
         for name, value in attrs:
             if name in ("class", "id", "role", "itemprop"):
-                for word in _NAME_WORD.findall(value or ""):
-                    path |= _REGION_BITS.get(word.lower(), 0)
+                for word in _NAME_WORD.findall(_MODIFIER.sub("", value or "")):
+                    named |= _REGION_BITS.get(word.lower(), 0)
             elif name == "hidden" or (name == "style" and _NOT_DISPLAYED.search(value or "")):
                 unseen = True
-        self._open.append(Element(tag, self._container, self._container.depth + 1, path, unseen))
+        path = outer.path | PATH_BITS.get(f"in {tag}", 0) | named
+        element = Element(tag, self._container, self._container.depth + 1, path, unseen, has_title=tag == "h1")
+        element.region = element if named & SURROUNDINGS else outer.region
+        self._open.append(element)
         self._open_tags[tag] += 1
         if tag in _IS_BLOCK:
-            self._container = self._open[-1]
+            self._container = element
 
     def handle_endtag(self, tag: str) -> None:
         if not self._open_tags[tag]:
@@ -142,6 +151,7 @@ class _BlockReader(HTMLParser):
             self._end_block()
             self._container = element.parent
             self._container.prose += element.prose
+            self._container.has_title |= element.has_title
             self._shared_depth = min(self._shared_depth, self._container.depth)
         return element.tag
 

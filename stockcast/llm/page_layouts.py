@@ -41,6 +41,8 @@ class _Composer:
     def __init__(self, words: Sequence[str], draw: random.Random) -> None:
         self._words, self._draw = words, draw
         self._style = draw.choice(["semantic", "semantic", "named", "named", "bare", "bare", "table"])
+        self._naming = draw.choice([0.95, 0.95, 0.2] if self._style == "semantic" else [0.9])
+        self._in_one_table = self._style == "table" and draw.random() < 0.6
         self._paragraph_tag = draw.choice(["p", "p", "p", "div"])
 
     def _maybe(self, chance: float, html: str) -> str:
@@ -59,13 +61,14 @@ class _Composer:
         return f"<{tag}>{html}</{tag}>"
 
     def _region(self, region: str, html: str) -> str:
-        if self._style == "semantic" and region in _SEMANTIC_TAGS and self._draw.random() < 0.9:
+        is_named = self._draw.random() < (0.95 if region in ("article", "main") else self._naming)
+        if self._style == "semantic" and region in _SEMANTIC_TAGS and is_named:
             return self._wrap(_SEMANTIC_TAGS[region], html)
-        if self._style in ("semantic", "named") and self._draw.random() < 0.85:
+        if self._style in ("semantic", "named") and is_named:
             tag = self._draw.choice(["div", "div", "section"])
             return f'<{tag} class="{REGION_WORDS[region][0]}">{html}</{tag}>'
         if self._style == "table" and self._draw.random() < 0.7:
-            return f"<table><tr><td>{html}</td></tr></table>"
+            return self._wrap("td", html) if self._in_one_table else f"<table><tr><td>{html}</td></tr></table>"
         return self._wrap("div div div section", html)
 
     def _links(self, most_words: int) -> str:
@@ -91,17 +94,21 @@ class _Composer:
             title = self._maybe(0.6, self._wrap("h3 h4 div", f"<a>{self._prose(2, 8)}</a>"))
             return self._wrap("div span article", f"{title}<p>{self._prose(6, 50)}</p>")
 
+        if self._draw.random() < 0.2:
+            return self._region("sidebar", self._wrap("span p", self._prose(4, 70)))
         heading = self._maybe(0.7, self._wrap("h2 h3 h4", self._phrase("sidebar", 1, 2)))
         teasers = "".join(teaser() for _ in range(self._draw.choice([0, 0, 1, 2, 3])))
         return self._region("sidebar", heading + self._maybe(0.4 if teasers else 1, self._links(9)) + teasers)
 
     def _comments(self) -> str:
-        item, name_tag = self._draw.choice(["div", "div", "li", "article"]), self._draw.choice(["b", "a", "cite", "h4"])
-        named, answerable = self._draw.random() < 0.8, self._draw.random() < 0.4
+        item = self._draw.choice(["div", "div", "span", "li", "article"])
+        name_tag = self._draw.choice(["b", "a", "cite", "h4"])
+        named, answerable = self._draw.random() < 0.7, self._draw.random() < 0.4
         comments = self._maybe(0.7, self._wrap("h2 h3", self._phrase("comments", 0, 2)))
         for _ in range(self._draw.randint(1, 5)):
             name = self._wrap(name_tag, self._prose(1, 3)) if named else ""
-            comments += self._wrap(item, f"{name}<p>{self._prose(3, 70)}</p>{'<a>Reply</a>' if answerable else ''}")
+            said = self._wrap(self._paragraph_tag, self._prose(3, 90))
+            comments += self._wrap(item, name + said + ("<a>Reply</a>" if answerable else ""))
         return self._region("comments", comments + self._maybe(0.3, self._form()))
 
     def _passage(self) -> str:
@@ -124,12 +131,15 @@ class _Composer:
     def _article(self) -> str:
         passages = [self._wrap(self._paragraph_tag, _MARK + self._prose(1, 120))]
         passages += [self._passage() for _ in range(self._draw.choice([0, 1, 2, 3, 5, 8, 12, 24]))]
+        if self._draw.random() < 0.25:
+            size, tag = self._draw.choice([1, 1, 2, 4]), self._draw.choice(["div", "section"])
+            passages = [self._wrap(tag, "".join(passages[at : at + size])) for at in range(0, len(passages), size)]
         for insert in (self._advert, self._sidebar, self._form, self._notice):
-            if self._style in ("semantic", "named") and self._draw.random() < 0.15:
+            if self._style in ("semantic", "named") and self._naming > 0.5 and self._draw.random() < 0.15:
                 passages.insert(self._draw.randint(0, len(passages)), insert())
         body = "".join(passages)
         body = self._maybe(0.3, self._region(self._draw.choice(["article", "main"]), body)) or body
-        title = self._maybe(0.9, self._wrap("h1 h1 h1 h2", _MARK + self._prose(1, 12)))
+        title = self._maybe(0.9, self._wrap("h1 h1 h1 h1 h2 div", _MARK + self._prose(1, 12)))
         if self._style == "semantic" and self._draw.random() < 0.3:
             ending = self._maybe(0.5, f"<footer>{self._prose(2, 20)}</footer>") + self._maybe(0.4, self._comments())
             return f"<article><header>{title}</header>{body}{ending}</article>"
@@ -152,8 +162,11 @@ class _Composer:
             (0.5, self._comments()), (0.5, self._sidebar()), (0.2, self._advert()), (0.2, self._form())
         )
         middle = before + self._article() + after
-        middle = self._maybe(0.4, self._region("main", middle)) or middle
-        page = top + middle + self._maybe(0.9, self._region("footer", footer)) + self._maybe(0.15, self._notice())
+        bottom = self._maybe(0.9, self._region("footer", footer)) + self._maybe(0.15, self._notice())
+        if self._in_one_table:
+            return f"<table><tr>{top}</tr><tr>{middle}</tr><tr>{bottom}</tr></table>"
+        misnamed = self._maybe(0.06, f'<div class="content-sidebar-wrap">{middle}</div>')
+        page = top + (misnamed or self._maybe(0.4, self._region("main", middle)) or middle) + bottom
         kind = self._draw.random()
         if kind < 0.04:
             return "".join(self._passage() for _ in range(self._draw.randint(1, 4)))
@@ -163,7 +176,7 @@ class _Composer:
             return self._article()
         if kind < 0.12 and self._style in ("semantic", "named"):
             return top + before + self._region("footer", footer)
-        return self._maybe(0.3, f"<div>{page}</div>") or page
+        return self._maybe(0.35, self._wrap("div div div form", page)) or page
 
 
 def compose_pages(prose: Sequence[str], count: int, seed: int) -> list[tuple[list[Block], list[bool]]]:

@@ -32,6 +32,9 @@ LAYOUTS = {
         </div><div class=x4>&copy; {prose(8, 12)}</div>""",
     "table": f"""<table><tr><td colspan=2><a href=/>Home</a> | <a href=/n>News</a><tr><td><ul>{LINKS}</ul>
         <td><h1>{TITLE}</h1>{BODY}<tr><td colspan=2>&copy; {prose(8, 10)}</table>""",
+    "wrappers": f"""<form><nav><ul>{LINKS}</ul></nav><div class="layout with-sidebar"><article class="tag-social">
+        <h1>{TITLE}</h1>{BODY.replace("<p>", "<section><p>").replace("</p>", "</section>")}</article>
+        <div class=rail><p>{prose(6, 50)}</div></div><footer>{prose(8, 20)}</footer></form>""",
     "article alone": f"<h1>{TITLE}</h1>{BODY}",
 }
 
