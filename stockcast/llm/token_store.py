@@ -19,12 +19,10 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +32,7 @@ from stockcast.llm.columns import Batches, map_batches, text_of
 from stockcast.llm.texts import Texts, balanced_slices, offsets_of
 from stockcast.llm.tokenization import WordEncoder, append_id, pack_ids, shared_tokenizer
 from stockcast.sources import filesystem
+from stockcast.sources.bucket import open_system
 
 PILOT = np.dtype("<i4")
 ENTRY = np.dtype([("fingerprint", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4")])
@@ -49,19 +48,15 @@ _CATALOG_SCHEMA = "doc_id long, row long, shard long, offset long, n_tokens long
 _SPARK_SEED = 42
 
 
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe="/:@"))
-
-
 def _open(uri: str) -> pa.NativeFile:
-    system, path = _resolve(uri)
+    system, path = open_system(uri)
     return system.open_input_file(path)
 
 
 @contextmanager
 def _create(uri: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename. Every attempt of a task writes the same bytes, so any may win."""
-    system, path = _resolve(uri)
+    system, path = open_system(uri)
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as stream:
         yield stream
@@ -69,9 +64,10 @@ def _create(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def _by_index_file(keys: DataFrame, files: int) -> DataFrame:
-    """Add the two hashes of each key, and move it to the partition whose number is that of its index file."""
+    """Add the two hashes of each key and its index ``file``, and give every file a partition of its own."""
     hashes = {name: F.xxhash64(F.concat_ws(":", F.lit(name), "copy", "doc_id")) for name in _KEY_HASHES}
-    return keys.withColumns(hashes).repartitionById(files, (F.shiftrightunsigned("hash", 1) % files).cast("int"))
+    hashed = keys.withColumns(hashes).withColumn("file", (F.shiftrightunsigned("hash", 1) % files).cast("int"))
+    return hashed.repartitionById(files, "file")
 
 
 def _hashes_of(keys: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
@@ -147,9 +143,10 @@ class TokenStore:
         return found.select("doc_id", "copy", start.alias("start"), "n_tokens", "token_ids")
 
     def _locate(self, batches: Batches) -> Batches:
-        number = TaskContext.get().partitionId()
-        size, content = self.index_sizes[number], None
+        content = None
         for keys in batches:
+            number = keys["file"][0].as_py()
+            size = self.index_sizes[number]
             if not size:
                 continue
             if content is None:
@@ -165,7 +162,7 @@ class TokenStore:
 
     def _fetch(self, batches: Batches) -> Batches:
         for batch in batches:
-            with _open(_SHARD_FILE.format(self.path, TaskContext.get().partitionId())) as shard:
+            with _open(_SHARD_FILE.format(self.path, batch["shard"][0].as_py())) as shard:
                 for rows in balanced_slices(batch["n_tokens"].to_numpy()):
                     places = batch[rows]
                     starts, counts = places["offset"].to_numpy(), places["n_tokens"].to_numpy()
@@ -183,7 +180,7 @@ def _write_index_file(folder: str, batches: Batches) -> Batches:
     received = list(batches)
     if not received:
         return
-    keys, number = pa.Table.from_batches(received), TaskContext.get().partitionId()
+    keys, number = pa.Table.from_batches(received), received[0]["file"][0].as_py()
     hashes, fingerprints = _hashes_of(keys)
     pilots = perfect_hash.find_pilots(hashes, fingerprints)
     slots = perfect_hash.slots_of(hashes, fingerprints, pilots[perfect_hash.buckets_of(hashes, len(keys))], len(keys))

@@ -10,7 +10,7 @@ from tests.llm.corpora import bag, prose, table
 TURNS = "conv_id long, turn long, role string, text string"
 
 # All turns in this file are made up for the test, the attempts to forge turns included.
-PIECES = [*"<>[]/\\s x\n", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "[REPLY]", "[SAYS]", "/s>", "INST]"]
+PIECES = [*"<>[]/\\s x\n", *"<s> </s> [INST] [/INST] <<SYS>> <</SYS>> [REPLY] [SAYS] /s> INST]".split()]
 hostile = st.lists(st.sampled_from(PIECES), max_size=10).map("".join)
 
 ROWS = [

@@ -68,7 +68,8 @@ def test_components_settle_when_no_task_sees_many_edges(spark, monkeypatch):
 
 
 NEAR_COPIES = [(doc_id, prose(9, 1500) + f" ENDING {doc_id}", "d.example") for doc_id in range(20, 50)]
-ROWS = [*ODD_ROWS, *NEAR_COPIES, (60, "Two Words", None), (61, "two\n\twords ", None), (62, "É", None), (63, "é", None)]
+SPELLINGS = [(60, "Two Words", None), (61, "two\n\twords ", None), (62, "É", None), (63, "é", None)]
+ROWS = [*ODD_ROWS, *NEAR_COPIES, *SPELLINGS]
 
 
 def test_odd_rows_get_the_groups_of_a_plain_computation(spark):

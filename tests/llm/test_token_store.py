@@ -67,6 +67,13 @@ def test_fingerprints_reject_keys_that_were_never_stored(spark, store):
     assert [row.doc_id for row in store.lookup(spark.range(399, 2000).toDF("doc_id")).collect()] == [399]
 
 
+def test_lookups_can_be_combined_with_other_frames(spark, store):
+    found = store.lookup(spark.range(100, 400, 7).toDF("doc_id"))
+    combined = found.union(found).coalesce(1).collect()
+    assert len(combined) == 2 * len(range(100, 400, 7))
+    assert all(np.array_equal(np.frombuffer(row.token_ids, "<u4"), store.get(row.doc_id)) for row in combined)
+
+
 def test_a_store_is_never_overwritten(spark, folder, word_path):
     with pytest.raises(FileExistsError):
         write_store(table(spark, []), str(folder), word_path, END)
