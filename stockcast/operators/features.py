@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from stockcast.functions.dates import period_parts
 from stockcast.functions.numbers import or_zero, total
 from stockcast.operators.demand import GRAINS, WEEKLY, Grain, fill_weeks, period_demand, period_lines
+from stockcast.operators.skew import attach
+from stockcast.runtime import materialize_sized
 from stockcast.schemas import PAIR
 
 LABEL = "order_quantity"
@@ -117,8 +119,11 @@ def lines_with_placeholders(sales: DataFrame, inventory: DataFrame, target: Targ
 def impute_zero_lines(lines: DataFrame) -> DataFrame:
     """Replace each zero quantity by its pair's mean line, zeros included. Only the zero lines are joined."""
     is_zero = F.col(LABEL).eqNullSafe(0)
-    means = lines.groupBy(*PAIR).agg(F.avg(LABEL).alias(LABEL))
-    return lines.where(~is_zero).unionByName(lines.where(is_zero).drop(LABEL).join(means, list(PAIR), "left"))
+    pair = F.struct(*PAIR).alias("pair")
+    means = lines.groupBy(pair).agg(F.avg(LABEL).alias(LABEL), F.count_if(is_zero).alias("zeros")).where("zeros > 0")
+    zeros = lines.where(is_zero).drop(LABEL)
+    imputed = attach(zeros.select("*", pair), materialize_sized(means), "pair", "zeros", F.struct(*zeros.columns))
+    return lines.where(~is_zero).union(imputed.select(lines.columns))
 
 
 def imputed_demand(lines: DataFrame, grain: Grain) -> DataFrame:

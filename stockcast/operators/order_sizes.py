@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stockcast.functions.dates import week_start
 from stockcast.functions.numbers import settled, without_noise
 from stockcast.operators.ordering import weighted_median
-from stockcast.runtime import materialize
+from stockcast.operators.skew import attach
+from stockcast.runtime import materialize, materialize_sized
 
 
 def _purchases(sales: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def _purchases(sales: DataFrame) -> DataFrame:
 
 
 def usual_sizes(sales: DataFrame) -> DataFrame:
-    """Each SKU's exact median order size and median absolute deviation.
+    """Each SKU's ``lines``, exact median order size and median absolute deviation.
 
     Both come from a histogram of the sizes, so a best-seller's lines never meet in one task.
     """
@@ -28,14 +29,16 @@ def usual_sizes(sales: DataFrame) -> DataFrame:
     centred = histogram.join(medians.withColumnRenamed("median", "median_quantity"), "sku_id")
     distances = materialize(centred.withColumn("distance", F.abs(F.col("order_quantity") - F.col("median_quantity"))))
     deviations = weighted_median(distances, "distance", lines, ["sku_id", "median_quantity"])
-    return deviations.withColumnRenamed("median", "median_deviation")
+    totals = histogram.groupBy("sku_id").agg(F.sum(lines).alias("lines"))
+    return deviations.withColumnRenamed("median", "median_deviation").join(totals, "sku_id")
 
 
 def outliers(sales: DataFrame, deviations: float = 5.0) -> DataFrame:
     """The lines whose size is more than ``deviations`` median deviations from their SKU's median."""
-    usual = usual_sizes(sales).where(F.col("median_deviation") > 0)
+    usual = materialize_sized(usual_sizes(sales).where(F.col("median_deviation") > 0))
     distance = F.abs(F.col("order_quantity") - F.col("median_quantity"))
-    unusual = _purchases(sales).join(usual, "sku_id").where(distance > deviations * F.col("median_deviation"))
+    compared = attach(_purchases(sales), usual, "sku_id", "lines", F.struct("order_number", "order_date"))
+    unusual = compared.where(distance > deviations * F.col("median_deviation"))
     return unusual.select(
         "order_number", "order_date", "sku_id", "warehouse_id", "order_quantity", "median_quantity", "median_deviation"
     )
