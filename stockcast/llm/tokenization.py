@@ -43,7 +43,6 @@ _WIDE_SPACE_BYTES = [int.from_bytes(chr(point).encode()) for point in _WIDE_SPAC
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 _ENDINGS = '.,;:!?)"#$%&*'
 _IS_ENDING = np.isin(np.arange(256), list(_ENDINGS.encode()))
-_IS_LETTER = np.isin(np.arange(1 << 16), [int.from_bytes(letter.encode()) for letter in _LETTERS])
 
 # A tokenizer must encode these the same whole and word by word.
 _PROBES = [
@@ -91,11 +90,11 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return np.delete(cuts, unsure[np.isin(tails, _WIDE_SPACE_BYTES) | np.isin(tails & 0xFFFF, _WIDE_SPACE_BYTES)])
 
 
-def _ending_cuts(data: np.ndarray) -> np.ndarray:
-    """The positions, from the third byte on, of one of ``_ENDINGS`` that follows a letter."""
+def _ending_cuts(data: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
+    """The positions, from the third byte on, of one of ``_ENDINGS`` that follows a letter of one or two bytes."""
     marks = np.flatnonzero(_IS_ENDING.take(data[2:])) + 2
     last = data[marks - 1].astype(np.int64)
-    return marks[_IS_LETTER[np.where(last < 0x80, last, data[marks - 2].astype(np.int64) << 8 | last)]]
+    return marks[is_letter[np.where(last < 0x80, last, data[marks - 2].astype(np.int64) << 8 | last)]]
 
 
 def split_long(texts: Texts, segment_bytes: int = SEGMENT_BYTES) -> tuple[Texts, np.ndarray]:
@@ -145,6 +144,7 @@ class WordEncoder:
         """Ask the library how it spells each letter inside a word, and each kind of white space before one."""
         inside = {letter: found[0][1:-1] for letter in letters if len(found := self.pieces(f"a{letter}a")) == 1}
         before = {space: found[0][:-1] for space in " \n" if len(found := self.pieces(f"{space}a")) == 1}
+        self._is_letter = np.isin(np.arange(1 << 16), [int.from_bytes(letter.encode()) for letter in inside])
         self._symbols = str.maketrans(inside | before)
         self._plain = re.compile(f"(?:{'|'.join(before)})?[{''.join(inside)}]+") if inside else None
 
@@ -185,7 +185,9 @@ class WordEncoder:
     def _by_word(self, batch: Texts) -> tuple[pa.LargeBinaryArray, np.ndarray, np.ndarray]:
         """The ids of the distinct words, every word's place among those, and each text's offset among the words."""
         cuts = safe_cuts(batch.data)
-        words, offsets = batch.cut(np.append(cuts, _ending_cuts(batch.data)) if self._plain else cuts)
+        if self._plain:
+            cuts = np.append(cuts, _ending_cuts(batch.data, self._is_letter))
+        words, offsets = batch.cut(cuts)
         coded = words.strings().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         ids = pa.array(list(map(self._known.get, distinct)), pa.large_binary())

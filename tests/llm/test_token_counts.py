@@ -33,6 +33,12 @@ def test_plain_words_and_their_neighbours_are_encoded_as_by_the_library(encoder,
     assert encoder.encode(Texts.of([text]))[0].tolist() == library_ids(either_path, text)
 
 
+def test_every_character_of_two_bytes_is_right_on_either_side_of_a_cut(encoder, either_path, library_ids):
+    # Among them is the dotted capital I, whose lower case ends in a mark that joins the punctuation after it.
+    text = " ".join(f"abc{each}  x{each}. {each}\n\n{each}'s" for each in map(chr, range(0x800)))
+    assert encoder.encode(Texts.of([text]))[0].tolist() == library_ids(either_path, text)
+
+
 def test_a_tokenizer_that_splits_inside_plain_words_gets_them_whole(word_path):
     definition = json.loads(Path(word_path).read_bytes())
     definition["added_tokens"].append({**definition["added_tokens"][0], "id": 49408, "content": "ngwo"})
