@@ -196,8 +196,10 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     Null ids come last. Of rows that share the id one stays, the same on every run. Extra columns pass through
     under any name.
     """
-    survivors = _find_groups(documents, shingle_words, max_distance).leaders.select(F.col("first").alias("identity"))
-    rows = documents.select(_identity().alias("identity"), F.struct("*").alias("row"))
+    leaders = _find_groups(documents, shingle_words, max_distance).leaders
+    # As text the key has one type on both sides, so the window and the join share a single shuffle of the rows.
+    survivors = leaders.select(F.col("first").cast("string").alias("identity"))
+    rows = documents.select(_identity().cast("string").alias("identity"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("identity").orderBy(F.col("row").dropFields("text").cast("string"))
     single = rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
     return single.join(survivors, "identity", "left_semi").select("row.*")

@@ -86,6 +86,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert kept.exceptAll(documents).isEmpty()
 
 
+def test_texts_are_shuffled_once_when_the_survivors_are_too_many_to_broadcast(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = drop_near_duplicates(queries.read_table(session, small_dir, "documents"))
+    # One shuffle of the rows, and one of the survivors' keys.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(table(spark, [])).collect() == []
 
