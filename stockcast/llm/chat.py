@@ -35,7 +35,7 @@ OTHER_MARKS = ("[ROLE]", "[SAYS]", "[/ROLE]")
 
 _RECORD_SCHEMA = (
     "conv_id long, section long, part long, text string, loss_spans array<struct<start: long, end: long>>, "
-    "n_escaped long"
+    "n_escaped long, whole boolean"
 )
 _AUDIT_SCHEMA = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -172,7 +172,7 @@ def format_conversations(
     """Training records from rows of ``conv_id``, ``turn``, ``role`` and ``text``, which are shuffled once.
 
     A record has ``conv_id``, ``section``, ``part``, the formatted ``text``, ``n_escaped`` turns, and as
-    ``loss_spans`` the code points of what the ``loss_roles`` say. A conversation is normally one record. A very
+    ``loss_spans`` the code points of what the ``loss_roles`` say. It normally holds a ``whole`` conversation. A very
     long one is spread over tasks in sections of ``section_turns`` turn numbers, and cut between turns into parts
     of about ``record_chars``; its records, in that order, join to its text. A turn is never cut.
 
@@ -187,24 +187,25 @@ def format_conversations(
     def records(batches: Batches) -> Iterator[dict]:
         for (conv_id, section), rows in groupby(_rows(batches), itemgetter("conv_id", "section")):
             for number, part in enumerate(_parts(rows, record_chars)):
-                said = [(row["role"], row["text"]) for row in part if not row["opens"]]
-                text, parsed, escaped = template.render(said, opens=part[0]["opens"])
+                said = [(row["role"], row["text"]) for row in part if not row["announced"]]
+                announced = part[0]["announced"]
+                text, parsed, escaped = template.render(said, opens=announced > 0)
                 spans = [{"start": turn.start, "end": turn.end} for turn in parsed if turn.role in loss_roles]
-                yield dict(zip(schema.names, (conv_id, section, number, text, spans, escaped)))
+                yield dict(zip(schema.names, (conv_id, section, number, text, spans, escaped, len(said) == announced)))
 
     turn = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.call_function("div", turn, F.lit(section_turns)).alias("section"),
-        F.lit(False).alias("opens"),
+        F.lit(0).alias("announced"),
         turn.alias("turn"),
         *[text_of(name).alias(name) for name in ("role", "text")],
     )
-    # One extra row tells the task of a conversation's first section to write its beginning.
-    first_sections = rows.groupBy("conv_id").agg(F.min("section"))
-    openings = first_sections.select("*", F.lit(True), F.lit(0), F.lit(""), F.lit(""))
+    # One extra row tells the task of a conversation's first section to write its beginning, and how many turns follow.
+    first_sections = rows.groupBy("conv_id").agg(F.min("section"), F.count("*"))
+    openings = first_sections.select("*", F.lit(0), F.lit(""), F.lit(""))
     sections = rows.union(openings).repartition("conv_id", "section")
-    ordered = sections.sortWithinPartitions("conv_id", "section", F.desc("opens"), "turn", "role", "text")
+    ordered = sections.sortWithinPartitions("conv_id", "section", F.desc("announced"), "turn", "role", "text")
     return map_batches(ordered, lambda batches: _as_batches(records(batches), schema), _RECORD_SCHEMA)
 
 
@@ -212,7 +213,8 @@ def audit_conversations(records: DataFrame, template: Template | None = None) ->
     """What a reader of formatted ``records`` finds in each conversation, as digests to hold against the source.
 
     ``turns_sha256`` covers role, line feed, text, line feed for each of ``n_turns``. ``loss_sha256`` covers the
-    ``loss_chars`` unescaped code points under the loss spans. Records stream through the digests one at a time.
+    ``loss_chars`` unescaped code points under the loss spans. Only conversations of several records are shuffled,
+    and their records stream through the digests one at a time. ``records`` is read twice.
     """
     template, schema = template or Template(), to_arrow_schema(StructType.fromDDL(_AUDIT_SCHEMA))
 
@@ -231,6 +233,7 @@ def audit_conversations(records: DataFrame, template: Template | None = None) ->
                     loss_chars += len(text)
             yield dict(zip(schema.names, (conv_id, turns, said.hexdigest(), loss_chars, learnt.hexdigest(), chars)))
 
-    needed = records.select("conv_id", "section", "part", "text", "loss_spans")
-    ordered = needed.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return map_batches(ordered, lambda batches: _as_batches(audits(batches), schema), _AUDIT_SCHEMA)
+    needed = ["conv_id", "section", "part", "text", "loss_spans"]
+    whole, split = records.where("whole").select(needed), records.where("NOT whole").select(needed)
+    ordered = split.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return map_batches(whole.union(ordered), lambda batches: _as_batches(audits(batches), schema), _AUDIT_SCHEMA)

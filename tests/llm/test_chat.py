@@ -71,6 +71,7 @@ def test_odd_rows_are_read_back_in_order_however_records_are_cut(spark, limits,
     records = format_conversations(table(spark, ROWS, TURNS), **limits)
     written = records.orderBy("section", "part").collect()
     assert len(written) == record_count
+    assert all(record.whole == (sum(other.conv_id == record.conv_id for other in written) == 1) for record in written)
     expected = []
     for conv_id, turns in CONVERSATIONS.items():
         whole = "".join(record.text for record in written if record.conv_id == conv_id)
