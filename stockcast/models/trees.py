@@ -25,8 +25,8 @@ from stockcast.sources import filesystem
 SEED = 42
 PREDICTION = "predicted_quantity"
 LAYOUT_FILE = "layout.json"
-# Room for the bins of all quantities between minus and plus a billion. Only those that occur cost anything.
-MAX_BINS = 256
+# Room for the bins of all quantities from minus a thousand to a million. If more occur, MLlib merges rare ones.
+MAX_BINS = 128
 
 # A forest is grown as several groves of this many trees, or half as many beyond this depth. Their trees are independent
 # either way, but MLlib ships every unfinished tree to every task at every level, which makes one big fit far slower.
@@ -34,7 +34,7 @@ GROVE_TREES = 50
 DEEP_TREES = 7
 
 # Each partition emits histograms for every open node, so small partitions cost more than they save.
-SMALLEST_PARTITION_ROWS = 25_000
+SMALLEST_PARTITION_ROWS = 100_000
 LARGEST_PARTITION_ROWS = 4_000_000
 
 
