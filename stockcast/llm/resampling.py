@@ -2,7 +2,8 @@
 
 Target and raw text each get a generative model: a distribution over hashed words and word pairs. A document's
 weight is the ratio of its likelihoods under the two. Adding Gumbel noise to the log weights and keeping the ``k``
-largest draws ``k`` documents without replacement, in proportion to their weights.
+largest draws ``k`` documents without replacement, in proportion to their weights. The caller sets ``k`` as a share of
+the corpus, or leaves it to labels: it is then the number of documents that weigh as much as the good ones do.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from stockcast.llm.columns import Batches, map_batches, map_texts, text_of
 from stockcast.llm.hashing import BASE, mix, term_hashes
-from stockcast.llm.texts import Texts, owners
+from stockcast.llm.texts import Texts, offsets_of, owners
 from stockcast.operators.ordering import with_position
-from stockcast.runtime import materialize_sized
+from stockcast.runtime import collect_bounded, materialize_sized
 
 BUCKETS = 1 << 16
 # A model is collected and then sent to every task.
@@ -29,15 +30,24 @@ MAX_BUCKETS = 1 << 22
 SMOOTHING = 10.0
 # Ratios compare only between examples of one length. Every text is weighed as if it had this many n-grams.
 EXAMPLE_NGRAMS = 512
+# No log ratio of counts is beyond 64 either way, so log weights, rounded down, take at most this many values.
+MAX_WEIGHT_LEVELS = 2 * 64 * EXAMPLE_NGRAMS
+# When labels decide how much to keep, losing a good document is as bad as keeping this many bad ones.
+LOSS_COST = 4
+# The target's own documents weigh more than others like them, so one good label in this many is kept out of it.
+HELD_OUT_OF = 3
 SEED = 42
 
 
 def _ngrams(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every term and of every two neighbouring terms, and the text that each comes from."""
+    """The bucket of every term and of every two neighbouring terms, and the text that each comes from.
+
+    A term said twice is the same pair whatever the term, so that keyword stuffing is learnt once for all keywords.
+    """
     terms, offsets = term_hashes(texts)
     rows = owners(offsets)
     inside = rows[1:] == rows[:-1]
-    pairs = mix(terms[:-1] * np.uint64(BASE) + terms[1:])[inside]
+    pairs = (mix(terms[:-1] * np.uint64(BASE) + terms[1:]) * (terms[:-1] != terms[1:]))[inside]
     return (np.concatenate([terms, pairs]) % np.uint64(buckets)).view(np.int64), np.append(rows, rows[1:][inside])
 
 
@@ -90,32 +100,63 @@ def gumbel_noise(seed: int) -> Column:
     return -F.log(-F.log((bits + 0.5) / float(1 << 52)))
 
 
-def _draw(documents: DataFrame, model: ImportanceModel, share: float, seed: int) -> tuple[DataFrame, float]:
+def dividing_weight(levels: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The log weight that parts bad documents from good ones at the least cost, midway between the two sides.
+
+    ``good`` and ``bad`` count the documents at each of the ascending ``levels``, which are weights rounded down. Of
+    equally costly cuts the lowest is taken. It is -infinity if dropping does not pay, or if no document is good.
+    """
+    costs = LOSS_COST * offsets_of(good) - offsets_of(bad)
+    cut = costs[:-1].argmin() if good.any() else 0
+    return (levels[cut - 1] + 1 + levels[cut]).item() / 2 if cut else -math.inf
+
+
+def _share_like_good(weights: DataFrame, verdicts: DataFrame) -> float:
+    """The share of all ``weights`` that reach the ``dividing_weight`` of those with a verdict.
+
+    The share of good verdicts would not do: by whatever it falls short by chance, good documents would go.
+    """
+    levels = weights.select("doc_id", F.floor("log_weight").alias("level")).distinct().join(verdicts, "doc_id")
+    counts = levels.groupBy("level").agg(HELD_OUT_OF * F.count_if("good"), F.count_if(~F.col("good")))
+    histogram = np.array(sorted(collect_bounded(counts, MAX_WEIGHT_LEVELS, "levels of weight")), np.int64)
+    reaches = F.col("log_weight") >= dividing_weight(*histogram.reshape(-1, 3).T)
+    return weights.agg(F.coalesce(F.avg(reaches.cast("double")), F.lit(1.0))).first()[0]
+
+
+def _draw(documents: DataFrame, model: ImportanceModel, share: float | DataFrame, seed: int) -> tuple[DataFrame, float]:
     """Every row's ``log_weight`` and ``sample_key``, and the exact ``k``-th largest key."""
-    if not 0 <= share <= 1:
+    if not isinstance(share, DataFrame) and not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1")
     weight, noise = model.log_weight("text"), gumbel_noise(seed)
     keys = documents.select("doc_id", weight.alias("log_weight"), (weight + noise).alias("sample_key"))
     keys = materialize_sized(keys)
-    numbered = keys.select("sample_key", F.monotonically_increasing_id().alias("tie"))
-    ranked, size = with_position(numbered.where(F.col("sample_key") > -math.inf), [F.desc("sample_key"), "tie"])
+    with_text = keys.where(F.col("sample_key") > -math.inf)
+    if isinstance(share, DataFrame):
+        share = _share_like_good(with_text, share)
+    numbered = with_text.select("sample_key", F.monotonically_increasing_id().alias("tie"))
+    ranked, size = with_position(numbered, [F.desc("sample_key"), "tie"])
     last = ranked.where(F.col("position") == math.ceil(round(share * size, 6))).agg(F.min("sample_key")).first()[0]
     return keys, math.inf if last is None else last
 
 
-def resample(documents: DataFrame, model: ImportanceModel, share: float, seed: int = SEED) -> DataFrame:
+def resample(documents: DataFrame, model: ImportanceModel, share: float | DataFrame, seed: int = SEED) -> DataFrame:
     """Per row: ``doc_id``, ``log_weight``, ``sample_key`` and whether it is ``kept``.
 
-    ``k`` is ``share`` of the rows that have any text, rounded up; only the keys are sorted to find it. Null, empty
-    and blank texts are never kept, and long ones are weighed whole. Rows of the same id and text get the same key,
-    so they stay or go together, and all that tie with the ``k``-th stay. A null id is drawn like any other. Other
-    columns are ignored, and an empty table gives an empty result.
+    ``k`` is ``share`` of the rows that have any text, rounded up; only the keys are sorted to find it. In place of a
+    number, ``share`` may be the verdicts of ``fit_to_labels``. Then ``k`` counts the rows that reach the verdicts'
+    ``dividing_weight``, which is all of them unless some verdicts are good and some bad.
+
+    Null, empty and blank texts are never kept, and long ones are weighed whole. Rows of the same id and text get the
+    same key, so they stay or go together, and all that tie with the ``k``-th stay. A null id is drawn like any other.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     keys, threshold = _draw(documents, model, share, seed)
     return keys.withColumn("kept", F.col("sample_key") >= threshold)
 
 
-def drop_unsampled(documents: DataFrame, model: ImportanceModel, share: float, seed: int = SEED) -> DataFrame:
+def drop_unsampled(
+    documents: DataFrame, model: ImportanceModel, share: float | DataFrame, seed: int = SEED
+) -> DataFrame:
     """The rows that ``resample`` keeps, with all their columns under any name.
 
     The texts are weighed a second time and held against the ``k``-th key, so they are never shuffled.
@@ -126,20 +167,21 @@ def drop_unsampled(documents: DataFrame, model: ImportanceModel, share: float, s
 
 def fit_to_labels(
     documents: DataFrame, labels: DataFrame, max_target_documents: int = 200_000
-) -> tuple[ImportanceModel, float]:
-    """A model whose target is the documents labelled good and not toxic, and the share of documents to keep.
+) -> tuple[ImportanceModel, DataFrame]:
+    """A model whose target is documents labelled good and not toxic, and verdicts (``doc_id``, ``good``) on others.
+
+    The target is a repeatable sample of at most ``max_target_documents`` ids, which are broadcast; the raw model
+    counts all documents. The verdicts cover all bad documents and the good ones that were held out.
 
-    The share is that of good ones among the labelled rows of ``documents``, so a corpus that was already cleaned
-    loses less. The target is a repeatable sample of at most ``max_target_documents`` ids, which are broadcast;
-    the raw model counts all documents. Of several labels for one id the worst holds, a null ``quality`` is no
-    label, and without any label the share is 1.
+    Of several labels for one id the worst holds, a null ``quality`` is no label, and labels of ids that ``documents``
+    lacks are ignored.
     """
     verdicts = labels.where(F.isnotnull("quality")).groupBy("doc_id").agg(
         (F.min("quality") > 0).alias("good"), F.coalesce(F.max("toxic") > 0, F.lit(False)).alias("toxic")
     )
     present = materialize_sized(verdicts.join(documents.select("doc_id").distinct(), "doc_id", "left_semi"))
-    share = present.agg(F.coalesce(F.avg(F.col("good").cast("double")), F.lit(1.0))).first()[0]
-    trusted = present.where("good AND NOT toxic").select("doc_id")
+    held_out = ~F.col("good") | (F.pmod(F.hash(F.col("doc_id").cast("string")), F.lit(HELD_OUT_OF)) == 0)
+    trusted = present.where(~held_out & ~F.col("toxic")).select("doc_id")
     sample = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target_documents)
     target = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi")
-    return ImportanceModel.fit(documents, target), share
+    return ImportanceModel.fit(documents, target), present.where(held_out).select("doc_id", "good")

@@ -9,6 +9,7 @@ from stockcast.llm.resampling import (
     EXAMPLE_NGRAMS,
     ImportanceModel,
     count_ngrams,
+    dividing_weight,
     drop_unsampled,
     fit_to_labels,
     resample,
@@ -25,6 +26,37 @@ def test_terms_and_their_pairs_are_counted_within_each_text(spark):
     assert sorted(counts[counts > 0]) == [1, 1, 1, 2, 2, 3]
 
 
+def test_all_terms_said_twice_are_one_pair(spark):
+    counts = count_ngrams(table(spark, [(1, "a a", None), (2, "b b", None), (3, "c c", None)]))
+    assert sorted(counts[counts > 0]) == [2, 2, 2, 3]
+
+
+@pytest.mark.parametrize(
+    ("good", "bad", "expected"),
+    [
+        ([0, 0, 5, 5], [3, 3, 0, 0], -9.5),
+        ([0, 1, 0, 9], [9, 0, 3, 0], -24.5),
+        ([0, 1, 0, 9], [9, 0, 4, 0], -24.5),
+        ([0, 1, 0, 9], [9, 0, 5, 0], 5.5),
+        ([1, 1, 1, 1], [0, 0, 0, 0], -math.inf),
+        ([0, 0, 0, 0], [1, 1, 1, 1], -math.inf),
+    ],
+    ids=["apart", "one good outweighs three bad", "tie", "five bad outweigh one good", "all good", "all bad"],
+)
+def test_the_dividing_weight_is_the_cheapest_cut(good, bad, expected):
+    assert dividing_weight(np.array([-30, -20, 0, 10]), np.array(good), np.array(bad)) == expected
+
+
+def test_labels_that_overstate_the_junk_cost_no_clean_document(spark):
+    clean = [(doc_id, prose(doc_id, 600), None) for doc_id in range(60)]
+    # The spam is made up for the test. It is a sixth of the corpus, but a third of the labels.
+    spam = [(doc_id, prose(doc_id, 300).replace(" ", "$$$ "), None) for doc_id in range(100, 112)]
+    labels = [(doc_id, int(doc_id < 100), 0) for doc_id in [*range(20), *range(100, 110)]]
+    documents = table(spark, clean + spam)
+    kept = drop_unsampled(documents, *fit_to_labels(documents, table(spark, labels, LABELS)))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(60))
+
+
 def test_rows_are_drawn_in_proportion_to_their_weights(spark):
     favoured = count_ngrams(table(spark, [(0, "heavy", None)])) > 0
     model = ImportanceModel(favoured * math.log(3) / EXAMPLE_NGRAMS)
@@ -54,15 +86,25 @@ def test_repeated_rows_stay_or_go_together(spark):
     assert bag(resample(copies, UNIFORM, share=0).select("kept")) == {(False,): 4}
 
 
-def test_the_share_comes_from_the_worst_labels_of_the_documents_at_hand(spark):
+def test_the_verdicts_are_the_worst_labels_of_the_documents_at_hand(spark):
     documents = table(spark, [(doc_id, prose(doc_id, 20), None) for doc_id in (1, 1, 2, 3, 4, 5)])
     labels = [(1, 1, None), (2, 1, 0), (2, 0, 0), (3, None, 0), (4, 1, 1), (5, 1, 0), (9, 0, 0), (None, 0, 0)]
-    assert fit_to_labels(documents, table(spark, labels, LABELS))[1] == 0.75
-    model, share = fit_to_labels(documents, table(spark, [], LABELS))
-    assert share == 1
+    _, verdicts = fit_to_labels(documents, table(spark, labels, LABELS))
+    assert bag(verdicts.where("NOT good")) == bag([(2, False)])
+    assert bag(verdicts.where("good")) <= bag([(1, True), (4, True), (5, True)])
+    model, verdicts = fit_to_labels(documents, table(spark, [], LABELS))
+    assert bag(resample(documents, model, verdicts).select("kept")) == {(True,): 6}
     assert np.allclose(model.log_ratios, 0)
 
 
+def test_every_good_document_is_either_in_the_target_or_held_out(spark):
+    documents = table(spark, [(doc_id, prose(doc_id, 20), None) for doc_id in range(90)])
+    model, verdicts = fit_to_labels(documents, table(spark, [(doc_id, 1, None) for doc_id in range(90)], LABELS))
+    assert 20 <= verdicts.count() <= 40
+    target = documents.join(verdicts, "doc_id", "left_anti")
+    assert np.array_equal(model.log_ratios, ImportanceModel.fit(documents, target).log_ratios)
+
+
 def test_an_empty_table_gives_an_empty_sample(spark):
     assert resample(table(spark, []), UNIFORM, share=0.5).collect() == []
 
@@ -73,4 +115,5 @@ def test_held_out_junk_weighs_less_than_held_out_prose(spark, medium_dir):
     held_out = drawn.join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
     good, junk = (np.array([row.log_weight for row in held_out if row.quality == quality]) for quality in (1, 0))
     assert (good[:, None] > junk).mean() > 0.99
-    assert np.mean([row.kept == row.quality for row in held_out]) > 0.94
+    assert np.mean([row.kept == row.quality for row in held_out]) > 0.97
+    assert np.mean([row.kept for row in held_out if row.quality and not row.toxic]) > 0.99
