@@ -26,7 +26,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample towards the documents labelled good, keeping as large a share as the labels of ``docs`` call good.
+    """Resample towards the documents labelled good, drawing as many rows as weigh like the good ones of ``docs``.
 
     Null and blank texts go, long ones are weighed whole, and repeated rows stay or go together. If no row is
     labelled, every row with text stays.
