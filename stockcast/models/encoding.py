@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,10 +66,15 @@ class FeatureLayout:
         """The features as an array of their exact values."""
         return F.array(*self.period, *self.history, *self.indicators().values()).cast("array<double>")
 
-    def binned_values(self) -> Column:
-        """``values`` with the quantities ``binned``. They keep their units, so the fitted trees score exact values."""
-        history = [binned(F.col(name)) for name in self.history]
-        return F.array(*self.period, *history, *self.indicators().values()).cast("array<double>")
+    def with_vectors(self, rows: DataFrame) -> DataFrame:
+        """Add ``values`` as the MLlib vector ``features``. It is sparse, so its size does not follow the warehouses."""
+        indexer = StringIndexerModel.from_labels(list(self.warehouses), "warehouse_id", "_site", handleInvalid="keep")
+        indexed = indexer.transform(rows)
+        # The encoder takes its size from the schema, and drops the last category: that of unknown warehouses.
+        encoded = OneHotEncoder(inputCol="_site", outputCol="_indicators").fit(indexed).transform(indexed)
+        assembler = VectorAssembler(inputCols=[*self.period, *self.history, "_indicators"], outputCol="features")
+        # Without the assembler's metadata, trees split on indicators as on any other number.
+        return assembler.transform(encoded).select(*rows.columns, "features").withMetadata("features", {})
 
 
 def feature_matrix(rows: DataFrame, layout: FeatureLayout) -> DataFrame:

@@ -9,13 +9,12 @@ from functools import partial
 from itertools import accumulate
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.errors import NotEnoughDataError
-from stockcast.models.encoding import MAX_WAREHOUSES, FeatureLayout
+from stockcast.models.encoding import MAX_WAREHOUSES, FeatureLayout, binned
 from stockcast.operators.demand import Grain
 from stockcast.operators.features import LABEL
 from stockcast.runtime import materialize, run_concurrently
@@ -145,7 +144,7 @@ class DemandModel:
 
     def predict_in_stages(self, rows: DataFrame, outputs: Mapping[str, int]) -> DataFrame:
         """Add a column for each of ``outputs``: the prediction of its number of first trees, in whole groves."""
-        scored = rows.withColumn("features", array_to_vector(self.layout.values()))
+        scored = self.layout.with_vectors(rows)
         for ensemble in self.ensembles:
             scored = ensemble.transform(scored)
         sizes = [ensemble.getNumTrees for ensemble in self.ensembles]
@@ -187,8 +186,10 @@ class TrainingSet:
         partitions = math.ceil(max(2, math.sqrt(size / SMALLEST_PARTITION_ROWS), size / LARGEST_PARTITION_ROWS))
         key = [*PAIR, *grain.period]
         ordered = rows.repartition(partitions, *key).sortWithinPartitions(*key, *layout.history, label)
-        points = ordered.select(array_to_vector(layout.binned_values()).alias("features"), F.col(label).alias("label"))
-        return cls(layout, materialize(points), partitions)
+        # Binned quantities keep their units, so the fitted trees can score exact values.
+        history = [binned(F.col(name)).alias(name) for name in layout.history]
+        inputs = ordered.select("warehouse_id", *layout.period, *history, F.col(label).alias("label"))
+        return cls(layout, materialize(layout.with_vectors(inputs).select("features", "label")), partitions)
 
     @property
     def fits_at_once(self) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from stockcast.errors import NotEnoughDataError, TooManyValuesError
 from stockcast.jobs import backtesting
 from stockcast.models import evaluation, tuning
-from stockcast.models.encoding import binned
+from stockcast.models.encoding import FeatureLayout, binned
 from stockcast.models.metrics import error_metrics
 from stockcast.models.trees import PREDICTION, BoostingSettings, DemandModel, ForestSettings, TrainingSet, fit_model
 from stockcast.operators.demand import MONTHLY
@@ -61,6 +61,17 @@ def test_rows_that_look_alike_each_reach_the_fit(spark):
     assert TrainingSet.of(made_up_features(spark, 5000, "1"), MONTHLY).points.count() == 5000
 
 
+@pytest.mark.parametrize("warehouses", [1, 300])
+def test_vectors_hold_the_matrix_values_but_not_the_zeros_of_other_warehouses(spark, warehouses):
+    site = F.expr(f"string(int(substr(sku_id, 2)) % {warehouses})")
+    known = made_up_features(spark, 300, "1").withColumn("warehouse_id", site)
+    layout = FeatureLayout.fit(known, MONTHLY)
+    rows = known.union(known.withColumn("warehouse_id", F.lit("new")))
+    for vector, values in layout.with_vectors(rows).select("features", layout.values()).collect():
+        assert vector.toArray().tolist() == values
+        assert len(vector.values) <= len(layout.period) + len(layout.history) + 1
+
+
 def test_bins_keep_the_sign_and_the_units(spark):
     values = {0.0: 0.0, 0.3: 0.25, -0.3: -0.25, 7.0: 7.0, 100.0: 96.0, -1000.0: -1024.0, 1e11: 1.5 * 2**36}
     assert list(spark.range(1).select(*[binned(F.lit(value)) for value in values]).first()) == list(values.values())
