@@ -69,8 +69,10 @@ class FeatureLayout:
     def with_vectors(self, rows: DataFrame) -> DataFrame:
         """Add ``values`` as the MLlib vector ``features``. It is sparse, so its size does not follow the warehouses."""
         indexer = StringIndexerModel.from_labels(list(self.warehouses), "warehouse_id", "_site", handleInvalid="keep")
-        indexed = indexer.transform(rows)
-        # The encoder takes its size from the schema, and drops the last category: that of unknown warehouses.
+        # The encoder takes its categories from the schema, and drops the last: that of unknown warehouses. It is told
+        # only their number, because it refuses an empty id as a name.
+        categories = {"ml_attr": {"type": "nominal", "num_vals": len(self.warehouses) + 1}}
+        indexed = indexer.transform(rows).withMetadata("_site", categories)
         encoded = OneHotEncoder(inputCol="_site", outputCol="_indicators").fit(indexed).transform(indexed)
         assembler = VectorAssembler(inputCols=[*self.period, *self.history, "_indicators"], outputCol="features")
         # Without the assembler's metadata, trees split on indicators as on any other number.
