@@ -67,5 +67,7 @@ def lookalike_skus(sales: DataFrame, sku_names: DataFrame) -> DataFrame:
     listed = sku_names.select("sku_id").distinct()
     sold = sales.groupBy("sku_id").agg(F.count("*").alias("line_count"), money_total("revenue").alias("revenue"))
     meant = listed.groupBy(plain).agg(F.min("sku_id").alias("listed_sku_id"))
-    unlisted = sold.join(listed, "sku_id", "left_anti").select("*", plain)
+    # Spark would move an anti join ahead of the sums, and then sort all lines of a best-seller in one task.
+    marked = sold.join(listed.withColumn("listed", F.lit(True)), "sku_id", "left")
+    unlisted = marked.where(F.isnull("listed")).select("*", plain)
     return unlisted.join(meant, "plain").select("sku_id", "listed_sku_id", "line_count", "revenue")
