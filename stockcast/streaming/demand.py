@@ -30,13 +30,21 @@ def track_weekly_sales(lines: DataFrame, target: str, interval: str | None = Non
 def track_features(lines: DataFrame, week: Target, target: str, interval: str | None = None) -> LiveTable:
     """Keep each pair's model inputs for the coming ``week``, ready to be scored."""
     table = Table.create(lines.sparkSession, target, schemas.WEEKLY_PREDICTION_DATA, schemas.PAIR, series=schemas.PAIR)
-    totals = period_demand(lines, week.grain).drop("line_count")
+
+    def add_up(batch: DataFrame) -> DataFrame:
+        return period_demand(batch, week.grain).drop("line_count")
+
+    needed = lines.select(*schemas.PAIR, "order_date", "order_quantity")
     derive = partial(next_period_features, target=week)
-    return feed_derived(totals, schemas.PAIR_WEEK_KEY.names, table, derive, interval)
+    return feed_derived(needed, add_up, schemas.PAIR_WEEK_KEY.names, table, derive, interval)
 
 
 def track_spikes(lines: DataFrame, target: str, interval: str | None = None) -> LiveTable:
     """Keep a table of ``series.demand_spikes``. Late lines may raise an alert or withdraw one."""
     table = Table.create(lines.sparkSession, target, SPIKES, ["sku_id"], series=["sku_id"])
-    totals = weekly_sales(dated_lines(lines, ["sku_id"])).select(*SKU_WEEK_KEY.names, "quantity")
-    return feed_derived(totals, SKU_WEEK_KEY.names, table, demand_spikes, interval)
+
+    def add_up(batch: DataFrame) -> DataFrame:
+        return weekly_sales(batch).select(*SKU_WEEK_KEY.names, "quantity")
+
+    needed = dated_lines(lines, ["sku_id"])
+    return feed_derived(needed, add_up, SKU_WEEK_KEY.names, table, demand_spikes, interval)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockcast import schemas
-from stockcast.runtime import cached
+from stockcast.runtime import cached, materialize_sized
 from stockcast.sources.table import Table
 
 
@@ -37,14 +39,18 @@ class LiveTable:
 
 
 def feed(
-    stream: DataFrame, table: Table, commit: Callable[[DataFrame, str], None], interval: str | None = None
+    stream: DataFrame,
+    table: Table,
+    commit: Callable[[DataFrame, str], None],
+    interval: str | None = None,
+    cache: bool = True,
 ) -> LiveTable:
     """Call ``commit(rows, label)`` with the new or changed rows of each batch.
 
     ``commit`` must end by committing to ``table`` under that label. Spark replays the last batch
     after a stop, and the label lets the table ignore it. The stream's checkpoint lives in the table's
     folder, because neither is of use without the other. With an ``interval`` such as ``"1 minute"``
-    the query keeps running.
+    the query keeps running. A ``commit`` that reads its rows only once needs no ``cache``.
     """
 
     def run_batch(batch: DataFrame, number: int) -> None:
@@ -53,7 +59,7 @@ def feed(
             # The stream's own state is saved only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with cached(batch) as rows:
+        with cached(batch) if cache else nullcontext(batch) as rows:
             commit(rows, label)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/checkpoint")
@@ -62,23 +68,35 @@ def feed(
 
 
 def feed_derived(
-    totals: DataFrame,
+    lines: DataFrame,
+    add_up: Callable[[DataFrame], DataFrame],
     total_keys: Sequence[str],
     table: Table,
     derive: Callable[[DataFrame], DataFrame],
     interval: str | None = None,
 ) -> LiveTable:
-    """Keep ``table`` equal to ``derive`` of a streaming aggregate, where ``derive`` needs a whole series.
+    """Keep ``table`` equal to ``derive(add_up(lines))``, where ``derive`` needs a whole series.
 
-    Changed totals are stored beside the table. Then the series they belong to, identified by the
-    table's keys, are derived again; the rows of a series that no longer yields any are removed.
+    ``add_up`` gives sums per ``total_keys``. Those of each batch are added to the totals stored beside the table,
+    which are the stream's only state. Then the series they belong to, identified by the table's keys, are
+    derived again; the rows of a series that no longer yields any are removed.
     """
-    stored_schema = schemas.schema(**{field.name: field.dataType for field in totals.schema})
+    stored_schema = schemas.schema(**{field.name: field.dataType for field in add_up(lines).schema})
     stored = Table.create(table.spark, f"{table.path}/totals", stored_schema, total_keys, series=table.keys)
+    sums = [F.sum(name).alias(name) for name in stored_schema.names if name not in total_keys]
+
+    def commit(batch: DataFrame, label: str) -> None:
+        added = materialize_sized(add_up(batch))
+        series = added.select(*table.keys).distinct()
+        known = stored.read(matching=series)
+        if stored.has(label):
+            # The job stopped between its two commits, so the stored totals hold this batch already.
+            table.upsert(derive(known), label, delete=series)
+            return
+        parts = known.unionByName(added.withColumn("_changed", F.lit(True)), allowMissingColumns=True)
+        merged = parts.repartition(*table.keys).groupBy(*total_keys).agg(*sums, F.max("_changed").alias("_changed"))
+        with cached(merged) as totals:
+            stored.upsert(totals.where("_changed"), label)
+            table.upsert(derive(totals.drop("_changed")), label, delete=series)
 
-    def commit(changed: DataFrame, label: str) -> None:
-        stored.upsert(changed, label)
-        series = changed.select(*table.keys).distinct()
-        table.upsert(derive(stored.read(matching=series)), label, delete=series)
-
-    return feed(totals, table, commit, interval)
+    return feed(lines, table, commit, interval, cache=False)

@@ -59,5 +59,6 @@ def track_depletion(
     """Draw the orders dated after ``as_of`` down from that day's inventory, and keep each pair's balance."""
     table = Table.create(export.sparkSession, target, BALANCES, schemas.PAIR, series=schemas.PAIR)
     opening = materialize(stock_positions(inventory).select(*schemas.PAIR, "stock"))
-    daily = daily_demand(cleaning.clean(export, cleaning.SALES_SHEET).where(F.col("order_date") > as_of))
-    return feed_derived(daily, [*schemas.PAIR, "order_date"], table, partial(draw_down, positions=opening), interval)
+    lines = cleaning.clean(export, cleaning.SALES_SHEET).where(F.col("order_date") > as_of)
+    derive = partial(draw_down, positions=opening)
+    return feed_derived(lines, daily_demand, [*schemas.PAIR, "order_date"], table, derive, interval)

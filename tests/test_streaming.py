@@ -120,3 +120,18 @@ def test_equal_rejected_rows_all_reach_the_quarantine(spark, tmp_path):
 def test_a_replay_has_several_batches(spark, small_dir, tmp_path):
     stream = replay(spark, f"{small_dir}/order_export.parquet", INPUT_TABLES["order_export"], batches=3)
     assert len(sales.ingest(stream, str(tmp_path)).wait().commits()) == 3
+
+
+def catch_up(live):
+    """The table's rows once the stream has caught up, which it must do without state in the executors' memory."""
+    table = live.wait()
+    assert not live.queries[0].lastProgress.stateOperators
+    return table.read()
+
+
+def test_features_take_late_lines_into_their_stored_totals(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", "order_lines")
+    for quantities, expected in [([1] * 7, (1.0, 7.0)), ([5], (6.0, 12.0))]:
+        inbox.drop(weekly_lines("S1", quantities))
+        rows = catch_up(demand.track_features(inbox.stream(), NEXT_WEEK, str(tmp_path / "features")))
+        assert_rows(rows.select("lag_7", "cumulative_sum"), [expected])
