@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockcast.errors import ConvergenceError
 from stockcast.models.smoothing import exponential_smoothing
-from stockcast.runtime import collect_bounded, materialize
+from stockcast.runtime import collect_bounded, materialize, materialize_sized, repartition_by_size
 from stockcast.schemas import PAIR
 
 # The square of this many numbers is collected.
@@ -29,9 +29,20 @@ def _level() -> Column:
 
 
 def base_forecasts(weeks: DataFrame, last_week: dt.date) -> DataFrame:
-    """Smooth every series of all four levels on its own. A key that is summed over is null."""
-    series = weeks.groupingSets([[*keys, "week_start"] for keys in (PAIR, PAIR[:1], PAIR[1:], ())], *PAIR, "week_start")
-    return exponential_smoothing(series.agg(F.sum("quantity").alias("quantity")), last_week).select(
+    """Smooth every series of all four levels on its own. A key that is summed over is null.
+
+    A SKU and its pairs are summed and smoothed in one task. The few series above them are summed ahead of a shuffle.
+    """
+
+    def smooth(rows: DataFrame) -> DataFrame:
+        own_and_all = F.explode(F.array("warehouse_id", F.lit(None)))
+        series = rows.withColumn("warehouse_id", own_and_all).groupBy(*PAIR, "week_start")
+        return exponential_smoothing(series.agg(F.sum("quantity").alias("quantity")), last_week)
+
+    weeks = materialize_sized(weeks)
+    lower = smooth(repartition_by_size(weeks, "sku_id"))
+    upper = smooth(weeks.withColumn("sku_id", F.lit(None).cast("string")))
+    return lower.union(upper).select(
         _level().alias("level"),
         *PAIR,
         F.col("predicted_quantity").alias("base_quantity"),

@@ -22,3 +22,13 @@ def test_lookalikes_are_summed_before_they_meet_the_product_list(spark, small_di
     plan = optimized_plan(reporting.lookalike_skus(spark, small_dir))
     ahead_of_the_sums = re.search(r"AS line_count(.*?)Relation", plan, re.DOTALL)[1]
     assert "Join" not in ahead_of_the_sums
+
+
+def test_more_weeks_are_smoothed_in_more_tasks(spark, monkeypatch):
+    lines = [line for sku in range(100) for line in weekly_lines(f"S{sku}", [sku, 2, 3])]
+    weeks = calendar_weeks(frame(spark, "order_lines", lines), LAST_WEEK)
+    few = base_forecasts(weeks, LAST_WEEK)
+    monkeypatch.setattr(runtime, "PARTITION_ROWS", 4)
+    many = base_forecasts(weeks, LAST_WEEK)
+    assert many.rdd.getNumPartitions() >= len(lines) / 4
+    assert_rows(many, few.collect())
