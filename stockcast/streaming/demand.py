@@ -46,5 +46,5 @@ def track_spikes(lines: DataFrame, target: str, interval: str | None = None) ->
     def add_up(batch: DataFrame) -> DataFrame:
         return weekly_sales(batch).select(*SKU_WEEK_KEY.names, "quantity")
 
-    needed = dated_lines(lines, ["sku_id"])
+    needed = dated_lines(lines, ["sku_id"]).select("sku_id", "order_date", "order_quantity", "revenue")
     return feed_derived(needed, add_up, SKU_WEEK_KEY.names, table, demand_spikes, interval)

@@ -135,3 +135,11 @@ def test_features_take_late_lines_into_their_stored_totals(spark, tmp_path):
         inbox.drop(weekly_lines("S1", quantities))
         rows = catch_up(demand.track_features(inbox.stream(), NEXT_WEEK, str(tmp_path / "features")))
         assert_rows(rows.select("lag_7", "cumulative_sum"), [expected])
+
+
+def test_a_spike_builds_up_in_the_stored_totals(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", "order_lines")
+    for quantities, expected in [([1, 2, 3, 4], []), ([None, None, None, 4], [(8.0, 2.0)])]:
+        inbox.drop(weekly_lines("S1", quantities))
+        rows = catch_up(demand.track_spikes(inbox.stream(), str(tmp_path / "alerts")))
+        assert_rows(rows.select("quantity", "baseline"), expected)
