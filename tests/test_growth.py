@@ -32,3 +32,12 @@ def test_more_weeks_are_smoothed_in_more_tasks(spark, monkeypatch):
     many = base_forecasts(weeks, LAST_WEEK)
     assert many.rdd.getNumPartitions() >= len(lines) / 4
     assert_rows(many, few.collect())
+
+
+def test_rows_that_an_upsert_leaves_alone_bypass_its_join(spark, tmp_path):
+    table = Table.create(spark, str(tmp_path), schemas.schema(id=schemas.COUNT, state=schemas.TEXT), ["id"])
+    table.append(spark.range(1000).select(F.nullif("id", F.lit(0)).alias("id"), F.lit("old").alias("state")))
+    table.upsert(spark.range(990, 1010).withColumn("state", F.lit("new")))
+    assert_rows(table.read(), [(key or None, "old" if key < 990 else "new") for key in range(1010)])
+    ahead_of_the_join, join, _ = optimized_plan(table.read()).partition("Join LeftAnti")
+    assert join and "Relation" in ahead_of_the_join
