@@ -41,3 +41,8 @@ def test_rows_that_an_upsert_leaves_alone_bypass_its_join(spark, tmp_path):
     assert_rows(table.read(), [(key or None, "old" if key < 990 else "new") for key in range(1010)])
     ahead_of_the_join, join, _ = optimized_plan(table.read()).partition("Join LeftAnti")
     assert join and "Relation" in ahead_of_the_join
+
+
+def test_no_window_sorts_the_zero_weeks_of_the_leak_free_features(spark, small_dir):
+    plan = optimized_plan(features.weekly_features_leak_free(spark, small_dir))
+    assert "Window" not in plan[: plan.index("Generate")]
