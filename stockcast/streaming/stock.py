@@ -59,6 +59,12 @@ def track_depletion(
     """Draw the orders dated after ``as_of`` down from that day's inventory, and keep each pair's balance."""
     table = Table.create(export.sparkSession, target, BALANCES, schemas.PAIR, series=schemas.PAIR)
     opening = materialize(stock_positions(inventory).select(*schemas.PAIR, "stock"))
-    lines = cleaning.clean(export, cleaning.SALES_SHEET).where(F.col("order_date") > as_of)
+
+    def add_up(batch: DataFrame) -> DataFrame:
+        return daily_demand(cleaning.accepted(batch).where(F.col("order_date") > as_of))
+
+    # Rows are filtered batch by batch: a filter on the stream would parse its cells again for each condition.
+    checked = cleaning.check_rows(export, cleaning.SALES_SHEET)
+    needed = checked.select(*schemas.PAIR, "order_date", "order_quantity", "reason")
     derive = partial(draw_down, positions=opening)
-    return feed_derived(lines, daily_demand, [*schemas.PAIR, "order_date"], table, derive, interval)
+    return feed_derived(needed, add_up, [*schemas.PAIR, "order_date"], table, derive, interval)

@@ -13,7 +13,7 @@ from stockcast.sources.streams import replay, watch_folder
 from stockcast.sources.table import Table
 from stockcast.streaming import demand, sales, stock
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.made_up import arrow_table, exported, weekly_lines
+from tests.made_up import arrow_table, exported, frame, weekly_lines
 
 
 class Inbox:
@@ -143,3 +143,13 @@ def test_a_spike_builds_up_in_the_stored_totals(spark, tmp_path):
         inbox.drop(weekly_lines("S1", quantities))
         rows = catch_up(demand.track_spikes(inbox.stream(), str(tmp_path / "alerts")))
         assert_rows(rows.select("quantity", "baseline"), expected)
+
+
+def test_stock_is_drawn_down_from_the_stored_totals(spark, tmp_path):
+    pair = {"sku_id": "S1", "warehouse_id": "W1"}
+    inventory = frame(spark, "inventory", [{**pair, "current_inventory_quantity": 5.0}])
+    inbox = Inbox(spark, tmp_path / "inbox", "order_export")
+    for row_id, remaining in [(1, 2.0), (2, -1.0)]:
+        inbox.drop([exported(row_id, order_date="2-Oct-23", order_quantity="3", **pair)])
+        rows = catch_up(stock.track_depletion(inbox.stream(), inventory, AS_OF, str(tmp_path / "balances")))
+        assert_rows(rows.select("remaining_stock", rows.stockout_date.isNotNull()), [(remaining, remaining <= 0)])
