@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import money_total, settled, total
+from stockcast.runtime import repartition_by_size
 from stockcast.schemas import PAIR, SALES
 
 # Revenue may differ from quantity times price by a cent of rounding.
@@ -29,13 +30,14 @@ def _line_rules(as_of: dt.date) -> dict[str, Column]:
 def audit_sales(
     sales: DataFrame, inventory: DataFrame, sku_names: DataFrame, warehouses: DataFrame, as_of: dt.date
 ) -> DataFrame:
-    """One row per rule with the number of lines that break it, from one scan of the sales.
+    """One row per rule with the number of lines that break it, from a count and one scan of the sales.
 
     Failures are counted per pair before the master data is joined, so the joins see no hot key.
     """
     copies = F.col("copies")
     line_rules = _line_rules(as_of)
-    distinct_lines = sales.groupBy(*SALES.names).agg(F.count("*").alias("copies"))
+    # Nearly all lines are distinct, so combining them ahead of the shuffle would fill memory and save nothing.
+    distinct_lines = repartition_by_size(sales, *SALES.names).groupBy(*SALES.names).agg(F.count("*").alias("copies"))
     pairs = distinct_lines.groupBy(*PAIR).agg(
         F.sum(copies).alias("total_rows"),
         F.sum(copies - 1).alias("repeated_row"),

@@ -46,3 +46,11 @@ def test_rows_that_an_upsert_leaves_alone_bypass_its_join(spark, tmp_path):
 def test_no_window_sorts_the_zero_weeks_of_the_leak_free_features(spark, small_dir):
     plan = optimized_plan(features.weekly_features_leak_free(spark, small_dir))
     assert "Window" not in plan[: plan.index("Generate")]
+
+
+def test_more_lines_are_audited_in_more_tasks(spark, small_dir, monkeypatch):
+    lines = spark.read.parquet(f"{small_dir}/order_lines.parquet").count()
+    monkeypatch.setattr(runtime, "PARTITION_ROWS", lines // 40)
+    audit = reporting.sales_quality_audit(spark, small_dir)
+    assert int(re.search(r"RepartitionByExpression \[order_number.*\], (\d+)", optimized_plan(audit))[1]) >= 40
+    assert_matches_sql(audit, reporting_sql.SALES_QUALITY_AUDIT, small_dir)
