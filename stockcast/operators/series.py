@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.dates import weeks_between
 from stockcast.functions.numbers import padded_sum_of_squares, settled, total, without_noise
-from stockcast.operators.demand import dated_lines, dense_quantities, fill_weeks, weekly_runs
+from stockcast.operators.demand import dated_lines, dense_quantities, fill_weeks_with_past, weekly_runs
 from stockcast.schemas import PAIR
 
 # The cut-offs of Syntetos, Boylan and Croston (2005), "On the categorization of demand patterns".
@@ -80,14 +80,12 @@ def level_shifts(weeks: DataFrame, last_week: dt.date, shortest: int = 8, least_
     """
     in_time = Window.partitionBy(*PAIR).orderBy("week_start")
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cuts = fill_weeks(weeks, last_week).withColumns(
-        {
-            "earlier_weeks": F.row_number().over(in_time) - 1,
-            "earlier": F.sum("quantity").over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
-            "overall": F.sum("quantity").over(whole),
-            "variance": F.var_pop("quantity").over(whole),
-        }
-    )
+    length = F.max(_age(last_week)).over(whole) + 1
+    moments = {
+        "overall": F.sum("quantity").over(whole),
+        "variance": padded_sum_of_squares("quantity", length, whole) / length,
+    }
+    cuts = fill_weeks_with_past(weeks, last_week, moments)
     before, after = F.col("earlier_weeks"), _age(last_week) + 1
     mean_before, mean_after = F.try_divide("earlier", before), (F.col("overall") - F.col("earlier")) / after
     explained = F.pow((mean_after - mean_before) / (before + after), 2) * before * after

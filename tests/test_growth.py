@@ -54,3 +54,8 @@ def test_more_lines_are_audited_in_more_tasks(spark, small_dir, monkeypatch):
     audit = reporting.sales_quality_audit(spark, small_dir)
     assert int(re.search(r"RepartitionByExpression \[order_number.*\], (\d+)", optimized_plan(audit))[1]) >= 40
     assert_matches_sql(audit, reporting_sql.SALES_QUALITY_AUDIT, small_dir)
+
+
+def test_level_shifts_rank_only_the_steps_that_stand_out(spark, small_dir):
+    plan = optimized_plan(series.demand_level_shifts(spark, small_dir))
+    assert re.findall(r"Window \[(\w+)", plan[: plan.index("Generate")]) == ["row_number"]
