@@ -127,6 +127,21 @@ def test_a_forest_scores_the_same_alone_as_inside_a_larger_one(holdout):
     assert together[0] != pytest.approx(together[1])
 
 
+def test_one_fit_per_fold_scores_every_shallower_forest_as_its_own_fit_would(spark, monkeypatch):
+    rows = split_in_time(made_up_features(spark, 400, "lag_1 * month + pmod(xxhash64(sku_id), 50)"), MONTHLY)
+    candidates = [ForestSettings(100, 2), ForestSettings(50, 0), ForestSettings(50, 5), ForestSettings(50, 7)]
+    direct = np.array([direct_fold_errors(rows, settings) for settings in candidates])
+    fitted, fit = [], TrainingSet.fit
+
+    def noted_fit(training, settings, *arguments, **options):
+        fitted.append(settings)
+        return fit(training, settings, *arguments, **options)
+
+    monkeypatch.setattr(TrainingSet, "fit", noted_fit)
+    assert fold_errors(tuning.search(rows, candidates)) == pytest.approx(direct, rel=1e-12)
+    assert fitted == [ForestSettings(100, 7)] * rows.folds
+
+
 def test_candidate_lists():
     assert [len(tuning.forest_candidates(grid)) for grid in tuning.FOREST_GRIDS.values()] == [300, 560]
     draws = tuning.boosting_candidates(tuning.BOOSTING_GRIDS["week"])
