@@ -142,6 +142,16 @@ def test_one_fit_per_fold_scores_every_shallower_forest_as_its_own_fit_would(spa
     assert fitted == [ForestSettings(100, 7)] * rows.folds
 
 
+@pytest.mark.parametrize("grid", tuning.FOREST_GRIDS.values(), ids=tuning.FOREST_GRIDS)
+def test_two_fits_per_leaf_size_cover_a_whole_forest_grid(grid):
+    candidates = tuning.forest_candidates(grid)
+    shared = tuning._shared_fits(candidates)
+    assert set(shared) == {
+        ForestSettings(max(grid["trees"]), depth, min_leaf=leaf) for depth in (7, 9) for leaf in grid["min_leaf"]
+    }
+    assert sorted((settings for family in shared.values() for settings in family), key=candidates.index) == candidates
+
+
 def test_candidate_lists():
     assert [len(tuning.forest_candidates(grid)) for grid in tuning.FOREST_GRIDS.values()] == [300, 560]
     draws = tuning.boosting_candidates(tuning.BOOSTING_GRIDS["week"])
