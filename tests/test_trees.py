@@ -61,6 +61,17 @@ def test_rows_that_look_alike_each_reach_the_fit(spark):
     assert TrainingSet.of(made_up_features(spark, 5000, "1"), MONTHLY).points.count() == 5000
 
 
+def test_a_forest_on_many_rows_grows_the_same_trees_in_narrow_passes(spark, forest):
+    rows = made_up_features(spark, 200_000, "lag_1 * month + pmod(xxhash64(sku_id), 50)")
+    training, settings = TrainingSet.of(rows, MONTHLY), ForestSettings(trees=25)
+    (narrow,) = training.fit(settings).ensembles
+    wide = settings.estimators(narrow.getSeed())[0].setMaxBins(narrow.getMaxBins()).fit(training.points)
+    (booster,) = training.fit(BoostingSettings(rounds=1, feature_share=0.6)).ensembles
+    assert narrow.toDebugString.partition("\n")[2] == wide.toDebugString.partition("\n")[2]
+    assert narrow.getMaxMemoryInMB() == 8
+    assert booster.getMaxMemoryInMB() == forest.ensembles[0].getMaxMemoryInMB() == wide.getMaxMemoryInMB()
+
+
 @pytest.mark.parametrize("warehouses", [1, 300])
 def test_vectors_hold_the_matrix_values_but_not_the_zeros_of_other_warehouses(spark, warehouses):
     site = F.expr(f"string(int(substr(sku_id, 2)) % {warehouses})")
