@@ -59,3 +59,11 @@ def test_concurrent_actions_each_have_their_own_copy_of_the_job_properties(spark
         assert context.getLocalProperty("step") == "outer"
     finally:
         context.setLocalProperty("step", None)
+
+
+@pytest.mark.parametrize(("sizes", "total"), [([7], 7), ([2, 10], 10), ([2, 10, 10, 10], 30), ([99, *[10] * 5], 50)])
+def test_the_cache_is_that_of_the_executors(spark, sizes, total):
+    status = {f"host-{index}": spark._jvm.scala.Tuple2(size, 0) for index, size in enumerate(sizes)}
+    session = session_on("yarn")
+    session.sparkContext._jsc.sc().getExecutorMemoryStatus.return_value = spark._jvm.PythonUtils.toScalaMap(status)
+    assert runtime.cache_bytes(session) == total

@@ -1,7 +1,11 @@
 """Fitting, saving and tuning the tree models, with small ensembles."""
 
+import time
+from functools import partial
+
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from stockcast.errors import NotEnoughDataError, TooManyValuesError
@@ -13,6 +17,7 @@ from stockcast.models.trees import PREDICTION, BoostingSettings, DemandModel, Fo
 from stockcast.operators.demand import MONTHLY
 from stockcast.operators.features import LABEL
 from stockcast.operators.splits import split_in_time
+from stockcast.runtime import run_concurrently
 from stockcast.sources.datasets import load
 from tests.comparison import assert_rows
 from tests.made_up import frame, weekly_lines
@@ -72,6 +77,23 @@ def test_a_forest_on_many_rows_grows_the_same_trees_in_narrow_passes(spark, fore
     assert booster.getMaxMemoryInMB() == forest.ensembles[0].getMaxMemoryInMB() == wide.getMaxMemoryInMB()
 
 
+@pytest.mark.parametrize(("training_rows", "at_once"), [(100, 4), (10**12, 1)])
+def test_groves_of_all_forests_run_together_only_while_their_rows_fit(spark, monkeypatch, training_rows, at_once):
+    layout = FeatureLayout(MONTHLY.period, tuple(MONTHLY.history_columns), ("W1",), training_rows)
+    training = TrainingSet(layout, spark.range(1), spark.sparkContext.defaultParallelism)
+    running, counts = [], []
+
+    def counted_fit(estimator, points):
+        running.append(estimator)
+        counts.append(len(running))
+        time.sleep(2)
+        running.remove(estimator)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counted_fit)
+    run_concurrently(spark, [partial(training.fit, ForestSettings(trees=50))] * 2)
+    assert (len(counts), max(counts)) == (4, at_once)
+
+
 @pytest.mark.parametrize("warehouses", [1, 300])
 def test_vectors_hold_the_matrix_values_but_not_the_zeros_of_other_warehouses(spark, warehouses):
     site = F.expr(f"string(int(substr(sku_id, 2)) % {warehouses})")
