@@ -2,6 +2,7 @@
 
 import time
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -198,6 +199,14 @@ def test_test_rows_do_not_influence_a_fit(holdout, forest):
     assert_rows(scored.drop(LABEL), forest.predict(holdout.test).drop(LABEL).collect())
 
 
+def test_the_models_of_a_backtest_share_one_copy_of_the_training_rows(holdout, forest, monkeypatch):
+    booster = fit_model(holdout.train, MONTHLY, SMALL_BOOSTER)
+    monkeypatch.setattr(TrainingSet, "of", Mock(wraps=TrainingSet.of))
+    scored = evaluation.holdout_predictions(holdout, {"forest": SMALL_FOREST, "booster": SMALL_BOOSTER})
+    assert_rows(scored, booster.predict(forest.predict(holdout.test, "forest"), "booster").collect())
+    assert TrainingSet.of.call_count == 1
+
+
 def test_a_backtest_reports_winners_and_the_leak(spark, small_dir, monkeypatch):
     monkeypatch.setattr(tuning, "forest_candidates", lambda grid: [ForestSettings(3, 1), SMALL_FOREST])
     monkeypatch.setattr(tuning, "boosting_candidates", lambda grid: [SMALL_BOOSTER, BoostingSettings(1, 1)])
