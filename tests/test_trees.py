@@ -207,6 +207,12 @@ def test_the_models_of_a_backtest_share_one_copy_of_the_training_rows(holdout, f
     assert TrainingSet.of.call_count == 1
 
 
+def test_every_core_scores_some_of_the_held_out_rows(spark, holdout):
+    scored = evaluation.holdout_predictions(holdout, {PREDICTION: ForestSettings(trees=1, max_depth=1)})
+    sizes = [size for _, size in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(sizes), sum(sizes)) == (spark.sparkContext.defaultParallelism, holdout.test_rows)
+
+
 def test_a_backtest_reports_winners_and_the_leak(spark, small_dir, monkeypatch):
     monkeypatch.setattr(tuning, "forest_candidates", lambda grid: [ForestSettings(3, 1), SMALL_FOREST])
     monkeypatch.setattr(tuning, "boosting_candidates", lambda grid: [SMALL_BOOSTER, BoostingSettings(1, 1)])
