@@ -95,6 +95,20 @@ def test_groves_of_all_forests_run_together_only_while_their_rows_fit(spark, mon
     assert (len(counts), max(counts)) == (4, at_once)
 
 
+def set_on_twelve_cores(monkeypatch, training_rows, partitions):
+    """A training set without rows, on a made-up cluster that can cache 10 GB."""
+    monkeypatch.setattr("stockcast.models.trees.cache_bytes", lambda spark: 10**10)
+    points = Mock()
+    points.sparkSession.sparkContext.defaultParallelism = 12
+    layout = FeatureLayout(MONTHLY.period, tuple(MONTHLY.history_columns), ("W1",), training_rows)
+    return TrainingSet(layout, points, partitions)
+
+
+@pytest.mark.parametrize(("partitions", "at_once"), [(5, 3), (12, 1), (13, 2), (15, 2), (22, 1), (25, 2), (37, 1)])
+def test_a_second_fit_takes_the_cores_that_the_last_partitions_leave_idle(monkeypatch, partitions, at_once):
+    assert set_on_twelve_cores(monkeypatch, 25_000_000, partitions).fits_in_memory(ForestSettings()) == at_once
+
+
 @pytest.mark.parametrize("warehouses", [1, 300])
 def test_vectors_hold_the_matrix_values_but_not_the_zeros_of_other_warehouses(spark, warehouses):
     site = F.expr(f"string(int(substr(sku_id, 2)) % {warehouses})")
