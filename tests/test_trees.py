@@ -109,6 +109,22 @@ def test_a_second_fit_takes_the_cores_that_the_last_partitions_leave_idle(monkey
     assert set_on_twelve_cores(monkeypatch, 25_000_000, partitions).fits_in_memory(ForestSettings()) == at_once
 
 
+def test_cached_node_ids_grow_the_same_trees(spark):
+    rows = made_up_features(spark, 2000, "lag_1 * month + pmod(xxhash64(sku_id), 50)")
+    training, settings = TrainingSet.of(rows, MONTHLY), ForestSettings(trees=5)
+    (cached,) = training.fit(settings).ensembles
+    walked = settings.estimators(cached.getSeed())[0].setMaxBins(cached.getMaxBins()).fit(training.points)
+    assert (cached.getCacheNodeIds(), walked.getCacheNodeIds()) == (True, False)
+    assert cached.toDebugString.partition("\n")[2] == walked.toDebugString.partition("\n")[2]
+
+
+@pytest.mark.parametrize(("rows", "partitions", "cached", "at_once"), [(10**6, 4, True, 11), (10**7, 10, False, 3)])
+def test_node_ids_take_only_memory_that_is_to_spare(monkeypatch, rows, partitions, cached, at_once):
+    training, settings = set_on_twelve_cores(monkeypatch, rows, partitions), ForestSettings()
+    assert (training.caches_node_ids(settings), training.fits_in_memory(settings)) == (cached, at_once)
+    assert not training.caches_node_ids(SMALL_BOOSTER)
+
+
 @pytest.mark.parametrize("warehouses", [1, 300])
 def test_vectors_hold_the_matrix_values_but_not_the_zeros_of_other_warehouses(spark, warehouses):
     site = F.expr(f"string(int(substr(sku_id, 2)) % {warehouses})")
