@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from stockcast.errors import NotEnoughDataError, TooManyValuesError
@@ -237,6 +237,20 @@ def test_the_models_of_a_backtest_share_one_copy_of_the_training_rows(holdout, f
     assert TrainingSet.of.call_count == 1
 
 
+def test_a_booster_starts_first_and_groves_get_the_cores_it_leaves(spark, monkeypatch):
+    rows, queues = split_in_time(made_up_features(spark, 400, "lag_1 * month"), MONTHLY), []
+
+    def noted_run(session, fits, workers):
+        grown = run_concurrently(session, fits, workers)
+        queues.append(([isinstance(ensemble, GBTRegressionModel) for ensemble in grown], workers))
+        return grown
+
+    monkeypatch.setattr("stockcast.models.trees.run_concurrently", noted_run)
+    scored = evaluation.holdout_predictions(rows, {"forest": SMALL_FOREST, "booster": SMALL_BOOSTER})
+    assert scored.columns[-2:] == ["forest", "booster"]
+    assert queues == [([True, False, False], max(2, (spark.sparkContext.defaultParallelism + 1) // 2))]
+
+
 def test_every_core_scores_some_of_the_held_out_rows(spark, holdout):
     scored = evaluation.holdout_predictions(holdout, {PREDICTION: ForestSettings(trees=1, max_depth=1)})
     sizes = [size for _, size in scored.groupBy(F.spark_partition_id()).count().collect()]
